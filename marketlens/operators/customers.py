@@ -220,7 +220,8 @@ def rfm_segment_rule(r: F.Column, m: F.Column) -> F.Column:
 def rfm_segments(scores: DataFrame) -> DataFrame:
     """Customers and revenue per RFM segment."""
     return (scores.withColumn("segment", rfm_segment_rule(F.col("r_score"), F.col("m_score")))
-            .groupBy("segment").agg(F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("revenue")))
+            .groupBy("segment").agg(F.count(F.lit(1)).alias("customers"),
+                                    F.sum("monetary").cast("decimal(22,2)").alias("revenue")))
 
 
 def contact_audit(shoppers: DataFrame) -> DataFrame:
