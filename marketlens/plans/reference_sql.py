@@ -1,8 +1,574 @@
 """DuckDB SQL stating what reports return, used to cross-check the Spark plans.
 
-Each constant is the SQL of one report over the raw tables registered as views under their
-table names. Shared cleaning steps are written once as CTEs and prefixed to the reports
-that need them.
+Each entry is the SQL of one report over the raw tables registered as views under their
+table names. Shared cleaning steps are written once as named CTEs and prefixed to the
+reports that use them.
 """
 
-REFERENCE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+# Trim leading and trailing white space; empty text becomes NULL.
+def _t(c: str) -> str:
+    return f"NULLIF(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+CTES = {
+    "clean_orders": f"""
+clean_orders AS (
+  SELECT DISTINCT order_id, customer_id,
+    coalesce(try_strptime(od, '%Y-%m-%d %H:%M:%S'), try_strptime(od, '%Y-%m-%dT%H:%M:%S'),
+             try_strptime(od, '%Y-%m-%d'), try_strptime(od, '%m/%d/%Y')) AS order_ts,
+    status, payment_status,
+    CASE WHEN shipping_status = 'in-transit' THEN 'in_transit' ELSE shipping_status END AS shipping_status,
+    total_amount, shipping_address, billing_address, notes, ingested_at, od
+  FROM (SELECT order_id, customer_id, {_t('order_date')} AS od, {_t('status')} AS status,
+               {_t('payment_status')} AS payment_status, {_t('shipping_status')} AS shipping_status, total_amount,
+               {_t('shipping_address')} AS shipping_address, {_t('billing_address')} AS billing_address,
+               {_t('notes')} AS notes, ingested_at
+        FROM web_orders WHERE coalesce({_t('order_date')} <> 'order_date', TRUE))
+),
+orders AS (SELECT * EXCLUDE (od) FROM clean_orders WHERE order_id IS NOT NULL AND order_ts IS NOT NULL)""",
+    "customers": f"""
+customers AS (
+  SELECT customer_id, {_t('name')} AS name, {_t('email')} AS email, {_t('phone')} AS phone,
+         {_t('address')} AS address, {_t('city')} AS city, {_t('state')} AS state, {_t('zip_code')} AS zip_code,
+         {_t('country')} AS country, registration_date, loyalty IS NOT NULL AS is_member,
+         loyalty.member_id AS member_id, loyalty.tier AS tier, loyalty.points_balance AS points_balance,
+         loyalty.points_earned_lifetime AS points_earned_lifetime, loyalty.points_redeemed AS points_redeemed,
+         loyalty.join_date AS join_date, loyalty.last_activity_date AS last_activity_date,
+         loyalty.status AS member_status
+  FROM shoppers)""",
+    "lines": "lines AS (SELECT DISTINCT * FROM order_lines)",
+    "valid": "valid AS (SELECT * FROM orders WHERE total_amount > 0)",
+    "current": """
+current AS (
+  SELECT shipment_id, arg_max_null(order_id, updated_at) AS order_id, arg_max_null(status, updated_at) AS status,
+         max(updated_at) AS updated_at, min(updated_at) AS first_update_at,
+         count(DISTINCT updated_at) AS update_count, arg_max_null(carrier, updated_at) AS carrier,
+         arg_max_null(tracking_number, updated_at) AS tracking_number, arg_max_null(shipped_date, updated_at) AS shipped_date,
+         arg_max_null(estimated_delivery_date, updated_at) AS estimated_delivery_date,
+         max(delivered_date) AS delivered_date, arg_max_null(destination_state, updated_at) AS destination_state,
+         arg_max_null(zone, updated_at) AS zone, arg_max_null(miles, updated_at) AS miles,
+         arg_max_null(base_cost, updated_at) AS base_cost, arg_max_null(fuel_cost, updated_at) AS fuel_cost,
+         arg_max_null(insurance_cost, updated_at) AS insurance_cost, arg_max_null(handling_cost, updated_at) AS handling_cost,
+         arg_max_null(shipping_cost, updated_at) AS shipping_cost, arg_max_null(weight_kg, updated_at) AS weight_kg,
+         arg_max_null(address_validated, updated_at) AS address_validated,
+         bool_or(status IN ('delayed', 'exception')) AS had_issue, bool_or(status = 'delayed') AS had_delay
+  FROM shipment_updates GROUP BY shipment_id)""",
+    "rates": """
+rates AS (
+  SELECT campaign_id, max(campaign_name) AS campaign_name, max(campaign_type) AS campaign_type,
+         max(CASE WHEN channel = 'Social Media' THEN 'Social' ELSE channel END) AS channel, max(status) AS status,
+         max(budget) AS budget, max(spent) AS spent, sum(impressions)::BIGINT AS impressions,
+         sum(clicks)::BIGINT AS clicks, sum(conversions)::BIGINT AS conversions,
+         sum(revenue)::DECIMAL(22,2) AS revenue
+  FROM (SELECT DISTINCT * FROM campaign_days) GROUP BY campaign_id),
+rated AS (
+  SELECT *, coalesce(100.0 * (revenue - spent) / nullif(spent, 0), 0)::DOUBLE AS roi,
+         coalesce(100.0 * clicks / nullif(impressions, 0), 0)::DOUBLE AS ctr,
+         coalesce(100.0 * conversions / nullif(clicks, 0), 0)::DOUBLE AS cvr
+  FROM rates)""",
+    "stock": """
+latest_counts AS (
+  SELECT * FROM inventory_counts
+  QUALIFY row_number() OVER (PARTITION BY product_id, warehouse_id ORDER BY count_date DESC) = 1),
+stock AS (
+  SELECT c.product_id, c.warehouse_id, p.category, c.count_date, c.system_qty, c.physical_qty,
+         coalesce(c.physical_qty, c.system_qty) AS stock, c.physical_qty - c.system_qty AS variance,
+         ((c.physical_qty - c.system_qty) * c.unit_value)::DECIMAL(21,2) AS value_impact, c.reorder_point,
+         c.reorder_point * 2 AS reorder_qty,
+         CASE WHEN c.reorder_point IS NULL THEN NULL
+              WHEN coalesce(c.physical_qty, c.system_qty) < 0.5 * c.reorder_point THEN 'critical'
+              WHEN coalesce(c.physical_qty, c.system_qty) < c.reorder_point THEN 'low'
+              WHEN coalesce(c.physical_qty, c.system_qty) > 3 * c.reorder_point THEN 'overstocked'
+              WHEN coalesce(c.physical_qty, c.system_qty) >= 1.5 * c.reorder_point THEN 'good'
+              ELSE 'adequate' END AS status,
+         c.warehouse_name, c.warehouse_capacity
+  FROM latest_counts c LEFT JOIN (SELECT DISTINCT ON (product_id) product_id, category FROM products) p
+       USING (product_id))""",
+    "alerts": """
+hours AS (
+  SELECT date_trunc('hour', payment_date) AS bucket_start, count(*) AS payments,
+         count_if(status = 'failed') AS failed
+  FROM payments GROUP BY 1),
+alerts AS (
+  SELECT bucket_start, 'error_rate' AS rule, 100.0 * failed / payments AS value, 5.0 AS threshold,
+         'high' AS severity FROM hours WHERE 100.0 * failed / payments > 5
+  UNION ALL
+  SELECT bucket_start, 'failed_payments', failed::DOUBLE, 10.0, 'critical' FROM hours WHERE failed > 10)""",
+    "monthly": """
+monthly AS (
+  SELECT year(order_ts)::INT AS year, month(order_ts)::INT AS month, sum(total_amount)::DECIMAL(22,2) AS revenue,
+         count(*) AS orders, count(DISTINCT customer_id) AS customers
+  FROM valid GROUP BY 1, 2)""",
+    "regional": """
+regional AS (
+  SELECT c.state, sum(v.total_amount)::DECIMAL(22,2) AS revenue, count(*) AS orders,
+         count(DISTINCT v.customer_id) AS customers,
+         coalesce(sum(v.total_amount) FILTER (WHERE year(v.order_ts) = 2025), 0)::DECIMAL(22,2) AS revenue_2025,
+         coalesce(sum(v.total_amount) FILTER (WHERE year(v.order_ts) = 2024), 0)::DECIMAL(22,2) AS revenue_2024
+  FROM valid v JOIN customers c USING (customer_id) WHERE c.state IS NOT NULL GROUP BY c.state)""",
+}
+
+# Dependencies between the CTEs.
+NEEDS = {"valid": ["clean_orders"], "monthly": ["valid"], "regional": ["valid", "customers"]}
+
+
+def with_ctes(names: list[str], body: str) -> str:
+    """Prefix ``body`` with the named CTEs (and what they depend on), in dependency order."""
+    ordered: list[str] = []
+
+    def add(n: str) -> None:
+        for dep in NEEDS.get(n, []):
+            add(dep)
+        if n not in ordered:
+            ordered.append(n)
+    for n in names:
+        add(n)
+    return "WITH " + ",\n".join(CTES[n].strip() for n in ordered) + "\n" + body.strip()
+
+
+REFERENCE_SQL: dict[str, str] = {
+    "dashboard_metrics": with_ctes(["valid"], """
+SELECT CASE WHEN cur_n = 0 THEN 0 ELSE cur_r END::DECIMAL(22,2) AS revenue, cur_n AS orders,
+       CASE WHEN cur_n = 0 THEN 0 ELSE cur_r / cur_n END::DOUBLE AS aov,
+       CASE WHEN cur_n = 0 OR prev_r = 0 THEN 0 ELSE 100.0 * (cur_r - prev_r) / prev_r END::DOUBLE AS revenue_delta,
+       CASE WHEN cur_n = 0 OR prev_n = 0 THEN 0 ELSE 100.0 * (cur_n - prev_n) / prev_n END::DOUBLE AS orders_delta
+FROM (SELECT coalesce(sum(total_amount) FILTER (WHERE order_ts >= TIMESTAMP '2025-10-03'), 0) AS cur_r,
+             count(*) FILTER (WHERE order_ts >= TIMESTAMP '2025-10-03') AS cur_n,
+             coalesce(sum(total_amount) FILTER (WHERE order_ts >= TIMESTAMP '2025-07-05'
+                                                 AND order_ts < TIMESTAMP '2025-10-03'), 0) AS prev_r,
+             count(*) FILTER (WHERE order_ts >= TIMESTAMP '2025-07-05' AND order_ts < TIMESTAMP '2025-10-03') AS prev_n
+      FROM valid)"""),
+    "daily_revenue": with_ctes(["clean_orders"], """
+SELECT order_ts::DATE AS day, sum(total_amount)::DECIMAL(22,2) AS revenue, count(*) AS orders
+FROM orders WHERE total_amount IS NOT NULL AND order_ts >= TIMESTAMP '2025-12-02' GROUP BY 1"""),
+    "catalog_kpis": with_ctes(["valid"], """
+SELECT (SELECT count(*) FROM shoppers) AS total_customers,
+       (SELECT count(*) FROM shoppers WHERE registration_date >= DATE '2025-10-03') AS new_customers,
+       (SELECT count(*) FROM products) AS total_products,
+       (SELECT count(*) FROM products WHERE stock_quantity < 10) AS low_stock_items,
+       (SELECT count(*) FROM valid WHERE order_ts >= TIMESTAMP '2025-10-03') AS period_orders,
+       (100.0 * (SELECT count(*) FROM return_requests)
+        / greatest((SELECT count(*) FROM valid WHERE order_ts >= TIMESTAMP '2025-10-03'), 1))::DOUBLE AS return_rate"""),
+    "top_products_by_price": """
+SELECT row_number() OVER (ORDER BY price DESC, product_id)::INT AS rank, product_id, name, price
+FROM products WHERE price IS NOT NULL ORDER BY price DESC, product_id LIMIT 10""",
+    "customers_by_country": with_ctes(["customers"], """
+SELECT row_number() OVER (ORDER BY n DESC, country)::INT AS rank, country, n AS customers
+FROM (SELECT country, count(*) AS n FROM customers WHERE country IS NOT NULL GROUP BY country)
+ORDER BY n DESC, country LIMIT 10"""),
+    "customer_contact_audit": """
+SELECT count(*) AS total, count_if(email IS NULL) AS null_email,
+       count_if(email IS NOT NULL AND NOT email LIKE '%@%.%') AS bad_email,
+       count_if(phone IS NOT NULL AND NOT regexp_full_match(phone, '[0-9]{3}-[0-9]{4}')) AS bad_phone,
+       count_if(address IS NULL) AS null_address
+FROM shoppers""",
+    "customer_quality_audit": with_ctes(["customers"], """
+SELECT customer_id, name, email, issues, len(issues)::INT AS issue_count,
+       CASE WHEN email IS NULL THEN 'critical'
+            WHEN (email NOT LIKE '%@%' OR email NOT LIKE '%.%') OR phone IS NULL THEN 'high'
+            ELSE 'medium' END AS severity
+FROM (SELECT *, list_filter([
+        CASE WHEN email IS NULL THEN 'Missing Email' END,
+        CASE WHEN email IS NOT NULL AND (position('@' IN email) = 0 OR position('.' IN email) = 0)
+             THEN 'Invalid Email Format' END,
+        CASE WHEN phone IS NULL THEN 'Missing Phone' END,
+        CASE WHEN phone IS NOT NULL AND length(regexp_replace(phone, '[^0-9]', '', 'g')) < 10
+             THEN 'Invalid Phone Format' END,
+        CASE WHEN address IS NULL THEN 'Missing Address' END], lambda x: x IS NOT NULL) AS issues
+      FROM customers)
+WHERE len(issues) > 0"""),
+    "customer_duplicate_groups": with_ctes(["customers"], """
+, email_groups AS (
+  SELECT email AS k, count(*) AS records, min(customer_id) AS representative_id,
+         arg_min_null(name, customer_id) AS customer_name, email
+  FROM customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1),
+name_groups AS (
+  SELECT name AS k, count(*) AS records, min(customer_id) AS representative_id, name AS customer_name,
+         arg_min_null(email, customer_id) AS email
+  FROM customers WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
+     AND name NOT IN (SELECT customer_name FROM email_groups WHERE customer_name IS NOT NULL)),
+all_groups AS (
+  SELECT 0 AS kind, * FROM email_groups UNION ALL SELECT 1 AS kind, * FROM name_groups)
+SELECT 'DUP-' || lpad(CAST(row_number() OVER (ORDER BY kind, records DESC, k) AS VARCHAR), 3, '0') AS group_id,
+       CASE WHEN kind = 0 THEN 'Email Match' ELSE 'Exact Name Match' END AS match_type,
+       CASE WHEN kind = 0 THEN 100 ELSE 85 END::INT AS confidence, records, customer_name, email, representative_id
+FROM all_groups"""),
+    "customer_dedup_merge": with_ctes(["customers"], """
+SELECT c.customer_id, coalesce(g.canonical_id, c.customer_id) AS canonical_id,
+       coalesce(g.canonical_id <> c.customer_id, FALSE) AS is_duplicate, coalesce(g.n, 1)::BIGINT AS group_size
+FROM customers c LEFT JOIN (SELECT email, min(customer_id) AS canonical_id, count(*) AS n FROM customers
+                            WHERE email IS NOT NULL GROUP BY email) g USING (email)"""),
+    "customer_segments": with_ctes(["clean_orders", "customers"], """
+SELECT segment, count(*) AS customers, avg(revenue)::DOUBLE AS avg_revenue, avg(n)::DOUBLE AS avg_orders
+FROM (SELECT c.customer_id, coalesce(o.n, 0) AS n, coalesce(o.revenue, 0) AS revenue,
+             CASE WHEN coalesce(o.n, 0) >= 10 AND coalesce(o.revenue, 0) >= 1500 THEN 'High Value'
+                  WHEN coalesce(o.n, 0) >= 5 THEN 'Regular' WHEN coalesce(o.n, 0) >= 1 THEN 'New Customers'
+                  ELSE 'At Risk' END AS segment
+      FROM customers c LEFT JOIN (SELECT customer_id, count(*) AS n, sum(total_amount) AS revenue FROM orders
+                                  WHERE total_amount IS NOT NULL GROUP BY customer_id) o USING (customer_id))
+GROUP BY segment"""),
+    "rfm_scores": with_ctes(["clean_orders"], """
+, base AS (
+  SELECT customer_id, floor((epoch_us(TIMESTAMP '2026-01-01') - epoch_us(max(order_ts))) / 86400000000)::INT AS recency,
+         count(*) AS frequency, sum(total_amount)::DECIMAL(22,2) AS monetary
+  FROM orders WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL GROUP BY customer_id),
+edges AS (
+  SELECT quantile_cont(recency, [0.2, 0.4, 0.6, 0.8]) AS r, quantile_cont(monetary::DOUBLE, [0.2, 0.4, 0.6, 0.8]) AS m,
+         count(*) AS n FROM base),
+ranked AS (SELECT *, row_number() OVER (ORDER BY frequency, customer_id) AS fr FROM base)
+SELECT customer_id, recency, frequency, monetary,
+       (6 - (1 + (recency > r[1])::INT + (recency > r[2])::INT + (recency > r[3])::INT + (recency > r[4])::INT))::INT
+         AS r_score,
+       (CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * (fr - 1) / (n - 1))) END)::INT AS f_score,
+       (1 + (monetary::DOUBLE > m[1])::INT + (monetary::DOUBLE > m[2])::INT + (monetary::DOUBLE > m[3])::INT
+          + (monetary::DOUBLE > m[4])::INT)::INT AS m_score,
+       '' AS rfm_score
+FROM ranked, edges"""),
+    "product_defect_counts": """
+SELECT count(*) AS total, count_if(price IS NULL OR price = 0) AS zero_or_null_price,
+       count_if(description IS NULL) AS null_description, count_if(category IS NULL) AS null_category,
+       count_if(image_url IS NULL) AS null_image, count_if(name IS NULL) AS null_name
+FROM products""",
+    "product_quality_kpis": """
+SELECT count(*) AS products, count_if(clean) AS clean_products, (100.0 * count_if(clean) / count(*))::DOUBLE AS clean_share,
+       count_if(description IS NULL) AS missing_descriptions, count_if(price IS NULL OR price <= 0) AS price_issues
+FROM (SELECT *, name IS NOT NULL AND price IS NOT NULL AND price > 0 AND description IS NOT NULL
+                AND category IS NOT NULL AND image_url IS NOT NULL AS clean FROM products)""",
+    "order_audit_summary": with_ctes(["clean_orders"], """
+SELECT 'total_orders' AS metric, count(*) AS value FROM orders
+UNION ALL SELECT 'pending', count_if(status = 'pending') FROM orders
+UNION ALL SELECT 'processing', count_if(status = 'processing') FROM orders
+UNION ALL SELECT 'shipped', count_if(status = 'shipped') FROM orders
+UNION ALL SELECT 'completed', count_if(status = 'completed') FROM orders
+UNION ALL SELECT 'cancelled', count_if(status = 'cancelled') FROM orders
+UNION ALL SELECT 'null_customer', count_if(customer_id IS NULL) FROM orders
+UNION ALL SELECT 'price_mismatch_notes', count_if(contains(notes, 'PRICE_MISMATCH')) FROM orders"""),
+    "order_integrity_audit": with_ctes(["clean_orders", "lines"], """
+SELECT * FROM (
+  SELECT o.order_id, o.customer_id, o.total_amount, coalesce(l.s, 0)::DECIMAL(22,2) AS calculated_total,
+         (coalesce(l.s, 0) - o.total_amount)::DECIMAL(23,2) AS discrepancy,
+         CASE WHEN o.customer_id IS NULL THEN 'Orphaned Order'
+              WHEN abs(coalesce(l.s, 0) - o.total_amount) > 0.01 THEN 'Price Mismatch'
+              WHEN o.total_amount <= 0 THEN 'Invalid Total' END AS issue
+  FROM orders o LEFT JOIN (SELECT order_id, sum(total_price) AS s FROM lines GROUP BY order_id) l USING (order_id))
+WHERE issue IS NOT NULL"""),
+    "order_payment_view": with_ctes(["clean_orders"], """
+SELECT o.order_id, o.customer_id, o.total_amount, o.payment_status, coalesce(p.txn, 'Pending') AS transaction_id,
+       coalesce(p.n, 0)::BIGINT AS payment_attempts
+FROM orders o LEFT JOIN (
+  SELECT order_id, arg_max(transaction_id, (payment_date, payment_id)) FILTER (WHERE transaction_id IS NOT NULL) AS txn,
+         count(*) AS n
+  FROM payments WHERE order_id IS NOT NULL GROUP BY order_id) p USING (order_id)"""),
+    "order_status_share": with_ctes(["clean_orders"], """
+SELECT status, count(*) AS orders, round(100.0 * count(*) / (SELECT count(*) FROM orders), 2)::DECIMAL(5,2) AS share,
+       (SELECT min(order_ts) FROM orders) AS first_order, (SELECT max(order_ts) FROM orders) AS last_order,
+       datediff('day', (SELECT min(order_ts) FROM orders)::DATE, (SELECT max(order_ts) FROM orders)::DATE)::INT AS span_days
+FROM orders GROUP BY status"""),
+    "monthly_order_volume": with_ctes(["clean_orders"], """
+SELECT m.month, coalesce(c.n, 0) AS orders
+FROM (SELECT (DATE '2026-01-01' - INTERVAL (i) MONTH)::DATE AS month FROM range(1, 7) t(i)) m
+LEFT JOIN (SELECT date_trunc('month', order_ts)::DATE AS month, count(*) AS n FROM orders GROUP BY 1) c USING (month)"""),
+    "order_date_stats": f"""
+SELECT total_rows, null_rows, valid_rows, total_rows - null_rows - valid_rows AS invalid_rows, earliest, latest,
+       floor((epoch_us(latest) - epoch_us(earliest)) / 86400000000)::INT AS span_days
+FROM (SELECT count(*) AS total_rows, count_if(od IS NULL) AS null_rows, count_if(ts IS NOT NULL) AS valid_rows,
+             min(ts) AS earliest, max(ts) AS latest
+      FROM (SELECT od, coalesce(try_strptime(od, '%Y-%m-%d %H:%M:%S'), try_strptime(od, '%Y-%m-%dT%H:%M:%S'),
+                                try_strptime(od, '%Y-%m-%d'), try_strptime(od, '%m/%d/%Y')) AS ts
+            FROM (SELECT {_t('order_date')} AS od FROM web_orders)))""",
+    "stock_status": with_ctes(["stock"], """
+SELECT product_id, warehouse_id, category, count_date, system_qty, physical_qty, stock, variance, value_impact,
+       reorder_point, reorder_qty, status FROM stock"""),
+    "movement_kind_counts": """
+SELECT kind, count(*) AS movements, sum(quantity)::BIGINT AS units FROM (SELECT DISTINCT * FROM stock_movements)
+GROUP BY kind""",
+    "movement_ledger": """
+WITH m AS (SELECT DISTINCT * FROM stock_movements),
+opening AS (SELECT product_id, warehouse_id, arg_max(system_qty, count_date)::BIGINT AS opening FROM inventory_counts
+            WHERE count_date <= DATE '2025-07-01' GROUP BY 1, 2)
+SELECT movement_id, product_id, warehouse_id, moved_at, kind, quantity,
+       (coalesce(o.opening, 0) + coalesce(sum(quantity) OVER (PARTITION BY product_id, warehouse_id
+           ORDER BY moved_at, movement_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT AS before_qty,
+       (coalesce(o.opening, 0) + sum(quantity) OVER (PARTITION BY product_id, warehouse_id
+           ORDER BY moved_at, movement_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS after_qty
+FROM m LEFT JOIN opening o USING (product_id, warehouse_id)""",
+    "stock_trend": """
+SELECT date_trunc('week', count_date)::DATE AS week, sum(system_qty)::BIGINT AS system_total,
+       coalesce(sum(physical_qty), 0)::BIGINT AS physical_total, count(*) AS positions,
+       count_if(physical_qty IS NULL) AS uncounted
+FROM inventory_counts GROUP BY 1""",
+    "vendor_rating_histogram": """
+SELECT floor(rating)::INT AS stars, count(*) AS vendors FROM vendor_profiles WHERE rating IS NOT NULL GROUP BY 1""",
+    "vendor_category_stats": """
+SELECT category, count(*) AS vendors, avg(rating)::DOUBLE AS avg_rating, avg(quality_score)::DOUBLE AS avg_quality,
+       avg(on_time_delivery_pct)::DOUBLE AS avg_on_time
+FROM vendor_profiles WHERE category IS NOT NULL GROUP BY category""",
+    "contract_status": """
+SELECT contract.contract_id AS contract_id, vendor_id, contract.end_date AS end_date,
+       datediff('day', DATE '2026-01-01', contract.end_date)::INT AS days_to_expiry,
+       CASE WHEN contract.end_date IS NULL THEN 'active'
+            WHEN datediff('day', DATE '2026-01-01', contract.end_date) < 0 THEN 'expired'
+            WHEN datediff('day', DATE '2026-01-01', contract.end_date) < 30 THEN 'pending' ELSE 'active' END
+         AS derived_status,
+       contract.status AS stored_status, contract.contract_value AS contract_value, contract.auto_renew AS auto_renew
+FROM vendor_profiles WHERE contract IS NOT NULL""",
+    "campaign_rates": with_ctes(["rates"], "SELECT * FROM rated"),
+    "channel_conversions": with_ctes(["rates"], """
+SELECT channel, count(*) AS campaigns, sum(conversions)::BIGINT AS conversions, sum(revenue)::DECIMAL(32,2) AS revenue
+FROM rated GROUP BY channel"""),
+    "campaign_weekly_trend": """
+SELECT date_trunc('week', day)::DATE AS week, sum(conversions)::BIGINT AS conversions,
+       sum(revenue)::DECIMAL(22,2) AS revenue, count(DISTINCT campaign_id) AS active_campaigns
+FROM (SELECT DISTINCT * FROM campaign_days) GROUP BY 1""",
+    "payment_kpis": """
+SELECT count(*) AS transactions, (100.0 * count_if(status = 'completed') / count(*))::DOUBLE AS completed_share,
+       sum(amount)::DECIMAL(22,2) AS volume, count_if(status = 'pending') AS pending,
+       count_if(status = 'completed') AS completed, count_if(status = 'failed') AS failed,
+       count_if(status = 'refunded') AS refunded, count_if(status = 'cancelled') AS cancelled,
+       count_if(risk_score < 50) AS low_risk, (100.0 * count_if(status = 'failed') / count(*))::DOUBLE AS failure_rate,
+       (100.0 * count_if(chargeback IS NOT NULL) / count(*))::DOUBLE AS chargeback_rate
+FROM payments""",
+    "payment_method_summary": """
+SELECT payment_method, count(*) AS transactions, sum(amount)::DECIMAL(22,2) AS volume,
+       (100.0 * count_if(status = 'completed') / count(*))::DOUBLE AS success_rate,
+       (100.0 * count_if(status = 'failed') / count(*))::DOUBLE AS failure_rate
+FROM payments GROUP BY payment_method""",
+    "payment_monthly_trend": """
+SELECT date_trunc('month', payment_date)::DATE AS month, count(*) AS payments,
+       count_if(status = 'completed') AS successful, count_if(status = 'failed') AS failed
+FROM payments GROUP BY 1""",
+    "payment_failure_summary": """
+SELECT failure_reason, min(error_code) AS error_code, count(*) AS failures, count_if(retryable) AS retryable,
+       count_if(NOT retryable) AS non_retryable, sum(amount)::DECIMAL(22,2) AS failed_value
+FROM payments WHERE status = 'failed' GROUP BY failure_reason""",
+    "chargeback_summary": """
+SELECT coalesce(reason, 'ALL') AS reason, chargebacks, disputed, won, lost, amount FROM (
+  SELECT chargeback.reason AS reason, count(*) AS chargebacks, count_if(chargeback.status = 'disputed') AS disputed,
+         count_if(chargeback.status = 'won') AS won, count_if(chargeback.status = 'lost') AS lost,
+         coalesce(sum(chargeback.amount), 0)::DECIMAL(22,2) AS amount, grouping(chargeback.reason) AS g
+  FROM payments WHERE chargeback IS NOT NULL GROUP BY ROLLUP (chargeback.reason))
+WHERE g = 1 OR reason IS NOT NULL
+UNION ALL
+SELECT NULL, count(*), count_if(chargeback.status = 'disputed'), count_if(chargeback.status = 'won'),
+       count_if(chargeback.status = 'lost'), coalesce(sum(chargeback.amount), 0)::DECIMAL(22,2)
+FROM payments WHERE chargeback IS NOT NULL AND chargeback.reason IS NULL HAVING count(*) > 0""",
+    "risk_band_counts": """
+SELECT b.band, b.action, count(p.amount) AS payments, coalesce(sum(p.amount), 0)::DECIMAL(22,2) AS amount
+FROM (VALUES ('critical', 'block'), ('high', 'verify'), ('medium', 'review'), ('low', 'approve')) b(band, action)
+LEFT JOIN (SELECT amount, CASE WHEN risk_score >= 90 THEN 'critical' WHEN risk_score >= 70 THEN 'high'
+                               WHEN risk_score >= 50 THEN 'medium' ELSE 'low' END AS band
+           FROM payments WHERE risk_score IS NOT NULL) p USING (band)
+GROUP BY b.band, b.action""",
+    "fraud_kpis": """
+SELECT count(*) AS screened, count_if(risk_status IN ('flagged', 'blocked', 'reviewing')) AS flagged,
+       count_if(risk_status = 'blocked') AS blocked,
+       coalesce(sum(amount) FILTER (WHERE risk_status = 'blocked'), 0)::DECIMAL(22,2) AS amount_saved,
+       count_if(risk_status = 'reviewing') AS reviewing, count_if(risk_status = 'cleared') AS cleared,
+       count_if(risk_status = 'blocked') > 20 OR count_if(risk_status IN ('flagged', 'blocked', 'reviewing')) > 40 AS alarm
+FROM payments WHERE risk_status IS NOT NULL""",
+    "top_risks": """
+SELECT row_number() OVER (ORDER BY risk_score DESC, payment_id)::INT AS position, payment_id, customer_id, amount,
+       risk_score, risk_status, coalesce(indicators[1], 'Fraud detected') AS first_indicator
+FROM payments WHERE risk_score >= 90 ORDER BY risk_score DESC, payment_id LIMIT 5""",
+    "location_risk": """
+SELECT row_number() OVER (ORDER BY n DESC, location)::INT AS rank, location, n AS payments, avg_score, amount FROM (
+  SELECT location, count(*) AS n, avg(risk_score)::DOUBLE AS avg_score, sum(amount)::DECIMAL(22,2) AS amount
+  FROM payments WHERE risk_score IS NOT NULL AND location IS NOT NULL GROUP BY location)
+ORDER BY n DESC, location LIMIT 10""",
+    "weighted_risk_score": """
+SELECT payment_id, score,
+       CASE WHEN score >= 90 THEN 'critical' WHEN score >= 70 THEN 'high' WHEN score >= 50 THEN 'medium' ELSE 'low' END
+         AS band, risk_score AS stored_score, score - risk_score AS difference
+FROM (SELECT payment_id, risk_score,
+             25 * coalesce(risk_factors.payment, 0) + 20 * coalesce(risk_factors.history, 0)
+             + 18 * coalesce(risk_factors.velocity, 0) + 15 * coalesce(risk_factors.geolocation, 0)
+             + 12 * coalesce(risk_factors.value, 0) + 10 * coalesce(risk_factors.device, 0) AS score
+      FROM payments WHERE risk_factors IS NOT NULL)""",
+    "velocity_check": """
+SELECT payment_id, customer_id, payment_date, recent FROM (
+  SELECT payment_id, customer_id, payment_date,
+         count(*) OVER (PARTITION BY customer_id ORDER BY epoch_us(payment_date)
+                        RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW) AS recent
+  FROM payments WHERE customer_id IS NOT NULL)
+WHERE recent > 3""",
+    "indicator_frequency": """
+SELECT indicator, count(*) AS payments,
+       floor(100.0 * count(*) / (SELECT count(*) FROM payments WHERE indicators IS NOT NULL))::BIGINT AS share
+FROM (SELECT DISTINCT payment_id, unnest(indicators) AS indicator FROM payments WHERE indicators IS NOT NULL)
+WHERE indicator IS NOT NULL GROUP BY indicator""",
+    "fraud_detection_metrics": """
+SELECT week, attempts, blocked, caught, 100.0 * caught / nullif(attempts, 0) AS catch_rate, flagged_labelled,
+       false_flags, 100.0 * false_flags / nullif(flagged_labelled, 0) AS false_flag_rate
+FROM (SELECT date_trunc('week', payment_date)::DATE AS week, count_if(is_fraud) AS attempts,
+             count_if(risk_status = 'blocked') AS blocked,
+             count_if(is_fraud AND risk_status IN ('blocked', 'flagged', 'reviewing')) AS caught,
+             count_if(risk_status IN ('blocked', 'flagged', 'reviewing') AND is_fraud IS NOT NULL) AS flagged_labelled,
+             count_if(risk_status IN ('blocked', 'flagged', 'reviewing') AND NOT is_fraud) AS false_flags
+      FROM payments GROUP BY 1)""",
+    "evaluate_alerts": with_ctes(["alerts"], "SELECT * FROM alerts"),
+    "alert_kpis": with_ctes(["alerts"], """
+SELECT count(*) AS total, count_if(severity = 'critical') AS critical, count_if(severity = 'high') AS high,
+       coalesce(100.0 * count_if(severity = 'critical') / nullif(count(*), 0), 0)::DOUBLE AS critical_share,
+       2 AS enabled_rules FROM alerts"""),
+    "alert_hourly_trend": with_ctes(["alerts"], """
+SELECT hour(bucket_start)::INT AS hour, severity, rule, count(*) AS alerts FROM alerts GROUP BY 1, 2, 3"""),
+    "shipping_kpis": with_ctes(["current"], """
+SELECT count(*) AS shipments, count_if(status = 'delivered') AS delivered,
+       (100.0 * count_if(status = 'delivered') / count(*))::DOUBLE AS delivered_rate,
+       count_if(NOT address_validated) AS address_issues,
+       (100.0 * count_if(NOT address_validated) / count(*))::DOUBLE AS address_issue_rate,
+       count_if(status = 'delayed') AS delayed, (100.0 * count_if(status = 'delayed') / count(*))::DOUBLE AS delayed_rate,
+       count_if(status = 'in_transit') AS in_transit, count_if(status = 'exception') AS exceptions
+FROM current"""),
+    "shipment_monthly_trend": with_ctes(["current"], """
+SELECT date_trunc('month', shipped_date)::DATE AS month, count(*) AS shipments, count_if(had_delay) AS delayed
+FROM current GROUP BY 1"""),
+    "return_cost_impact": """
+SELECT * FROM (
+  SELECT 'refunds' AS component, coalesce(sum(refund_amount), 0)::DECIMAL(22,2) AS amount FROM return_requests
+    WHERE status <> 'rejected'
+  UNION ALL SELECT 'restocking', coalesce(sum(restocking_cost), 0)::DECIMAL(22,2) FROM return_requests
+    WHERE status <> 'rejected'
+  UNION ALL SELECT 'shipping', coalesce(sum(return_shipping_cost), 0)::DECIMAL(22,2) FROM return_requests
+    WHERE status <> 'rejected'
+  UNION ALL SELECT 'total', (coalesce(sum(refund_amount), 0) + coalesce(sum(restocking_cost), 0)
+                             + coalesce(sum(return_shipping_cost), 0))::DECIMAL(22,2) FROM return_requests
+    WHERE status <> 'rejected')""",
+    "refund_sla": """
+SELECT count(*) AS refunds, count_if(done) AS completed, avg(d) FILTER (WHERE done)::DOUBLE AS avg_days,
+       (100.0 * count_if(done AND d <= 14) / nullif(count_if(done), 0))::DOUBLE AS within_sla_share,
+       max(d)::INT AS slowest_days
+FROM (SELECT refund_completed_at IS NOT NULL AS done,
+             floor((epoch_us(coalesce(refund_completed_at, TIMESTAMP '2026-01-01')) - epoch_us(refund_initiated_at))
+                   / 86400000000) AS d
+      FROM return_requests WHERE refund_initiated_at IS NOT NULL)""",
+    "tier_distribution": """
+SELECT loyalty.tier AS tier,
+       CASE loyalty.tier WHEN 'Platinum' THEN 1 WHEN 'Gold' THEN 2 WHEN 'Silver' THEN 3 WHEN 'Bronze' THEN 4 END::INT
+         AS tier_order,
+       count(*) AS members,
+       round(100.0 * count(*) / (SELECT count(*) FROM shoppers WHERE loyalty IS NOT NULL), 2)::DECIMAL(5,2) AS share,
+       (SELECT count(*) FROM shoppers WHERE loyalty IS NOT NULL) AS total_members
+FROM shoppers WHERE loyalty IS NOT NULL GROUP BY loyalty.tier""",
+    "tier_points": """
+SELECT loyalty.tier AS tier, count(*) AS members, min(loyalty.points_balance) AS min_balance,
+       max(loyalty.points_balance) AS max_balance, round(avg(loyalty.points_balance::DECIMAL(20,0)), 0)::BIGINT
+         AS avg_balance,
+       min(loyalty.points_earned_lifetime) AS min_lifetime, max(loyalty.points_earned_lifetime) AS max_lifetime,
+       round(avg(loyalty.points_earned_lifetime::DECIMAL(20,0)), 0)::BIGINT AS avg_lifetime
+FROM shoppers WHERE loyalty IS NOT NULL GROUP BY loyalty.tier""",
+    "membership_coverage": """
+SELECT count_if(loyalty IS NOT NULL) AS member_records,
+       count(DISTINCT customer_id) FILTER (WHERE loyalty IS NOT NULL) AS distinct_members,
+       count(*) AS all_customers,
+       (100.0 * count(DISTINCT customer_id) FILTER (WHERE loyalty IS NOT NULL) / count(*))::DOUBLE AS coverage
+FROM shoppers""",
+    "tier_activity": """
+SELECT loyalty.tier AS tier, count(*) AS active_members, min(loyalty.last_activity_date) AS earliest_activity,
+       max(loyalty.last_activity_date) AS latest_activity
+FROM shoppers WHERE loyalty.status = 'active' GROUP BY loyalty.tier""",
+    "member_growth": """
+SELECT year, month, new_members, sum(new_members) OVER (ORDER BY year, month)::BIGINT AS cumulative_members FROM (
+  SELECT year(loyalty.join_date)::INT AS year, month(loyalty.join_date)::INT AS month, count(*) AS new_members
+  FROM shoppers WHERE loyalty IS NOT NULL AND loyalty.join_date IS NOT NULL GROUP BY 1, 2)""",
+    "loyalty_kpis": """
+SELECT count(*) AS members, count_if(loyalty.status = 'active') AS active,
+       coalesce(sum(loyalty.points_earned_lifetime), 0)::BIGINT AS points_issued,
+       coalesce(sum(loyalty.points_redeemed), 0)::BIGINT AS points_redeemed,
+       coalesce(100.0 * sum(loyalty.points_redeemed) / nullif(sum(loyalty.points_earned_lifetime), 0), 0)::DOUBLE
+         AS redemption_rate
+FROM shoppers WHERE loyalty IS NOT NULL""",
+    "top_members": """
+SELECT row_number() OVER (ORDER BY loyalty.points_balance DESC, loyalty.member_id)::INT AS rank,
+       loyalty.member_id AS member_id, customer_id, loyalty.tier AS tier, loyalty.points_balance AS points_balance
+FROM shoppers WHERE loyalty.points_balance IS NOT NULL
+ORDER BY loyalty.points_balance DESC, loyalty.member_id LIMIT 5""",
+    "points_activity": """
+SELECT month, earned, redeemed, expired, net, sum(net) OVER (ORDER BY month)::BIGINT AS running_balance FROM (
+  SELECT date_trunc('month', entry_ts)::DATE AS month,
+         coalesce(sum(points) FILTER (WHERE kind = 'earned'), 0)::BIGINT AS earned,
+         (-coalesce(sum(points) FILTER (WHERE kind = 'redeemed'), 0))::BIGINT AS redeemed,
+         (-coalesce(sum(points) FILTER (WHERE kind = 'expired'), 0))::BIGINT AS expired,
+         sum(points)::BIGINT AS net
+  FROM (SELECT DISTINCT * FROM points_ledger) GROUP BY 1)""",
+    "points_by_source": """
+SELECT source, entries, points, (100.0 * points / sum(points) OVER ())::DOUBLE AS share FROM (
+  SELECT coalesce(source, 'unknown') AS source, count(*) AS entries, sum(points)::BIGINT AS points
+  FROM (SELECT DISTINCT * FROM points_ledger) WHERE kind = 'earned' GROUP BY 1)""",
+    "tier_audit": """
+SELECT loyalty.member_id AS member_id, customer_id, loyalty.tier AS tier, loyalty.points_balance AS points_balance,
+       CASE WHEN loyalty.points_balance <= 5000 THEN 'Bronze' WHEN loyalty.points_balance <= 15000 THEN 'Silver'
+            WHEN loyalty.points_balance <= 35000 THEN 'Gold' ELSE 'Platinum' END AS expected_tier,
+       coalesce(loyalty.tier = (CASE WHEN loyalty.points_balance <= 5000 THEN 'Bronze'
+            WHEN loyalty.points_balance <= 15000 THEN 'Silver' WHEN loyalty.points_balance <= 35000 THEN 'Gold'
+            ELSE 'Platinum' END), FALSE) AS matches
+FROM shoppers WHERE loyalty IS NOT NULL AND loyalty.points_balance IS NOT NULL""",
+    "monthly_series": with_ctes(["monthly"], """
+SELECT year, month, revenue, orders, customers, round_even(revenue::DOUBLE / orders, 2)::DOUBLE AS aov,
+       'Q' || CAST(ceil(month / 3.0)::INT AS VARCHAR) AS quarter,
+       CASE WHEN month <= 2 THEN 'Winter' WHEN month <= 5 THEN 'Spring' WHEN month <= 8 THEN 'Summer'
+            WHEN month <= 10 THEN 'Fall' ELSE 'Holiday' END AS season
+FROM monthly"""),
+    "quarterly_performance": with_ctes(["valid"], """
+, q AS (SELECT year(order_ts)::INT AS year, quarter(order_ts)::INT AS quarter, sum(total_amount)::DECIMAL(22,2) AS revenue,
+              count(*) AS orders, count(DISTINCT customer_id) AS customers FROM valid GROUP BY 1, 2)
+SELECT a.year, a.quarter, a.revenue, a.orders, a.customers,
+       (100.0 * a.revenue / sum(a.revenue) OVER (PARTITION BY a.year))::DOUBLE AS share_of_year,
+       (100.0 * (a.revenue - b.revenue) / nullif(b.revenue, 0))::DOUBLE AS growth
+FROM q a LEFT JOIN q b ON b.year = a.year - 1 AND b.quarter = a.quarter"""),
+    "regional_performance": with_ctes(["regional"], """
+SELECT *, (100.0 * (revenue_2025 - revenue_2024) / nullif(revenue_2024, 0))::DOUBLE AS growth,
+       CASE WHEN revenue_2024 = 0 THEN NULL
+            WHEN 100.0 * (revenue_2025 - revenue_2024) / revenue_2024 >= 12 THEN 'excellent'
+            WHEN 100.0 * (revenue_2025 - revenue_2024) / revenue_2024 >= 6 THEN 'good' ELSE 'fair' END AS performance
+FROM regional"""),
+    "revenue_intensity": with_ctes(["regional"], """
+SELECT state, revenue, (revenue::DOUBLE / max(revenue) OVER ()) AS intensity,
+       CASE WHEN revenue::DOUBLE / max(revenue) OVER () > 0.8 THEN 'very_high'
+            WHEN revenue::DOUBLE / max(revenue) OVER () > 0.6 THEN 'high'
+            WHEN revenue::DOUBLE / max(revenue) OVER () > 0.4 THEN 'medium' ELSE 'low' END AS band
+FROM regional"""),
+    "table_row_stats": """
+SELECT * FROM (
+  SELECT 'shoppers' AS table_name, 11 AS column_count, count(*) AS row_count FROM shoppers
+  UNION ALL SELECT 'products', 13, count(*) FROM products
+  UNION ALL SELECT 'web_orders', 11, count(*) FROM web_orders
+  UNION ALL SELECT 'order_lines', 7, count(*) FROM order_lines
+  UNION ALL SELECT 'payments', 25, count(*) FROM payments
+  UNION ALL SELECT 'shipment_updates', 19, count(*) FROM shipment_updates
+  UNION ALL SELECT 'return_requests', 16, count(*) FROM return_requests
+  UNION ALL SELECT 'inventory_counts', 12, count(*) FROM inventory_counts
+  UNION ALL SELECT 'stock_movements', 8, count(*) FROM stock_movements
+  UNION ALL SELECT 'vendor_profiles', 21, count(*) FROM vendor_profiles
+  UNION ALL SELECT 'campaign_days', 17, count(*) FROM campaign_days
+  UNION ALL SELECT 'points_ledger', 7, count(*) FROM points_ledger) t
+UNION ALL
+SELECT 'TOTAL', NULL, (SELECT count(*) FROM shoppers) + (SELECT count(*) FROM products)
+  + (SELECT count(*) FROM web_orders) + (SELECT count(*) FROM order_lines) + (SELECT count(*) FROM payments)
+  + (SELECT count(*) FROM shipment_updates) + (SELECT count(*) FROM return_requests)
+  + (SELECT count(*) FROM inventory_counts) + (SELECT count(*) FROM stock_movements)
+  + (SELECT count(*) FROM vendor_profiles) + (SELECT count(*) FROM campaign_days) + (SELECT count(*) FROM points_ledger)""",
+    "duplicate_key_audit": """
+SELECT 'shoppers.email' AS key_column, email AS key_value, count(*) AS occurrences FROM shoppers
+  WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+UNION ALL SELECT 'products.sku', sku, count(*) FROM products WHERE sku IS NOT NULL GROUP BY sku HAVING count(*) > 1
+UNION ALL SELECT 'products.name', name, count(*) FROM products WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
+UNION ALL SELECT 'web_orders.order_id', CAST(order_id AS VARCHAR), count(*) FROM web_orders WHERE order_id IS NOT NULL
+  GROUP BY order_id HAVING count(*) > 1
+UNION ALL SELECT 'order_lines.order_item_id', CAST(order_item_id AS VARCHAR), count(*) FROM order_lines
+  WHERE order_item_id IS NOT NULL GROUP BY order_item_id HAVING count(*) > 1
+UNION ALL SELECT 'payments.transaction_id', transaction_id, count(*) FROM payments WHERE transaction_id IS NOT NULL
+  GROUP BY transaction_id HAVING count(*) > 1""",
+}
+
+
+def _rfm_fix(sql: str) -> str:
+    """Build the three-digit code from the scores (kept apart for readability above)."""
+    return ("SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score, "
+            "CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score FROM ("
+            + sql + ")")
+
+
+REFERENCE_SQL["rfm_scores"] = _rfm_fix(REFERENCE_SQL["rfm_scores"])
