@@ -9,11 +9,14 @@ from marketlens.functions.columns import count_if, first_match, pct, ratio, week
 
 ROI_BINS = 20
 
+# Rows equal in these columns are re-exported copies of one campaign day.
+DAY_KEY = ["campaign_id", "day", "variant"]
+
 
 def campaign_rates(days: DataFrame) -> DataFrame:
     """Per campaign: attributes, summed daily figures, ROI, CTR and CVR (percent, 0 on a zero
     denominator). 'Social Media' is spelled 'Social'. Re-exported days count once."""
-    once = days.dropDuplicates()
+    once = days.dropDuplicates(DAY_KEY)
     channel = F.when(F.col("channel") == "Social Media", F.lit("Social")).otherwise(F.col("channel"))
     per = once.groupBy("campaign_id").agg(
         F.max("campaign_name").alias("campaign_name"), F.max("campaign_type").alias("campaign_type"),
@@ -55,7 +58,7 @@ def channel_conversions(rates: DataFrame) -> DataFrame:
 def campaign_totals(days: DataFrame, year: int, target_year: int) -> DataFrame:
     """This year's totals against the target year's as targets, with progress bands
     (≥ 110 ahead, ≥ 90 on track, else behind)."""
-    once = days.dropDuplicates()
+    once = days.dropDuplicates(DAY_KEY)
     metrics = ("impressions", "clicks", "conversions", "revenue")
     y = F.year("day")
     aggs = []
@@ -104,7 +107,7 @@ def ab_test_summary(days: DataFrame) -> DataFrame:
     Rates are aggregated per (test, variant) first; the ranking windows then run over that
     small table, one partition per test.
     """
-    once = days.where(F.col("test_name").isNotNull() & F.col("variant").isNotNull()).dropDuplicates()
+    once = days.where(F.col("test_name").isNotNull() & F.col("variant").isNotNull()).dropDuplicates(DAY_KEY)
     per = (once.groupBy("test_name", "variant")
            .agg(pct(F.sum("conversions"), F.sum("clicks")).alias("cvr")))
     best = Window.partitionBy("test_name").orderBy(F.col("cvr").desc(), F.col("variant").asc())
@@ -121,6 +124,6 @@ def ab_test_summary(days: DataFrame) -> DataFrame:
 
 def weekly_trend(days: DataFrame) -> DataFrame:
     """Conversions, revenue and active campaigns per ISO week (Monday)."""
-    return (days.dropDuplicates().groupBy(week_start("day").alias("week"))
+    return (days.dropDuplicates(DAY_KEY).groupBy(week_start("day").alias("week"))
             .agg(F.sum("conversions").alias("conversions"), F.sum("revenue").alias("revenue"),
                  F.countDistinct("campaign_id").alias("active_campaigns")))

@@ -58,7 +58,7 @@ def recent_daily_sales(lines: DataFrame, orders: DataFrame, as_of: datetime, day
     """Units sold per product per day over the ``days`` before ``as_of`` (lines once each)."""
     window = orders.where((F.col("order_ts") >= F.lit(as_of - timedelta(days=days)))
                           & (F.col("order_ts") < F.lit(as_of))).select("order_id")
-    sold = lines.dropDuplicates().join(window, "order_id", "left_semi")
+    sold = lines.dropDuplicates(["order_item_id"]).join(window, "order_id", "left_semi")
     return (sold.where(F.col("product_id").isNotNull()).groupBy("product_id")
             .agg((F.sum("quantity") / F.lit(float(days))).alias("daily_avg_sales")))
 
@@ -97,7 +97,7 @@ def movement_ledger(movements: DataFrame, counts: DataFrame, opening_date: date)
     running sum is chunked by day, so a position with a huge number of movements is split
     across tasks instead of filling one window partition.
     """
-    once = movements.dropDuplicates()
+    once = movements.dropDuplicates(["movement_id"])
     opening = (latest_counts(counts.where(F.col("count_date") <= F.lit(opening_date)))
                .select("product_id", "warehouse_id", F.col("system_qty").cast("bigint").alias("opening")))
     run = chunked_running_sum(once, ["product_id", "warehouse_id"], ["moved_at", "movement_id"], "quantity",
@@ -110,7 +110,7 @@ def movement_ledger(movements: DataFrame, counts: DataFrame, opening_date: date)
 
 def movement_kind_counts(movements: DataFrame) -> DataFrame:
     """Movements and signed units per movement kind."""
-    return (movements.dropDuplicates().groupBy("kind")
+    return (movements.dropDuplicates(["movement_id"]).groupBy("kind")
             .agg(F.count(F.lit(1)).alias("movements"), F.sum("quantity").cast("bigint").alias("units")))
 
 

@@ -95,7 +95,7 @@ def top_members(customers: DataFrame, k: int = 5) -> DataFrame:
 def points_activity(ledger: DataFrame) -> DataFrame:
     """Monthly earned, redeemed and expired points, net change and running balance."""
     kind = F.col("kind")
-    per = ledger.dropDuplicates().groupBy(month_start("entry_ts").alias("month")).agg(
+    per = ledger.dropDuplicates(["entry_id"]).groupBy(month_start("entry_ts").alias("month")).agg(
         F.coalesce(F.sum(F.when(kind == "earned", F.col("points"))), F.lit(0)).cast("bigint").alias("earned"),
         (-F.coalesce(F.sum(F.when(kind == "redeemed", F.col("points"))), F.lit(0))).cast("bigint").alias("redeemed"),
         (-F.coalesce(F.sum(F.when(kind == "expired", F.col("points"))), F.lit(0))).cast("bigint").alias("expired"),
@@ -106,7 +106,7 @@ def points_activity(ledger: DataFrame) -> DataFrame:
 
 def points_by_source(ledger: DataFrame) -> DataFrame:
     """Entries, points and share of earned points per earning source."""
-    per = (ledger.dropDuplicates().where(F.col("kind") == "earned")
+    per = (ledger.dropDuplicates(["entry_id"]).where(F.col("kind") == "earned")
            .groupBy(F.coalesce("source", F.lit("unknown")).alias("source"))
            .agg(F.count(F.lit(1)).alias("entries"), F.sum("points").cast("bigint").alias("points")))
     return per.select("*", pct("points", F.sum("points").over(Window.partitionBy())).alias("share"))
@@ -130,7 +130,7 @@ def tier_movement(ledger: DataFrame, as_of: datetime, periods: tuple[int, ...] =
     A member's previous tier comes from a window over that member's tier changes only,
     which stay few per member however large the ledger grows.
     """
-    changes = ledger.where(F.col("kind") == "tier_change").dropDuplicates()
+    changes = ledger.where(F.col("kind") == "tier_change").dropDuplicates(["entry_id"])
     w = Window.partitionBy("member_id").orderBy("entry_ts", "entry_id")
     rank = _lookup(TIER_RANK, F.col("new_tier"))
     ranked = changes.select("entry_ts", rank.alias("_r"), F.lag(rank).over(w).alias("_prev"))
@@ -214,7 +214,7 @@ def program_roi(customers: DataFrame, orders: DataFrame, ledger: DataFrame, poin
                                                       F.count(F.lit(1)).alias("member_orders")))
     kind = F.col("kind")
     lq = F.concat(F.year("entry_ts").cast("string"), F.lit("-Q"), F.quarter("entry_ts").cast("string"))
-    points = ledger.dropDuplicates().groupBy(lq.alias("quarter")).agg(
+    points = ledger.dropDuplicates(["entry_id"]).groupBy(lq.alias("quarter")).agg(
         F.coalesce(F.sum(F.when(kind == "earned", F.col("points"))), F.lit(0)).cast("bigint").alias("points_earned"),
         (-F.coalesce(F.sum(F.when(kind == "redeemed", F.col("points"))), F.lit(0))).cast("bigint").alias("points_redeemed"),
         (-F.coalesce(F.sum(F.when(kind == "expired", F.col("points"))), F.lit(0))).cast("bigint").alias("points_expired"))

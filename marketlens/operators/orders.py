@@ -16,7 +16,7 @@ ORDER_STATUSES = ("pending", "processing", "shipped", "completed", "cancelled")
 
 def line_totals(lines: DataFrame) -> DataFrame:
     """Sum of line totals per order, over lines with exact repeats collapsed."""
-    return (lines.dropDuplicates().groupBy("order_id")
+    return (lines.dropDuplicates(["order_item_id"]).groupBy("order_id")
             .agg(F.sum("total_price").alias("calculated_total")))
 
 

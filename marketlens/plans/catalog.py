@@ -147,5 +147,5 @@ def vendor_filtered_catalog(spark: SparkSession, root: str, status: str | None =
 def vendor_delivery_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly on-time delivery and quality pass rates per vendor, from the order flow."""
     t = Tables(spark, root)
-    return vend.delivery_trend(t.vendor_profiles, t.products, t.order_lines.dropDuplicates(),
+    return vend.delivery_trend(t.vendor_profiles, t.products, t.order_lines.dropDuplicates(["order_item_id"]),
                                current_shipments(t.shipment_updates), t.return_requests)

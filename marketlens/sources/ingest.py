@@ -43,10 +43,15 @@ def normalize_web_orders(raw: DataFrame) -> DataFrame:
 
 
 def _split_orders(normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
-    deduped = normalized.dropDuplicates()
+    """Usable rows once per order_id, and the quarantine once per distinct row.
+
+    Repeated order ids are replays (exact copies), so collapsing by order_id keeps every
+    order once. Unlike a distinct over all columns, this aggregate only carries the
+    columns a report actually uses, so Catalyst prunes the rest from the Parquet scan.
+    """
     usable = F.col("order_id").isNotNull() & F.col("order_ts").isNotNull()
-    clean = deduped.filter(usable).select(*ORDER_COLUMNS)
-    quarantine = deduped.filter(~usable).withColumn(
+    clean = normalized.filter(usable).dropDuplicates(["order_id"]).select(*ORDER_COLUMNS)
+    quarantine = normalized.filter(~usable).dropDuplicates().withColumn(
         "reason", F.when(F.col("order_id").isNull(), "missing_order_id").otherwise("bad_order_date"))
     return clean, quarantine
 
@@ -83,14 +88,14 @@ def clean_shoppers(raw: DataFrame) -> DataFrame:
 
 
 def clean_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines once each, flagged for unknown order, unknown product and broken price rule.
+    """Order lines once each (repeated ids are replays), flagged for unknown order, unknown product and broken price rule.
 
     ``orders`` is the clean order table (one row per order_id). The two membership tests are
     left joins against key-only projections, so only ids are shuffled; Spark broadcasts a
     side only when its measured size is under the broadcast threshold, and adaptive
     execution splits a hot product key (such as a gift card on many lines).
     """
-    once = lines.dropDuplicates()
+    once = lines.dropDuplicates(["order_item_id"])
     order_keys = orders.select("order_id").distinct().withColumn("known_order", F.lit(True))
     product_keys = (products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
                     .withColumn("known_product", F.lit(True)))
