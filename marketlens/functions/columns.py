@@ -10,8 +10,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Leading or trailing white space (space, tab, newline, carriage return, form feed, vertical tab).
-EDGE_WHITESPACE = r"^\s+|\s+$"
+# White-space characters stripped from both ends of text: space, tab, newline, vertical tab,
+# form feed and carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def col(c: str | Column) -> Column:
@@ -20,12 +21,12 @@ def col(c: str | Column) -> Column:
 
 def trim_to_null(c: str | Column) -> Column:
     """Strip leading and trailing white space; an empty result becomes NULL."""
-    return F.nullif(F.regexp_replace(col(c), EDGE_WHITESPACE, ""), F.lit(""))
+    return F.nullif(F.trim(col(c), F.lit(WHITESPACE)), F.lit(""))
 
 
 def strip_ws(c: str | Column) -> Column:
     """Strip leading and trailing white space, keeping empty strings."""
-    return F.regexp_replace(col(c), EDGE_WHITESPACE, "")
+    return F.trim(col(c), F.lit(WHITESPACE))
 
 
 def pct(num: str | Column, den: str | Column, zero: float | None = 0.0) -> Column:

@@ -7,11 +7,25 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import col, trim_to_null
 
-# Accepted order_date text formats, tried in this order; date-only forms mean midnight.
-ORDER_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy")
+# Accepted order_date text formats, tried in this order (date-only forms mean midnight), each
+# with the text shape that selects it.
+ORDER_DATE_FORMATS = (
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("yyyy-MM-dd'T'HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("MM/dd/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+)
 
 
 def parse_order_date(c: str | Column) -> Column:
-    """Timestamp of trimmed order-date text in any accepted format; NULL for anything else."""
+    """Timestamp of trimmed order-date text in any accepted format; NULL for anything else.
+
+    Each format is only attempted on text of its shape, so the common case parses once and
+    unparsable text costs a pattern test instead of a failed parse per format.
+    """
     text = trim_to_null(col(c))
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in ORDER_DATE_FORMATS])
+    parsed = None
+    for fmt, shape in ORDER_DATE_FORMATS:
+        attempt = F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
+        parsed = attempt if parsed is None else F.coalesce(parsed, attempt)
+    return parsed

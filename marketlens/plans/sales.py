@@ -189,3 +189,18 @@ def daily_series_for(orders: DataFrame) -> DataFrame:
     """Daily revenue and orders over the whole history (used by the overview refresh job)."""
     return (overview.valid_orders(orders).groupBy(F.to_date("order_ts").alias("day"))
             .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))
+
+
+def order_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Order feed rows that cannot be used (no order id or no parsable date), with the reason."""
+    from marketlens.sources.ingest import quarantine_web_orders
+    return quarantine_web_orders(Tables(spark, root).web_orders).select(
+        "order_id", "customer_id", "order_date", "status", "total_amount", "ingested_at", "reason")
+
+
+def order_line_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines that reference an unknown order or product or break the price rule."""
+    from marketlens.sources.ingest import clean_order_lines
+    t = Tables(spark, root)
+    lines = clean_order_lines(t.order_lines, t.orders, t.products)
+    return lines.where(~F.col("known_order") | ~F.col("known_product") | ~F.col("price_rule_ok"))
