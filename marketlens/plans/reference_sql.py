@@ -572,3 +572,305 @@ def _rfm_fix(sql: str) -> str:
 
 
 REFERENCE_SQL["rfm_scores"] = _rfm_fix(REFERENCE_SQL["rfm_scores"])
+
+CTES["audited"] = f"""
+s_rows AS (SELECT DISTINCT * FROM shoppers),
+w_rows AS (SELECT DISTINCT * FROM web_orders WHERE coalesce({_t('order_date')} <> 'order_date', TRUE)),
+p_rows AS (SELECT DISTINCT * FROM payments),
+r_rows AS (SELECT DISTINCT * FROM return_requests),
+v_rows AS (SELECT DISTINCT * FROM vendor_profiles)"""
+
+CTES["contracts"] = """
+contracts AS (
+  SELECT contract.contract_id AS contract_id, vendor_id, vendor_name, contract.end_date AS end_date,
+         datediff('day', DATE '2026-01-01', contract.end_date)::INT AS days_to_expiry,
+         CASE WHEN contract.end_date IS NULL THEN 'active'
+              WHEN datediff('day', DATE '2026-01-01', contract.end_date) < 0 THEN 'expired'
+              WHEN datediff('day', DATE '2026-01-01', contract.end_date) < 30 THEN 'pending' ELSE 'active' END
+           AS derived_status,
+         contract.contract_value AS contract_value, contract.auto_renew AS auto_renew
+  FROM vendor_profiles WHERE contract IS NOT NULL)"""
+
+CTES["delivered"] = """
+delivered AS (
+  SELECT *, datediff('day', shipped_date::DATE, delivered_date::DATE) AS transit_days,
+         delivered_date::DATE <= estimated_delivery_date AS on_time
+  FROM current WHERE delivered_date IS NOT NULL)"""
+
+CTES["product_issues"] = """
+product_issues AS (
+  SELECT product_id, sku, name, list_filter([
+           CASE WHEN name IS NULL THEN 'Missing Name' END,
+           CASE WHEN price IS NULL THEN 'Missing Price' WHEN price <= 0 THEN 'Invalid Price' END,
+           CASE WHEN description IS NULL THEN 'Missing Description' END,
+           CASE WHEN category IS NULL THEN 'Missing Category' END,
+           CASE WHEN image_url IS NULL THEN 'Missing Image' END], lambda x: x IS NOT NULL) AS issues,
+         CASE WHEN name IS NULL OR (price IS NOT NULL AND price <= 0) THEN 'critical'
+              WHEN price IS NULL THEN 'high'
+              WHEN description IS NULL THEN 'medium'
+              WHEN category IS NULL THEN 'high'
+              WHEN image_url IS NULL THEN 'medium' ELSE 'low' END AS severity
+  FROM products)"""
+
+CTES["customer_issues"] = """
+customer_issues AS (
+  SELECT customer_id, email,
+         (email IS NULL)::INT + (email IS NOT NULL AND (position('@' IN email) = 0 OR position('.' IN email) = 0))::INT
+         + (phone IS NULL)::INT + (phone IS NOT NULL AND length(regexp_replace(phone, '[^0-9]', '', 'g')) < 10)::INT
+         + (address IS NULL)::INT AS issue_count
+  FROM customers)"""
+
+CTES["dup_groups"] = """
+email_groups AS (
+  SELECT email AS k, count(*) AS records, min(customer_id) AS representative_id,
+         arg_min_null(name, customer_id) AS customer_name, email
+  FROM customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1),
+name_groups AS (
+  SELECT name AS k, count(*) AS records, min(customer_id) AS representative_id, name AS customer_name,
+         arg_min_null(email, customer_id) AS email
+  FROM customers WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
+     AND name NOT IN (SELECT customer_name FROM email_groups WHERE customer_name IS NOT NULL)),
+dup_groups AS (
+  SELECT 'DUP-' || lpad(CAST(row_number() OVER (ORDER BY kind, records DESC, k) AS VARCHAR), 3, '0') AS group_id,
+         kind, records, customer_name, email
+  FROM (SELECT 0 AS kind, * FROM email_groups UNION ALL SELECT 1 AS kind, * FROM name_groups))"""
+
+CTES["rfm"] = """
+rfm_base AS (
+  SELECT customer_id, floor((epoch_us(TIMESTAMP '2026-01-01') - epoch_us(max(order_ts))) / 86400000000)::INT AS recency,
+         count(*) AS frequency, sum(total_amount)::DECIMAL(22,2) AS monetary
+  FROM orders WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL GROUP BY customer_id),
+rfm_edges AS (
+  SELECT quantile_cont(recency, [0.2, 0.4, 0.6, 0.8]) AS r, quantile_cont(monetary::DOUBLE, [0.2, 0.4, 0.6, 0.8]) AS m
+  FROM rfm_base),
+rfm AS (
+  SELECT customer_id, monetary,
+         6 - (1 + (recency > r[1])::INT + (recency > r[2])::INT + (recency > r[3])::INT + (recency > r[4])::INT) AS r_score,
+         1 + (monetary::DOUBLE > m[1])::INT + (monetary::DOUBLE > m[2])::INT + (monetary::DOUBLE > m[3])::INT
+           + (monetary::DOUBLE > m[4])::INT AS m_score
+  FROM rfm_base, rfm_edges)"""
+
+NEEDS.update({"delivered": ["current"], "customer_issues": ["customers"], "dup_groups": ["customers"],
+              "rfm": ["clean_orders"]})
+
+_SEGMENT = ("CASE WHEN r_score = 5 AND m_score = 5 THEN 'Champions' WHEN r_score >= 4 THEN 'Loyal' "
+            "WHEN r_score = 3 THEN 'Potential' WHEN r_score = 2 THEN 'At Risk' ELSE 'Lost' END")
+
+REFERENCE_SQL.update({
+    "rfm_segments": with_ctes(["rfm"], f"""
+SELECT {_SEGMENT} AS segment, count(*) AS customers, sum(monetary)::DECIMAL(22,2) AS revenue FROM rfm GROUP BY 1"""),
+    "customer_quality_kpis": with_ctes(["customer_issues", "dup_groups"], """
+SELECT (SELECT count(*) FROM customers) AS customers,
+       (SELECT count_if(issue_count = 0) FROM customer_issues) AS clean_customers,
+       (100.0 * (SELECT count_if(issue_count = 0) FROM customer_issues) / (SELECT count(*) FROM customers))::DOUBLE
+         AS quality_score,
+       (SELECT count_if(email IS NULL OR position('@' IN email) = 0 OR position('.' IN email) = 0) FROM customers)
+         AS email_issues,
+       (SELECT count(*) FROM dup_groups) AS duplicate_groups,
+       (SELECT coalesce(sum(records), 0) FROM dup_groups)::BIGINT AS duplicate_records"""),
+    "address_audit": with_ctes(["customers"], """
+SELECT state, customers, bad_zip, bad_state, po_box, missing_address, foreign_country, valid,
+       (100.0 * valid / customers)::DOUBLE AS valid_share,
+       CASE WHEN 100.0 * valid / customers >= 99 THEN 'excellent' WHEN 100.0 * valid / customers >= 98 THEN 'good'
+            ELSE 'needs_attention' END AS band
+FROM (SELECT state, count(*) AS customers, count_if(z) AS bad_zip, count_if(s) AS bad_state, count_if(p) AS po_box,
+             count_if(m) AS missing_address, count_if(f) AS foreign_country,
+             count_if(NOT (z OR s OR p OR m OR f)) AS valid
+      FROM (SELECT state, zip_code IS NULL OR NOT regexp_full_match(zip_code, '[0-9]{5}(-[0-9]{4})?') AS z,
+                   state NOT IN ('AL','AK','AZ','AR','CA','CO','CT','DE','FL','GA','HI','ID','IL','IN','IA','KS','KY',
+                                 'LA','ME','MD','MA','MI','MN','MS','MO','MT','NE','NV','NH','NJ','NM','NY','NC','ND',
+                                 'OH','OK','OR','PA','RI','SC','SD','TN','TX','UT','VT','VA','WA','WV','WI','WY','DC') AS s,
+                   coalesce(starts_with(lower(address), 'po box'), FALSE) AS p, address IS NULL AS m,
+                   coalesce(country NOT IN ('USA', 'United States'), TRUE) AS f
+            FROM customers WHERE state IS NOT NULL)
+      GROUP BY state)"""),
+    "product_quality_audit": with_ctes(["product_issues"], """
+SELECT product_id, sku, name, issues, severity FROM product_issues WHERE len(issues) > 0"""),
+    "product_duplicate_groups": """
+WITH sku_groups AS (
+  SELECT sku AS k, count(*) AS records, min(product_id) AS representative_id, arg_min_null(sku, product_id) AS sku,
+         coalesce(arg_min_null(name, product_id), 'N/A') AS product_name,
+         coalesce(arg_min_null(category, product_id), 'N/A') AS category
+  FROM products WHERE sku IS NOT NULL GROUP BY sku HAVING count(*) > 1),
+name_groups AS (
+  SELECT name AS k, count(*) AS records, min(product_id) AS representative_id, arg_min_null(sku, product_id) AS sku,
+         name AS product_name, coalesce(arg_min_null(category, product_id), 'N/A') AS category
+  FROM products WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
+     AND name NOT IN (SELECT product_name FROM sku_groups))
+SELECT 'DUP-P' || lpad(CAST(row_number() OVER (ORDER BY kind, records DESC, k) AS VARCHAR), 3, '0') AS group_id,
+       CASE WHEN kind = 0 THEN 'Exact SKU Match' ELSE 'Name Match' END AS match_type,
+       CASE WHEN kind = 0 THEN 100 ELSE 95 END::INT AS confidence, records, sku, product_name, category,
+       representative_id
+FROM (SELECT 0 AS kind, * FROM sku_groups UNION ALL SELECT 1 AS kind, * FROM name_groups)""",
+    "category_analysis": """
+SELECT coalesce(category, 'Uncategorized') AS category, products, avg_price, (100.0 * passed / (5 * products))::DOUBLE
+         AS completeness,
+       CASE WHEN category IS NULL THEN 'No category assigned'
+            WHEN greatest(d, i, p) = 0 THEN 'No issues'
+            WHEN d = greatest(d, i, p) THEN 'Missing descriptions'
+            WHEN i = greatest(d, i, p) THEN 'Missing images' ELSE 'Invalid prices' END AS top_issue
+FROM (SELECT category, count(*) AS products, avg(price) FILTER (WHERE price > 0)::DOUBLE AS avg_price,
+             sum((name IS NOT NULL)::INT + (description IS NOT NULL)::INT + coalesce(price > 0, FALSE)::INT
+                 + (image_url IS NOT NULL)::INT + coalesce(stock_quantity > 0, FALSE)::INT) AS passed,
+             count_if(description IS NULL) AS d, count_if(image_url IS NULL) AS i,
+             count_if(price IS NULL OR price <= 0) AS p
+      FROM products GROUP BY category)""",
+    "price_band_validation": """
+SELECT price_range, products, avg_margin,
+       CASE WHEN avg_margin IS NULL THEN NULL WHEN avg_margin >= 40 THEN 'Healthy' WHEN avg_margin >= 30 THEN 'Good'
+            WHEN avg_margin >= 20 THEN 'Fair' ELSE 'Needs Review' END AS status,
+       CASE WHEN avg_margin IS NULL THEN NULL WHEN avg_margin >= 40 THEN 'Stable' WHEN avg_margin >= 30 THEN 'Growing'
+            WHEN avg_margin >= 20 THEN 'Stable' ELSE 'Declining' END AS trend
+FROM (SELECT CASE WHEN price < 25 THEN '$0 - $25' WHEN price < 50 THEN '$25 - $50' WHEN price < 100 THEN '$50 - $100'
+                  WHEN price < 250 THEN '$100 - $250' ELSE '$250+' END AS price_range, count(*) AS products,
+             avg(100.0 * (price - cost) / price) FILTER (WHERE cost IS NOT NULL AND price > 0)::DOUBLE AS avg_margin
+      FROM products WHERE price >= 0 GROUP BY 1)
+UNION ALL
+SELECT 'Invalid/Missing', count(*), NULL::DOUBLE, 'Critical', 'Increasing' FROM products
+WHERE price IS NULL OR price <= 0 HAVING count(*) > 0""",
+    "order_kpis": with_ctes(["clean_orders", "lines"], """
+, issues AS (
+  SELECT o.order_id,
+         CASE WHEN o.customer_id IS NULL THEN 'Orphaned Order'
+              WHEN abs(coalesce(l.s, 0) - o.total_amount) > 0.01 THEN 'Price Mismatch'
+              WHEN o.total_amount <= 0 THEN 'Invalid Total' END AS issue
+  FROM orders o LEFT JOIN (SELECT order_id, sum(total_price) AS s FROM lines GROUP BY order_id) l USING (order_id))
+SELECT count(*) AS orders, (100.0 * count_if(issue IS NULL) / count(*))::DOUBLE AS clean_share,
+       count_if(issue = 'Orphaned Order') AS orphaned, count_if(issue = 'Price Mismatch') AS mismatches,
+       (SELECT count_if(payment_status = 'unpaid' AND order_ts < TIMESTAMP '2025-12-30') FROM orders) AS overdue_unpaid
+FROM issues"""),
+    "order_shipping_view": with_ctes(["clean_orders", "current"], """
+SELECT o.order_id, o.status, o.shipping_status, coalesce(s.carrier, 'Not Assigned') AS carrier,
+       coalesce(s.tracking_number, 'Not Available') AS tracking_number
+FROM orders o LEFT JOIN (SELECT order_id, arg_min_null(carrier, shipment_id) AS carrier,
+                                arg_min_null(tracking_number, shipment_id) AS tracking_number
+                         FROM current GROUP BY order_id) s USING (order_id)
+WHERE coalesce(o.status <> 'cancelled', TRUE) OR s.carrier IS NOT NULL"""),
+    "order_timeline_lookup": with_ctes(["clean_orders"], """
+SELECT * FROM (
+  SELECT 5000001::BIGINT AS order_id, 1 AS step, 'placed' AS event, (SELECT min(order_ts) FROM orders
+    WHERE order_id = 5000001) AS event_ts
+  UNION ALL SELECT 5000001, 2, 'paid', (SELECT min(payment_date) FROM payments WHERE order_id = 5000001
+    AND status = 'completed')
+  UNION ALL SELECT 5000001, 3, 'shipped', (SELECT min(shipped_date) FROM shipment_updates WHERE order_id = 5000001)
+  UNION ALL SELECT 5000001, 4, 'delivered', (SELECT max(delivered_date) FROM shipment_updates
+    WHERE order_id = 5000001))
+WHERE event_ts IS NOT NULL"""),
+    "filtered_orders": with_ctes(["clean_orders", "customers"], """
+SELECT o.order_id, o.customer_id, c.name AS customer_name, o.order_ts, o.status, o.payment_status
+FROM orders o LEFT JOIN customers c USING (customer_id)
+WHERE o.order_ts >= TIMESTAMP '2025-10-03' AND o.status IN ('shipped', 'completed')
+  AND (contains(lower(CAST(o.order_id AS VARCHAR)), 'guest') OR coalesce(contains(lower(c.name), 'guest'), FALSE)
+       OR coalesce(contains(lower(CAST(o.customer_id AS VARCHAR)), 'guest'), FALSE))"""),
+    "status_distributions": with_ctes(["clean_orders", "stock", "current"], """
+SELECT 'order_status' AS distribution, status AS value, count(*) AS row_count FROM orders WHERE status IS NOT NULL
+  GROUP BY status
+UNION ALL SELECT 'stock_status', status, count(*) FROM stock WHERE status IS NOT NULL GROUP BY status
+UNION ALL SELECT 'shipment_status', status, count(*) FROM current WHERE status IS NOT NULL GROUP BY status
+UNION ALL SELECT 'return_status', status, count(*) FROM return_requests WHERE status IS NOT NULL GROUP BY status
+UNION ALL SELECT 'payment_method', payment_method, count(*) FROM payments WHERE payment_method IS NOT NULL
+  GROUP BY payment_method"""),
+    "inventory_kpis": with_ctes(["stock"], """
+SELECT count(*) AS skus, count_if(variance <> 0) AS mismatches,
+       (100.0 * (count(*) - count_if(variance <> 0)) / count(*))::DOUBLE AS accuracy,
+       abs(coalesce(sum(value_impact), 0))::DECIMAL(31,2) AS value_impact, coalesce(sum(variance), 0)::BIGINT AS net_variance,
+       count_if(status = 'critical') AS critical, count_if(status = 'low') AS low, count_if(status = 'adequate') AS adequate,
+       count_if(status = 'good') AS good, count_if(status = 'overstocked') AS overstocked,
+       (100.0 * count_if(variance <> 0) / count(*))::DOUBLE AS variance_rate,
+       (100.0 * count_if(status = 'critical') / count(*))::DOUBLE AS critical_rate
+FROM stock"""),
+    "low_stock_alerts": with_ctes(["stock", "clean_orders", "lines"], """
+, sales AS (
+  SELECT l.product_id, sum(l.quantity) / 30.0 AS daily
+  FROM lines l JOIN (SELECT DISTINCT order_id FROM orders WHERE order_ts >= TIMESTAMP '2025-12-02'
+                                                          AND order_ts < TIMESTAMP '2026-01-01') o USING (order_id)
+  WHERE l.product_id IS NOT NULL GROUP BY l.product_id)
+SELECT s.product_id, s.warehouse_id, s.stock, s.reorder_point, coalesce(d.daily, 0)::DOUBLE AS daily_avg_sales,
+       CASE WHEN coalesce(d.daily, 0) = 0 THEN NULL ELSE greatest(1, floor(s.stock / d.daily)) END::BIGINT
+         AS days_remaining,
+       s.status AS severity,
+       CASE WHEN s.status = 'critical' THEN 'Emergency reorder required' ELSE 'Place standard reorder' END
+         AS suggested_action
+FROM stock s LEFT JOIN sales d USING (product_id) WHERE s.status IN ('critical', 'low')"""),
+    "warehouse_summary": with_ctes(["stock"], """
+SELECT warehouse_id, warehouse_name, skus, units, utilization, accuracy, critical, low, critical + low AS attention,
+       CASE WHEN utilization >= 90 THEN 'critical' WHEN utilization >= 75 THEN 'warning' ELSE 'normal' END
+         AS utilization_band,
+       CASE WHEN accuracy >= 80 THEN 'good' WHEN accuracy >= 60 THEN 'fair' ELSE 'poor' END AS accuracy_band
+FROM (SELECT warehouse_id, max(warehouse_name) AS warehouse_name, count(*) AS skus, sum(stock)::BIGINT AS units,
+             floor(100.0 * sum(stock) / max(warehouse_capacity))::BIGINT AS utilization,
+             floor(100.0 * (count(*) - count_if(variance <> 0)) / count(*))::BIGINT AS accuracy,
+             count_if(status = 'critical') AS critical, count_if(status = 'low') AS low
+      FROM stock GROUP BY warehouse_id)"""),
+    "top_mismatch_categories": with_ctes(["stock"], """
+SELECT row_number() OVER (ORDER BY n DESC, category)::INT AS rank, category, n AS mismatches FROM (
+  SELECT coalesce(category, 'Uncategorized') AS category, count(*) AS n FROM stock WHERE variance <> 0 GROUP BY 1)
+ORDER BY n DESC, category LIMIT 5"""),
+    "vendor_kpis": with_ctes(["contracts"], """
+SELECT count(*) AS total, count_if(status = 'active') AS active, count_if(contact_name IS NULL) AS null_contacts,
+       count_if(contact_phone IS NULL) AS null_phones,
+       (100.0 * (count(*) - count_if(contact_name IS NULL) - count_if(contact_phone IS NULL)) / count(*))::DOUBLE
+         AS data_quality_score,
+       avg(rating)::DOUBLE AS avg_rating, avg(quality_score)::DOUBLE AS avg_quality,
+       avg(on_time_delivery_pct)::DOUBLE AS avg_on_time,
+       (SELECT count_if(derived_status = 'pending') FROM contracts) AS expiring_contracts
+FROM vendor_profiles"""),
+    "vendor_bands": """
+SELECT 'rating' AS measure, CASE WHEN rating >= 4.5 THEN 'excellent' WHEN rating >= 3.5 THEN 'good'
+                                 ELSE 'needs_improvement' END AS band, count(*) AS vendors
+FROM vendor_profiles WHERE rating IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'on_time_delivery', CASE WHEN on_time_delivery_pct >= 95 THEN 'excellent' WHEN on_time_delivery_pct >= 85
+                                THEN 'good' ELSE 'needs_improvement' END, count(*)
+FROM vendor_profiles WHERE on_time_delivery_pct IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'quality', CASE WHEN quality_score >= 95 THEN 'excellent' WHEN quality_score >= 85 THEN 'good'
+                       ELSE 'needs_improvement' END, count(*)
+FROM vendor_profiles WHERE quality_score IS NOT NULL GROUP BY 2""",
+    "vendor_leaders": """
+SELECT board, rank::INT AS rank, vendor_id, vendor_name, value FROM (
+  SELECT 'top_rating' AS board, row_number() OVER (ORDER BY rating DESC, vendor_id) AS rank, vendor_id, vendor_name,
+         rating::DOUBLE AS value FROM vendor_profiles WHERE rating IS NOT NULL
+  UNION ALL
+  SELECT 'worst_rating', row_number() OVER (ORDER BY rating, vendor_id), vendor_id, vendor_name, rating::DOUBLE
+  FROM vendor_profiles WHERE rating < 3.5
+  UNION ALL
+  SELECT 'top_on_time', row_number() OVER (ORDER BY on_time_delivery_pct DESC, vendor_id), vendor_id, vendor_name,
+         on_time_delivery_pct::DOUBLE FROM vendor_profiles WHERE on_time_delivery_pct IS NOT NULL
+  UNION ALL
+  SELECT 'top_quality', row_number() OVER (ORDER BY quality_score DESC, vendor_id), vendor_id, vendor_name,
+         quality_score::DOUBLE FROM vendor_profiles WHERE quality_score IS NOT NULL)
+WHERE rank <= CASE WHEN board IN ('top_rating', 'worst_rating') THEN 5 ELSE 10 END""",
+    "contract_summary": with_ctes(["contracts"], """
+SELECT count_if(derived_status = 'active') AS active, count_if(derived_status = 'pending') AS pending,
+       count_if(derived_status = 'expired') AS expired, coalesce(sum(contract_value), 0)::DECIMAL(22,2) AS total_value,
+       count_if(auto_renew) AS auto_renew FROM contracts"""),
+    "expiring_contracts": with_ctes(["contracts"], """
+SELECT row_number() OVER (ORDER BY days_to_expiry, contract_id)::INT AS position, contract_id, vendor_id, vendor_name,
+       days_to_expiry, CASE WHEN days_to_expiry < 7 THEN 'URGENT' ELSE 'SOON' END AS urgency
+FROM contracts WHERE derived_status = 'pending'"""),
+    "vendor_scorecard": """
+SELECT vendor_id, score AS overall_score,
+       CASE WHEN score IS NULL THEN NULL WHEN score >= 95 THEN 'Excellent' WHEN score >= 85 THEN 'Good'
+            WHEN score >= 75 THEN 'Fair' ELSE 'Poor' END AS grade,
+       CASE WHEN on_time_delivery_pct IS NULL THEN NULL WHEN on_time_delivery_pct >= 95 THEN 'green'
+            WHEN on_time_delivery_pct >= 85 THEN 'amber' ELSE 'red' END AS delivery_light,
+       CASE WHEN quality_score IS NULL THEN NULL WHEN quality_score >= 95 THEN 'green'
+            WHEN quality_score >= 85 THEN 'amber' ELSE 'red' END AS quality_light,
+       CASE WHEN fill_rate_pct IS NULL THEN NULL WHEN fill_rate_pct >= 95 THEN 'green'
+            WHEN fill_rate_pct >= 85 THEN 'amber' ELSE 'red' END AS fill_light,
+       CASE WHEN return_rate_pct IS NULL THEN NULL WHEN return_rate_pct <= 2 THEN 'green'
+            WHEN return_rate_pct <= 4 THEN 'amber' ELSE 'red' END AS returns_light,
+       CASE WHEN defect_rate_pct IS NULL THEN NULL WHEN defect_rate_pct <= 1 THEN 'green'
+            WHEN defect_rate_pct <= 3 THEN 'amber' ELSE 'red' END AS defects_light,
+       CASE WHEN cost_variance_pct IS NULL THEN NULL WHEN cost_variance_pct <= 3 THEN 'green'
+            WHEN cost_variance_pct <= 6 THEN 'amber' ELSE 'red' END AS cost_light,
+       CASE WHEN innovation_score IS NULL THEN NULL WHEN innovation_score >= 90 THEN 'green'
+            WHEN innovation_score >= 80 THEN 'amber' ELSE 'red' END AS innovation_light
+FROM (SELECT *, floor((on_time_delivery_pct::DOUBLE + quality_score::DOUBLE + fill_rate_pct + (100 - return_rate_pct)
+                       + (100 - defect_rate_pct)) / 5)::INT AS score FROM vendor_profiles)""",
+    "vendor_filtered_catalog": """
+SELECT p.product_id, p.sku, p.name, p.vendor_id, v.vendor_name
+FROM products p JOIN (SELECT DISTINCT ON (vendor_id) vendor_id, vendor_name FROM vendor_profiles
+                      WHERE status = 'active' AND rating >= 4.0) v USING (vendor_id)""",
+})
