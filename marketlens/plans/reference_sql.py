@@ -874,3 +874,480 @@ SELECT p.product_id, p.sku, p.name, p.vendor_id, v.vendor_name
 FROM products p JOIN (SELECT DISTINCT ON (vendor_id) vendor_id, vendor_name FROM vendor_profiles
                       WHERE status = 'active' AND rating >= 4.0) v USING (vendor_id)""",
 })
+
+REFERENCE_SQL.update({
+    "campaign_performance_summary": with_ctes(["rates"], """
+SELECT count_if(status = 'active') AS active_campaigns, coalesce(sum(spent), 0)::DECIMAL(22,2) AS total_spend,
+       coalesce(sum(conversions), 0)::BIGINT AS total_conversions,
+       coalesce(avg(roi) FILTER (WHERE roi > 0), 0)::DOUBLE AS avg_roi,
+       coalesce(avg(ctr) FILTER (WHERE ctr > 0), 0)::DOUBLE AS avg_ctr,
+       coalesce(avg(cvr) FILTER (WHERE cvr > 0), 0)::DOUBLE AS avg_cvr,
+       coalesce(sum(spent) / nullif(sum(conversions), 0), 0)::DOUBLE AS cpa
+FROM rated"""),
+    "campaign_roi_analysis": with_ctes(["rates"], """
+SELECT campaign_id, campaign_name, spent, revenue, (revenue - spent)::DECIMAL(23,2) AS profit, roi,
+       coalesce(revenue / nullif(spent, 0), 0)::DOUBLE AS roas,
+       coalesce(100.0 * (revenue - spent) / nullif(revenue, 0), 0)::DOUBLE AS margin
+FROM rated WHERE status IN ('active', 'completed')"""),
+    "campaign_totals": """
+WITH d AS (SELECT DISTINCT * FROM campaign_days),
+t AS (
+  SELECT 'impressions' AS metric, sum(impressions) FILTER (WHERE year(day) = 2025) AS v,
+         sum(impressions) FILTER (WHERE year(day) = 2024) AS g FROM d
+  UNION ALL SELECT 'clicks', sum(clicks) FILTER (WHERE year(day) = 2025), sum(clicks) FILTER (WHERE year(day) = 2024)
+  FROM d
+  UNION ALL SELECT 'conversions', sum(conversions) FILTER (WHERE year(day) = 2025),
+                   sum(conversions) FILTER (WHERE year(day) = 2024) FROM d
+  UNION ALL SELECT 'revenue', sum(revenue) FILTER (WHERE year(day) = 2025), sum(revenue) FILTER (WHERE year(day) = 2024)
+  FROM d)
+SELECT metric, coalesce(v, 0)::DOUBLE AS value, coalesce(g, 0)::DOUBLE AS target,
+       (100.0 * v / nullif(g, 0))::DOUBLE AS progress,
+       CASE WHEN coalesce(g, 0) = 0 THEN NULL WHEN 100.0 * coalesce(v, 0) / g >= 110 THEN 'ahead'
+            WHEN 100.0 * coalesce(v, 0) / g >= 90 THEN 'on_track' ELSE 'behind' END AS band
+FROM t""",
+    "roi_histogram": with_ctes(["rates"], """
+, a AS (SELECT roi FROM rated WHERE status IN ('active', 'completed')),
+b AS (SELECT min(roi) AS lo, max(roi) AS hi, (max(roi) - min(roi)) / 20 AS w FROM a),
+binned AS (SELECT CASE WHEN w = 0 THEN 1 ELSE least(20, 1 + floor((roi - lo) / w)) END::INT AS bin FROM a, b)
+SELECT g.bin::INT AS bin, (b.lo + (g.bin - 1) * b.w)::DOUBLE AS lower, (b.lo + g.bin * b.w)::DOUBLE AS upper,
+       (SELECT count(*) FROM binned WHERE binned.bin = g.bin) AS campaigns
+FROM range(1, 21) g(bin), b"""),
+    "ab_test_summary": """
+WITH v AS (
+  SELECT test_name, variant, coalesce(100.0 * sum(conversions) / nullif(sum(clicks), 0), 0)::DOUBLE AS cvr
+  FROM (SELECT DISTINCT * FROM campaign_days WHERE test_name IS NOT NULL AND variant IS NOT NULL)
+  GROUP BY test_name, variant),
+w AS (SELECT test_name, variant AS winner, cvr AS winner_cvr FROM v
+      QUALIFY row_number() OVER (PARTITION BY test_name ORDER BY cvr DESC, variant) = 1),
+l AS (SELECT test_name, variant AS loser, cvr AS loser_cvr FROM v
+      QUALIFY row_number() OVER (PARTITION BY test_name ORDER BY cvr, variant DESC) = 1)
+SELECT test_name, (SELECT count(*) FROM v WHERE v.test_name = w.test_name) AS variants, winner, winner_cvr, loser,
+       loser_cvr, (100.0 * (winner_cvr - loser_cvr) / nullif(loser_cvr, 0))::DOUBLE AS lift
+FROM w JOIN l USING (test_name)""",
+    "recent_blocks": """
+SELECT position::INT AS position, payment_id, order_id, amount, risk_score,
+       CASE WHEN m < 60 THEN m WHEN m < 1440 THEN floor(m / 60) ELSE floor(m / 1440) END::BIGINT AS age,
+       CASE WHEN m < 60 THEN 'min' WHEN m < 1440 THEN 'hours' ELSE 'days' END AS age_unit,
+       coalesce(indicators[1], 'Fraud detected') AS first_indicator
+FROM (SELECT *, row_number() OVER (ORDER BY payment_date DESC, payment_id DESC) AS position,
+             floor((epoch_us(TIMESTAMP '2026-01-01') - epoch_us(payment_date)) / 60000000) AS m
+      FROM payments WHERE risk_status = 'blocked')
+WHERE position <= 5""",
+    "payment_method_leaders": """
+WITH s AS (SELECT payment_method, count(*) AS n, sum(amount) AS volume,
+                  (100.0 * count_if(status = 'completed') / count(*))::DOUBLE AS success_rate
+           FROM payments GROUP BY payment_method)
+SELECT row_number() OVER (ORDER BY success_rate DESC, payment_method)::INT AS rank, payment_method, success_rate,
+       row_number() OVER (ORDER BY success_rate DESC, payment_method) = 1 AS best_success,
+       row_number() OVER (ORDER BY volume DESC, payment_method) = 1 AS best_volume,
+       row_number() OVER (ORDER BY n DESC, payment_method) = 1 AS best_count,
+       avg(success_rate) OVER () AS mean_success
+FROM s""",
+    "payment_retry_recovery": """
+WITH f AS (SELECT order_id, count(*) AS failed_attempts, min(payment_date) AS first_failure FROM payments
+           WHERE status = 'failed' AND order_id IS NOT NULL GROUP BY order_id),
+r AS (SELECT f.order_id, min(p.payment_date) AS done FROM f JOIN payments p ON p.order_id = f.order_id
+      AND p.status = 'completed' AND p.payment_date > f.first_failure GROUP BY f.order_id)
+SELECT f.order_id, f.failed_attempts, f.first_failure, r.done IS NOT NULL AS recovered,
+       floor((epoch_us(r.done) - epoch_us(f.first_failure)) / 60000000)::BIGINT AS recovery_minutes
+FROM f LEFT JOIN r USING (order_id)""",
+    "return_kpis": with_ctes(["clean_orders"], """
+SELECT (SELECT count(*) FROM return_requests) AS returns, (SELECT count(*) FROM orders) AS orders,
+       (100.0 * (SELECT count(*) FROM return_requests) / (SELECT count(*) FROM orders))::DOUBLE AS return_rate,
+       (SELECT coalesce(sum(refund_amount), 0) FROM return_requests)::DECIMAL(20,2) AS refund_amount,
+       (SELECT count_if(status = 'rejected') FROM return_requests) AS rejected"""),
+    "return_reasons": """
+SELECT reason, n AS returns, (100.0 * n / sum(n) OVER ())::DOUBLE AS share, refund_amount, cur AS current_returns,
+       prev AS previous_returns, (100.0 * (cur - prev) / nullif(prev, 0))::DOUBLE AS change_pct
+FROM (SELECT coalesce(nullif(lower(regexp_replace(reason, '^\\s+|\\s+$', '', 'g')), ''), 'unknown') AS reason,
+             count(*) AS n, coalesce(sum(refund_amount), 0)::DECIMAL(20,2) AS refund_amount,
+             count_if(return_date >= DATE '2025-10-03' AND return_date < DATE '2026-01-01') AS cur,
+             count_if(return_date >= DATE '2025-07-05' AND return_date < DATE '2025-10-03') AS prev
+      FROM return_requests GROUP BY 1)""",
+    "top_returned_products": """
+WITH r AS (SELECT product_id, count(*) AS n,
+                  coalesce(sum(refund_amount) FILTER (WHERE status = 'completed'), 0)::DECIMAL(20,2) AS refunded
+           FROM return_requests GROUP BY product_id),
+top AS (SELECT *, row_number() OVER (ORDER BY n DESC, product_id) AS rank FROM r QUALIFY rank <= 5),
+sold AS (SELECT product_id, count(*) AS lines_sold FROM (SELECT DISTINCT * FROM order_lines) GROUP BY product_id)
+SELECT top.rank::INT AS rank, top.product_id, p.name, top.n AS returns, coalesce(s.lines_sold, 0) AS lines_sold,
+       (top.n / nullif(s.lines_sold, 0))::DOUBLE AS return_ratio, top.refunded
+FROM top LEFT JOIN sold s USING (product_id)
+LEFT JOIN (SELECT DISTINCT ON (product_id) product_id, name FROM products) p USING (product_id)""",
+    "return_trend": with_ctes(["clean_orders"], """
+SELECT month, coalesce(o.n, 0) AS orders, coalesce(r.n, 0) AS returns, (100.0 * r.n / nullif(o.n, 0))::DOUBLE
+         AS return_rate,
+       coalesce(r.refunds, 0)::DECIMAL(20,2) AS refunds
+FROM (SELECT date_trunc('month', order_ts)::DATE AS month, count(*) AS n FROM orders GROUP BY 1) o
+FULL OUTER JOIN (SELECT date_trunc('month', return_date)::DATE AS month, count(*) AS n, sum(refund_amount) AS refunds
+                 FROM return_requests GROUP BY 1) r USING (month)"""),
+    "delivery_times": with_ctes(["delivered"], """
+SELECT 'carrier' AS dimension, coalesce(carrier, 'Unknown') AS value, count(*) AS delivered,
+       avg(transit_days)::DOUBLE AS avg_days, min(transit_days)::INT AS min_days, max(transit_days)::INT AS max_days,
+       (100.0 * count_if(on_time) / nullif(count(estimated_delivery_date), 0))::DOUBLE AS on_time_share
+FROM delivered GROUP BY 2
+UNION ALL
+SELECT 'destination_state', destination_state, count(*), avg(transit_days), min(transit_days), max(transit_days),
+       100.0 * count_if(on_time) / nullif(count(estimated_delivery_date), 0)
+FROM delivered GROUP BY 2"""),
+    "delivery_time_histogram": with_ctes(["delivered"], """
+SELECT b.bucket, count(d.transit_days) AS shipments,
+       coalesce(100.0 * count(d.transit_days) / nullif((SELECT count(*) FROM delivered), 0), 0)::DOUBLE AS share
+FROM (VALUES ('1-2'), ('3-4'), ('5-6'), ('7+')) b(bucket)
+LEFT JOIN (SELECT transit_days, CASE WHEN transit_days <= 2 THEN '1-2' WHEN transit_days <= 4 THEN '3-4'
+                                     WHEN transit_days <= 6 THEN '5-6' ELSE '7+' END AS bucket FROM delivered) d
+  USING (bucket)
+GROUP BY b.bucket"""),
+    "shipping_cost_breakdown": with_ctes(["current"], """
+SELECT 'zone' AS dimension, CAST(zone AS VARCHAR) AS value, count(*) AS shipments,
+       sum(shipping_cost)::DECIMAL(20,2) AS total_cost, (sum(shipping_cost) / count(*))::DOUBLE AS avg_cost,
+       (sum(shipping_cost) / nullif(sum(miles), 0))::DOUBLE AS cost_per_mile,
+       sum(base_cost)::DECIMAL(20,2) AS base_total, sum(fuel_cost)::DECIMAL(20,2) AS fuel_total,
+       sum(insurance_cost)::DECIMAL(20,2) AS insurance_total, sum(handling_cost)::DECIMAL(20,2) AS handling_total
+FROM current GROUP BY 2
+UNION ALL
+SELECT 'carrier', coalesce(carrier, 'Unknown'), count(*), sum(shipping_cost), sum(shipping_cost) / count(*),
+       sum(shipping_cost) / nullif(sum(miles), 0), sum(base_cost), sum(fuel_cost), sum(insurance_cost),
+       sum(handling_cost)
+FROM current GROUP BY 2"""),
+    "carrier_scorecard": with_ctes(["delivered"], """
+, per AS (
+  SELECT c.carrier, count(*) AS shipments, (sum(c.shipping_cost) / count(*))::DOUBLE AS avg_cost,
+         count_if(c.had_issue) + count_if(NOT c.address_validated) AS issues
+  FROM current c WHERE c.carrier IS NOT NULL GROUP BY c.carrier),
+ot AS (SELECT carrier, (100.0 * count_if(on_time) / nullif(count(estimated_delivery_date), 0))::DOUBLE AS on_time_share
+       FROM delivered WHERE carrier IS NOT NULL GROUP BY carrier)
+SELECT per.carrier, shipments, on_time_share, avg_cost, issues,
+       CASE WHEN on_time_share >= 94 THEN 'excellent' ELSE 'good' END AS rating,
+       row_number() OVER (ORDER BY on_time_share DESC NULLS LAST, per.carrier) = 1 AS best_on_time,
+       row_number() OVER (ORDER BY issues, per.carrier) = 1 AS fewest_issues,
+       row_number() OVER (ORDER BY avg_cost NULLS LAST, per.carrier) = 1 AS lowest_cost
+FROM per LEFT JOIN ot USING (carrier)"""),
+    "tier_movement": """
+WITH c AS (SELECT entry_ts, CASE new_tier WHEN 'Bronze' THEN 1 WHEN 'Silver' THEN 2 WHEN 'Gold' THEN 3
+                                          WHEN 'Platinum' THEN 4 END AS r,
+                  lag(CASE new_tier WHEN 'Bronze' THEN 1 WHEN 'Silver' THEN 2 WHEN 'Gold' THEN 3
+                                    WHEN 'Platinum' THEN 4 END) OVER (PARTITION BY member_id ORDER BY entry_ts, entry_id)
+                    AS prev
+           FROM (SELECT DISTINCT * FROM points_ledger WHERE kind = 'tier_change')),
+p AS (SELECT * FROM (VALUES ('last_30_days', TIMESTAMP '2025-12-02'), ('last_60_days', TIMESTAMP '2025-11-02'),
+                            ('last_90_days', TIMESTAMP '2025-10-03'), ('year_to_date', TIMESTAMP '2025-01-01'))
+      t(period, start))
+SELECT period, count_if(entry_ts >= start AND r > prev) AS upgrades, count_if(entry_ts >= start AND r < prev)
+         AS downgrades,
+       count_if(entry_ts >= start AND r > prev) - count_if(entry_ts >= start AND r < prev) AS net
+FROM p, c GROUP BY period""",
+    "member_uplift": with_ctes(["clean_orders", "customers"], """
+SELECT cohort, count(*) AS customers, count_if(n > 0) AS ordering_customers, coalesce(sum(n), 0)::BIGINT AS orders,
+       (sum(spend) / nullif(sum(n), 0))::DOUBLE AS aov, (sum(n) / nullif(count_if(n > 0), 0))::DOUBLE
+         AS orders_per_customer,
+       (sum(spend) / nullif(count_if(n > 0), 0))::DOUBLE AS spend_per_customer,
+       (100.0 * coalesce(sum(r), 0) / nullif(sum(n), 0))::DOUBLE AS return_rate
+FROM (SELECT CASE WHEN c.is_member THEN 'member' ELSE 'non_member' END AS cohort, o.n, o.spend, rr.r
+      FROM customers c
+      LEFT JOIN (SELECT customer_id, count(*) AS n, sum(total_amount) AS spend FROM orders
+                 WHERE total_amount IS NOT NULL GROUP BY customer_id) o USING (customer_id)
+      LEFT JOIN (SELECT customer_id, count(*) AS r FROM return_requests GROUP BY customer_id) rr USING (customer_id))
+GROUP BY cohort"""),
+    "yoy_total": with_ctes(["monthly"], """
+, m AS (SELECT *, round_even(revenue::DOUBLE / orders, 2) AS aov FROM monthly),
+t AS (SELECT 'revenue' AS metric, sum(revenue) FILTER (WHERE year = 2025)::DOUBLE AS c,
+             sum(revenue) FILTER (WHERE year = 2024)::DOUBLE AS p FROM m
+      UNION ALL SELECT 'orders', sum(orders) FILTER (WHERE year = 2025), sum(orders) FILTER (WHERE year = 2024) FROM m
+      UNION ALL SELECT 'customers', sum(customers) FILTER (WHERE year = 2025), sum(customers) FILTER (WHERE year = 2024)
+      FROM m
+      UNION ALL SELECT 'aov', avg(aov) FILTER (WHERE year = 2025), avg(aov) FILTER (WHERE year = 2024) FROM m)
+SELECT metric, coalesce(c, 0)::DOUBLE AS current_value, coalesce(p, 0)::DOUBLE AS previous_value,
+       (coalesce(c, 0) - coalesce(p, 0))::DOUBLE AS difference,
+       CASE WHEN coalesce(p, 0) <= 0 THEN 0 ELSE 100.0 * (coalesce(c, 0) - p) / p END::DOUBLE AS growth
+FROM t"""),
+    "yoy_by_month": with_ctes(["monthly"], """
+SELECT g.month::INT AS month, a.revenue AS revenue_2025, b.revenue AS revenue_2024,
+       round_even(100.0 * (a.revenue - b.revenue) / nullif(b.revenue, 0), 1)::DOUBLE AS growth
+FROM range(1, 13) g(month) LEFT JOIN monthly a ON a.year = 2025 AND a.month = g.month
+LEFT JOIN monthly b ON b.year = 2024 AND b.month = g.month"""),
+    "seasonal_variability": with_ctes(["monthly"], """
+, m AS (SELECT make_date(year, month, 1) AS d, revenue::DOUBLE AS revenue, orders::DOUBLE AS orders FROM monthly)
+SELECT 'revenue' AS metric, max(revenue) AS peak, arg_min(d, (-revenue, d)) AS peak_month, min(revenue) AS trough,
+       arg_min(d, (revenue, d)) AS trough_month,
+       CASE WHEN avg(revenue) = 0 THEN 0 ELSE 100.0 * stddev_samp(revenue) / avg(revenue) END AS variability FROM m
+UNION ALL
+SELECT 'orders', max(orders), arg_min(d, (-orders, d)), min(orders), arg_min(d, (orders, d)),
+       CASE WHEN avg(orders) = 0 THEN 0 ELSE 100.0 * stddev_samp(orders) / avg(orders) END FROM m"""),
+    "holiday_performance": with_ctes(["valid"], """
+, h AS (SELECT * FROM (VALUES ('new_year', 101, 103), ('valentines', 210, 214), ('back_to_school', 801, 831),
+                              ('black_friday', 1124, 1130), ('holiday_season', 1201, 1224)) t(holiday, lo, hi)),
+y AS (SELECT year(order_ts)::INT AS year, sum(total_amount) AS total FROM valid GROUP BY 1),
+per AS (SELECT h.holiday, year(v.order_ts)::INT AS year, sum(v.total_amount) AS revenue, count(*) AS orders
+        FROM valid v JOIN h ON month(v.order_ts) * 100 + day(v.order_ts) BETWEEN h.lo AND h.hi GROUP BY 1, 2),
+grid AS (SELECT holiday, year FROM h, (VALUES (2023), (2024), (2025)) t(year))
+SELECT g.holiday, g.year, coalesce(p.revenue, 0)::DECIMAL(22,2) AS revenue, coalesce(p.orders, 0)::BIGINT AS orders,
+       (p.revenue / nullif(p.orders, 0))::DOUBLE AS aov,
+       (100.0 * (coalesce(p.revenue, 0) - coalesce(q.revenue, 0)) / nullif(coalesce(q.revenue, 0), 0))::DOUBLE
+         AS growth,
+       (100.0 * coalesce(p.revenue, 0) / nullif(y.total, 0))::DOUBLE AS share_of_year
+FROM grid g LEFT JOIN per p USING (holiday, year)
+LEFT JOIN per q ON q.holiday = g.holiday AND q.year = g.year - 1
+LEFT JOIN y ON y.year = g.year"""),
+})
+
+_NOT_HEADER = f"coalesce({_t('order_date')} <> 'order_date', TRUE)"
+
+REFERENCE_SQL.update({
+    "ingest_web_orders": with_ctes(["clean_orders"], "SELECT * FROM orders"),
+    "order_quarantine": with_ctes(["clean_orders"], """
+SELECT DISTINCT w.order_id, w.customer_id, w.order_date, w.status, w.total_amount, w.ingested_at,
+       CASE WHEN w.order_id IS NULL THEN 'missing_order_id' ELSE 'bad_order_date' END AS reason
+FROM (SELECT order_id, customer_id, od AS order_date, status, total_amount, ingested_at, order_ts FROM clean_orders) w
+WHERE w.order_id IS NULL OR w.order_ts IS NULL"""),
+    "ingest_shoppers": with_ctes(["customers"], "SELECT * FROM customers"),
+    "ingest_order_lines": with_ctes(["clean_orders", "lines"], """
+SELECT l.order_item_id, l.order_id, l.product_id, l.quantity, l.unit_price, l.discount, l.total_price,
+       (l.quantity * l.unit_price - coalesce(l.discount, 0))::DECIMAL(22,2) AS expected_total,
+       l.order_id IN (SELECT order_id FROM orders) AS known_order,
+       coalesce(l.product_id IN (SELECT product_id FROM products WHERE product_id IS NOT NULL), FALSE) AS known_product,
+       l.total_price = l.quantity * l.unit_price - coalesce(l.discount, 0) AS price_rule_ok
+FROM lines l"""),
+    "shipment_status_upsert": with_ctes(["current"], "SELECT * EXCLUDE (had_issue, had_delay) FROM current"),
+    "orphan_key_audit": f"""
+WITH w AS (SELECT DISTINCT * FROM web_orders WHERE {_NOT_HEADER}),
+s AS (SELECT DISTINCT * FROM shoppers), l AS (SELECT DISTINCT * FROM order_lines), p AS (SELECT DISTINCT * FROM products),
+pay AS (SELECT DISTINCT * FROM payments), su AS (SELECT DISTINCT * FROM shipment_updates),
+r AS (SELECT DISTINCT * FROM return_requests), m AS (SELECT DISTINCT * FROM stock_movements),
+v AS (SELECT DISTINCT * FROM vendor_profiles), pl AS (SELECT DISTINCT * FROM points_ledger),
+refs AS (
+  SELECT 'web_orders.customer_id' AS child_column, 'shoppers.customer_id' AS parent_column, count(*) AS child_rows,
+         count_if(customer_id IS NULL) AS null_keys,
+         count_if(customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM s
+                                                                   WHERE customer_id IS NOT NULL)) AS dangling_keys
+  FROM w
+  UNION ALL SELECT 'order_lines.order_id', 'web_orders.order_id', count(*), count_if(order_id IS NULL),
+         count_if(order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM w WHERE order_id IS NOT NULL)) FROM l
+  UNION ALL SELECT 'payments.order_id', 'web_orders.order_id', count(*), count_if(order_id IS NULL),
+         count_if(order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM w WHERE order_id IS NOT NULL)) FROM pay
+  UNION ALL SELECT 'shipment_updates.order_id', 'web_orders.order_id', count(*), count_if(order_id IS NULL),
+         count_if(order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM w WHERE order_id IS NOT NULL)) FROM su
+  UNION ALL SELECT 'return_requests.order_id', 'web_orders.order_id', count(*), count_if(order_id IS NULL),
+         count_if(order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM w WHERE order_id IS NOT NULL)) FROM r
+  UNION ALL SELECT 'order_lines.product_id', 'products.product_id', count(*), count_if(product_id IS NULL),
+         count_if(product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM p WHERE product_id IS NOT NULL))
+  FROM l
+  UNION ALL SELECT 'return_requests.product_id', 'products.product_id', count(*), count_if(product_id IS NULL),
+         count_if(product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM p WHERE product_id IS NOT NULL))
+  FROM r
+  UNION ALL SELECT 'stock_movements.product_id', 'products.product_id', count(*), count_if(product_id IS NULL),
+         count_if(product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM p WHERE product_id IS NOT NULL))
+  FROM m
+  UNION ALL SELECT 'products.vendor_id', 'vendor_profiles.vendor_id', count(*), count_if(vendor_id IS NULL),
+         count_if(vendor_id IS NOT NULL AND vendor_id NOT IN (SELECT vendor_id FROM v WHERE vendor_id IS NOT NULL)) FROM p
+  UNION ALL SELECT 'points_ledger.member_id', 'shoppers.loyalty.member_id', count(*), count_if(member_id IS NULL),
+         count_if(member_id IS NOT NULL AND member_id NOT IN (SELECT loyalty.member_id FROM s
+                                                               WHERE loyalty.member_id IS NOT NULL)) FROM pl)
+SELECT * FROM refs""",
+    "constraint_audit": with_ctes(["audited"], """
+SELECT 'shoppers' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) AS rows_checked,
+       count_if(name IS NULL) AS violations FROM s_rows
+UNION ALL SELECT 'shoppers', 'email', 'not_null', count(*), count_if(email IS NULL) FROM s_rows
+UNION ALL SELECT 'web_orders', 'customer_id', 'not_null', count(*), count_if(customer_id IS NULL) FROM w_rows
+UNION ALL SELECT 'web_orders', 'order_date', 'not_null', count(*), count_if(order_date IS NULL) FROM w_rows
+UNION ALL SELECT 'web_orders', 'total_amount', 'not_null', count(*), count_if(total_amount IS NULL) FROM w_rows
+UNION ALL SELECT 'web_orders', 'status', 'enum', count(*),
+  count_if(status NOT IN ('pending', 'processing', 'shipped', 'completed', 'cancelled')) FROM w_rows
+UNION ALL SELECT 'web_orders', 'payment_status', 'enum', count(*),
+  count_if(payment_status NOT IN ('unpaid', 'paid', 'failed', 'refunded', 'partial')) FROM w_rows
+UNION ALL SELECT 'web_orders', 'shipping_status', 'enum', count(*),
+  count_if(shipping_status NOT IN ('pending', 'processing', 'shipped', 'in_transit', 'delivered', 'exception'))
+  FROM w_rows
+UNION ALL SELECT 'payments', 'status', 'enum', count(*),
+  count_if(status NOT IN ('pending', 'completed', 'failed', 'refunded', 'cancelled')) FROM p_rows
+UNION ALL SELECT 'return_requests', 'status', 'enum', count(*),
+  count_if(status NOT IN ('pending', 'approved', 'processing', 'completed', 'rejected')) FROM r_rows
+UNION ALL SELECT 'vendor_profiles', 'rating', 'range', count(*), count_if(NOT rating BETWEEN 1 AND 5) FROM v_rows"""),
+    "quality_gate": with_ctes(["audited"], """
+, g AS (
+  SELECT 'shoppers' AS table_name, count(*) AS row_count, count_if(name IS NULL OR email IS NULL) AS bad_rows,
+         sum(11 - (customer_id IS NULL)::INT - (name IS NULL)::INT - (email IS NULL)::INT - (phone IS NULL)::INT
+             - (address IS NULL)::INT - (city IS NULL)::INT - (state IS NULL)::INT - (zip_code IS NULL)::INT
+             - (country IS NULL)::INT - (registration_date IS NULL)::INT - (loyalty IS NULL)::INT) / (11.0 * count(*))
+           AS completeness FROM s_rows
+  UNION ALL
+  SELECT 'web_orders', count(*),
+         count_if(customer_id IS NULL OR order_date IS NULL OR total_amount IS NULL
+                  OR status NOT IN ('pending', 'processing', 'shipped', 'completed', 'cancelled')
+                  OR payment_status NOT IN ('unpaid', 'paid', 'failed', 'refunded', 'partial')
+                  OR shipping_status NOT IN ('pending', 'processing', 'shipped', 'in_transit', 'delivered', 'exception')),
+         sum(11 - (order_id IS NULL)::INT - (customer_id IS NULL)::INT - (order_date IS NULL)::INT
+             - (status IS NULL)::INT - (total_amount IS NULL)::INT - (payment_status IS NULL)::INT
+             - (shipping_status IS NULL)::INT - (shipping_address IS NULL)::INT - (billing_address IS NULL)::INT
+             - (notes IS NULL)::INT - (ingested_at IS NULL)::INT) / (11.0 * count(*)) FROM w_rows
+  UNION ALL
+  SELECT 'payments', count(*), count_if(status NOT IN ('pending', 'completed', 'failed', 'refunded', 'cancelled')),
+         sum(25 - (payment_id IS NULL)::INT - (order_id IS NULL)::INT - (customer_id IS NULL)::INT
+             - (payment_method IS NULL)::INT - (payment_processor IS NULL)::INT - (amount IS NULL)::INT
+             - (transaction_id IS NULL)::INT - (payment_date IS NULL)::INT - (status IS NULL)::INT
+             - (failure_reason IS NULL)::INT - (error_code IS NULL)::INT - (retryable IS NULL)::INT
+             - (attempts IS NULL)::INT - (card_last4 IS NULL)::INT - (ip_address IS NULL)::INT - (location IS NULL)::INT
+             - (risk_score IS NULL)::INT - (risk_status IS NULL)::INT - (indicators IS NULL)::INT
+             - (risk_factors IS NULL)::INT - (is_gift IS NULL)::INT - (is_rush IS NULL)::INT - (is_mismatch IS NULL)::INT
+             - (is_fraud IS NULL)::INT - (chargeback IS NULL)::INT) / (25.0 * count(*)) FROM p_rows
+  UNION ALL
+  SELECT 'return_requests', count(*), count_if(status NOT IN ('pending', 'approved', 'processing', 'completed', 'rejected')),
+         sum(16 - (return_id IS NULL)::INT - (order_id IS NULL)::INT - (customer_id IS NULL)::INT
+             - (product_id IS NULL)::INT - (return_date IS NULL)::INT - (reason IS NULL)::INT - (status IS NULL)::INT
+             - (refund_amount IS NULL)::INT - (condition_received IS NULL)::INT - (restocking_cost IS NULL)::INT
+             - (return_shipping_cost IS NULL)::INT - (refund_method IS NULL)::INT - (refund_initiated_at IS NULL)::INT
+             - (refund_completed_at IS NULL)::INT - (refund_status IS NULL)::INT - (notes IS NULL)::INT)
+           / (16.0 * count(*)) FROM r_rows
+  UNION ALL
+  SELECT 'vendor_profiles', count(*), count_if(NOT rating BETWEEN 1 AND 5),
+         sum(21 - (vendor_id IS NULL)::INT - (vendor_name IS NULL)::INT - (contact_name IS NULL)::INT
+             - (contact_email IS NULL)::INT - (contact_phone IS NULL)::INT - (country IS NULL)::INT
+             - (category IS NULL)::INT - (rating IS NULL)::INT - (status IS NULL)::INT - (total_orders IS NULL)::INT
+             - (on_time_delivery_pct IS NULL)::INT - (quality_score IS NULL)::INT - (fill_rate_pct IS NULL)::INT
+             - (return_rate_pct IS NULL)::INT - (defect_rate_pct IS NULL)::INT - (cost_variance_pct IS NULL)::INT
+             - (innovation_score IS NULL)::INT - (lead_time_days IS NULL)::INT - (response_time_hours IS NULL)::INT
+             - (created_date IS NULL)::INT - (contract IS NULL)::INT) / (21.0 * count(*)) FROM v_rows)
+SELECT table_name, row_count, bad_rows, (bad_rows / row_count)::DOUBLE AS error_rate, completeness::DOUBLE AS completeness,
+       (1 - bad_rows / row_count)::DOUBLE AS accuracy,
+       bad_rows / row_count <= 0.05 AND completeness >= 0.95 AND 1 - bad_rows / row_count >= 0.98 AS passed,
+       CASE WHEN least(completeness, 1 - bad_rows / row_count) >= 0.95 THEN 'excellent'
+            WHEN least(completeness, 1 - bad_rows / row_count) >= 0.85 THEN 'good'
+            WHEN least(completeness, 1 - bad_rows / row_count) >= 0.70 THEN 'fair'
+            WHEN least(completeness, 1 - bad_rows / row_count) >= 0.50 THEN 'poor' ELSE 'critical' END AS grade
+FROM g"""),
+    "stream_daily_revenue": with_ctes(["valid"], """
+SELECT order_ts::DATE AS day, sum(total_amount)::DECIMAL(22,2) AS revenue, count(*) AS orders FROM valid
+WHERE ingested_at <= order_ts + INTERVAL 7 DAY GROUP BY 1"""),
+    "stream_velocity_windows": """
+WITH p AS (SELECT customer_id, epoch_us(payment_date) AS t FROM payments WHERE customer_id IS NOT NULL),
+w AS (SELECT customer_id, unnest(generate_series((t // 300000000 - 11) * 300000000, (t // 300000000) * 300000000,
+                                                 300000000)) AS s, t FROM p)
+SELECT customer_id, make_timestamp(s) AS window_start, make_timestamp(s + 3600000000) AS window_end, count(*) AS payments
+FROM w WHERE s <= t AND t < s + 3600000000 GROUP BY customer_id, s HAVING count(*) > 3""",
+    "route_alerts": with_ctes(["alerts"], """
+, isl AS (SELECT *, epoch(bucket_start) // 3600 - row_number() OVER (PARTITION BY rule ORDER BY bucket_start) AS island
+          FROM alerts)
+SELECT bucket_start, rule, severity,
+       CASE WHEN severity = 'critical' THEN 'immediate' WHEN severity = 'high' THEN 'within_5_min' ELSE 'batched' END
+         AS routing,
+       hour(bucket_start) >= 22 OR hour(bucket_start) < 6 AS quiet_hours,
+       min(bucket_start) OVER (PARTITION BY rule, island) AS episode_start,
+       count(*) OVER (PARTITION BY rule, island) AS episode_alerts
+FROM isl"""),
+    "revenue_concentration": with_ctes(["valid", "customers"], """
+, j AS (SELECT c.state, c.country, v.total_amount FROM valid v JOIN customers c USING (customer_id)),
+dom AS (SELECT state, sum(total_amount) AS revenue FROM j WHERE country IN ('USA', 'United States') GROUP BY state),
+ranked AS (SELECT revenue, row_number() OVER (ORDER BY revenue DESC, state NULLS FIRST) AS r FROM dom),
+b AS (SELECT 'top_5_states' AS bucket, coalesce(sum(revenue) FILTER (WHERE r <= 5), 0) AS revenue FROM ranked
+      UNION ALL SELECT 'other_states', coalesce(sum(revenue) FILTER (WHERE r > 5), 0) FROM ranked
+      UNION ALL SELECT 'international', coalesce(sum(total_amount), 0) FROM j
+        WHERE country IS NULL OR country NOT IN ('USA', 'United States'))
+SELECT bucket, revenue::DECIMAL(22,2) AS revenue, (100.0 * revenue / sum(revenue) OVER ())::DOUBLE AS share FROM b"""),
+    "top_regions": with_ctes(["regional"], """
+, errs AS (
+  SELECT state, count_if(zip_code IS NULL OR NOT regexp_full_match(zip_code, '[0-9]{5}(-[0-9]{4})?')
+         OR state NOT IN ('AL','AK','AZ','AR','CA','CO','CT','DE','FL','GA','HI','ID','IL','IN','IA','KS','KY','LA','ME',
+                          'MD','MA','MI','MN','MS','MO','MT','NE','NV','NH','NJ','NM','NY','NC','ND','OH','OK','OR','PA',
+                          'RI','SC','SD','TN','TX','UT','VT','VA','WA','WV','WI','WY','DC')
+         OR coalesce(starts_with(lower(address), 'po box'), FALSE) OR address IS NULL
+         OR coalesce(country NOT IN ('USA', 'United States'), TRUE)) AS address_errors
+  FROM customers WHERE state IS NOT NULL GROUP BY state)
+SELECT row_number() OVER (ORDER BY revenue DESC, state)::INT AS rank, state, revenue,
+       (SELECT count(*) FROM regional) AS regions, coalesce(address_errors, 0) AS address_errors
+FROM regional LEFT JOIN errs USING (state) ORDER BY revenue DESC, state LIMIT 10"""),
+    "seasonal_forecast": with_ctes(["monthly"], """
+, s AS (SELECT (12 * (year - 2023) + month)::DOUBLE AS m, revenue::DOUBLE AS y FROM monthly),
+fit AS (SELECT regr_slope(y, m) AS b, regr_intercept(y, m) AS a, count(*) AS n, max(m)::INT AS last FROM s),
+sd AS (SELECT sqrt(sum(pow(y - (a + b * m), 2)) / (n - 2)) AS sd FROM s, fit GROUP BY n)
+SELECT make_date((2023 + (last + k - 1) // 12)::INT, ((last + k - 1) % 12 + 1)::INT, 1) AS month,
+       a + b * (last + k) AS forecast, a + b * (last + k) - 1.96 * sd AS lower, a + b * (last + k) + 1.96 * sd AS upper
+FROM fit, sd, range(1, 13) g(k)"""),
+})
+
+CTES["patterns"] = """
+pp AS (SELECT payment_id, customer_id, amount, risk_status, payment_date, location, is_gift, is_rush, is_mismatch,
+              chargeback.filed_date AS filed FROM payments WHERE customer_id IS NOT NULL),
+patterns AS (
+  SELECT p.payment_id, 'card_testing' AS pattern, p.customer_id, p.amount, p.risk_status FROM pp p
+  WHERE p.amount >= 100 AND (SELECT count(*) FROM pp q WHERE q.customer_id = p.customer_id AND q.amount < 10
+          AND (q.payment_date, q.payment_id) < (p.payment_date, p.payment_id)
+          AND q.payment_date >= p.payment_date - INTERVAL 60 MINUTE) >= 3
+  UNION ALL
+  SELECT p.payment_id, 'account_takeover', p.customer_id, p.amount, p.risk_status FROM pp p
+  WHERE p.amount >= 500 AND p.location IS NOT NULL
+    AND EXISTS (SELECT 1 FROM pp q WHERE q.customer_id = p.customer_id
+                AND (q.payment_date, q.payment_id) < (p.payment_date, p.payment_id))
+    AND NOT EXISTS (SELECT 1 FROM pp q WHERE q.customer_id = p.customer_id AND q.location = p.location
+                    AND (q.payment_date, q.payment_id) < (p.payment_date, p.payment_id))
+  UNION ALL
+  SELECT payment_id, 'triangulation', customer_id, amount, risk_status FROM pp WHERE is_gift AND is_rush AND is_mismatch
+  UNION ALL
+  SELECT p.payment_id, 'friendly_fraud', p.customer_id, p.amount, p.risk_status FROM pp p
+  WHERE EXISTS (SELECT 1 FROM pp q WHERE q.customer_id = p.customer_id AND q.payment_id <> p.payment_id
+                AND q.filed < p.payment_date::DATE))"""
+
+REFERENCE_SQL.update({
+    "stream_payment_alerts": REFERENCE_SQL["evaluate_alerts"],
+    "fraud_pattern_detection": with_ctes(["patterns"], "SELECT * FROM patterns"),
+    "pattern_block_rate": with_ctes(["patterns"], """
+SELECT pattern, count(*) AS occurrences, count_if(risk_status = 'blocked') AS blocked,
+       round_even(100.0 * count_if(risk_status = 'blocked') / count(*), 1)::DOUBLE AS block_rate
+FROM patterns GROUP BY pattern"""),
+    "order_line_flags": with_ctes(["clean_orders", "lines"], """
+SELECT * FROM (
+  SELECT l.order_item_id, l.order_id, l.product_id, l.quantity, l.unit_price, l.discount, l.total_price,
+         (l.quantity * l.unit_price - coalesce(l.discount, 0))::DECIMAL(22,2) AS expected_total,
+         l.order_id IN (SELECT order_id FROM orders) AS known_order,
+         coalesce(l.product_id IN (SELECT product_id FROM products WHERE product_id IS NOT NULL), FALSE)
+           AS known_product,
+         l.total_price = l.quantity * l.unit_price - coalesce(l.discount, 0) AS price_rule_ok
+  FROM lines l)
+WHERE NOT known_order OR NOT known_product OR NOT price_rule_ok"""),
+    "overview_refresh": with_ctes(["valid"], """
+, cur AS (SELECT coalesce(sum(total_amount), 0) AS r, count(*) AS n FROM valid WHERE order_ts >= TIMESTAMP '2025-10-03'),
+prev AS (SELECT coalesce(sum(total_amount), 0) AS r, count(*) AS n FROM valid
+         WHERE order_ts >= TIMESTAMP '2025-07-05' AND order_ts < TIMESTAMP '2025-10-03')
+SELECT CASE WHEN cur.n = 0 THEN 0 ELSE cur.r END::DECIMAL(22,2) AS revenue, cur.n AS orders,
+       CASE WHEN cur.n = 0 THEN 0 ELSE cur.r / cur.n END::DOUBLE AS aov,
+       CASE WHEN cur.n = 0 OR prev.r = 0 THEN 0 ELSE 100.0 * (cur.r - prev.r) / prev.r END::DOUBLE AS revenue_delta,
+       CASE WHEN cur.n = 0 OR prev.n = 0 THEN 0 ELSE 100.0 * (cur.n - prev.n) / prev.n END::DOUBLE AS orders_delta,
+       (SELECT count(*) FROM shoppers) AS total_customers,
+       (SELECT count(*) FROM shoppers WHERE registration_date >= DATE '2025-10-03') AS new_customers,
+       (SELECT count(*) FROM products) AS total_products,
+       (SELECT count(*) FROM products WHERE stock_quantity < 10) AS low_stock_items,
+       (100.0 * (SELECT count(*) FROM return_requests) / greatest(cur.n, 1))::DOUBLE AS return_rate,
+       ((SELECT count(*) FROM web_orders) > 0)::INT + ((SELECT count(*) FROM shoppers) > 0)::INT
+       + ((SELECT count(*) FROM products) > 0)::INT + ((SELECT count(*) FROM return_requests) > 0)::INT AS sources_loaded
+FROM cur, prev"""),
+    "customer_audit_profile": with_ctes(["customer_issues", "dup_groups", "rfm"], f"""
+, issues AS (
+  SELECT customer_id, CASE WHEN email IS NULL THEN 'critical'
+              WHEN position('@' IN email) = 0 OR position('.' IN email) = 0 OR phone IS NULL THEN 'high'
+              ELSE 'medium' END AS severity FROM customers),
+seg AS (
+  SELECT c.customer_id, CASE WHEN coalesce(o.n, 0) >= 10 AND coalesce(o.revenue, 0) >= 1500 THEN 'High Value'
+                             WHEN coalesce(o.n, 0) >= 5 THEN 'Regular' WHEN coalesce(o.n, 0) >= 1 THEN 'New Customers'
+                             ELSE 'At Risk' END AS segment
+  FROM customers c LEFT JOIN (SELECT customer_id, count(*) AS n, sum(total_amount) AS revenue FROM orders
+                              WHERE total_amount IS NOT NULL GROUP BY customer_id) o USING (customer_id))
+SELECT c.customer_id, CASE WHEN ci.issue_count > 0 THEN i.severity END AS severity, ci.issue_count::INT AS issue_count,
+       coalesce(ge.group_id, gn.group_id) AS duplicate_group, seg.segment,
+       CASE WHEN rfm.customer_id IS NOT NULL THEN {_SEGMENT.replace('r_score', 'rfm.r_score')
+       .replace('m_score', 'rfm.m_score')} END AS rfm_segment
+FROM customers c JOIN customer_issues ci USING (customer_id) JOIN issues i USING (customer_id)
+LEFT JOIN dup_groups ge ON ge.kind = 0 AND ge.email = c.email
+LEFT JOIN dup_groups gn ON gn.kind = 1 AND gn.customer_name = c.name
+JOIN seg USING (customer_id) LEFT JOIN rfm USING (customer_id)"""),
+    "load_tables_with_defaults": with_ctes(["clean_orders"], """
+SELECT 'shoppers' AS table_name, 'country' AS column_name, 'USA' AS default_value, count(*) AS row_count,
+       count_if(country IS NULL) AS filled FROM shoppers
+UNION ALL SELECT 'products', 'stock_quantity', '0', count(*), count_if(stock_quantity IS NULL) FROM products
+UNION ALL SELECT 'products', 'is_active', 'true', count(*), count_if(is_active IS NULL) FROM products
+UNION ALL SELECT 'web_orders', 'status', 'pending', count(*), count_if(status IS NULL) FROM orders
+UNION ALL SELECT 'web_orders', 'payment_status', 'unpaid', count(*), count_if(payment_status IS NULL) FROM orders
+UNION ALL SELECT 'web_orders', 'shipping_status', 'pending', count(*), count_if(shipping_status IS NULL) FROM orders
+UNION ALL SELECT 'order_lines', 'discount', '0.00', count(*), count_if(discount IS NULL) FROM order_lines
+UNION ALL SELECT 'inventory_counts', 'reorder_point', '10', count(*), count_if(reorder_point IS NULL) FROM inventory_counts
+UNION ALL SELECT 'return_requests', 'status', 'pending', count(*), count_if(status IS NULL) FROM return_requests
+UNION ALL SELECT 'vendor_profiles', 'status', 'active', count(*), count_if(status IS NULL) FROM vendor_profiles"""),
+})
