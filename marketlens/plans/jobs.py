@@ -1,8 +1,9 @@
 """Jobs that land data: ingest, the current-shipments upsert, defaults loading, exports and
 the page jobs. Each writes under ``out_dir`` (default: a fresh folder under the session's
-shared checkpoint folder) and returns what it wrote, read back. Every write replaces its
-target, so rerunning a job after a stop never duplicates rows; passing the same ``out_dir``
-resumes the upsert from its last complete version.
+shared checkpoint folder) and returns what it wrote, read back. Tables are published as new
+immutable versions and exports go to a new folder per run, so rerunning a job after a stop
+never duplicates rows and never deletes anything; passing the same ``out_dir`` resumes the
+upsert from its last complete version.
 """
 
 from __future__ import annotations
@@ -36,8 +37,7 @@ def ingest_web_orders(spark: SparkSession, root: str, out_dir: str | None = None
 def ingest_shoppers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Land the customer master as trimmed, typed rows with loyalty flattened."""
     d = _dir(spark, "ingest_shoppers", out_dir)
-    ingest.land(ingest.clean_shoppers(Tables(spark, root).shoppers), f"{d}/customers")
-    return spark.read.parquet(f"{d}/customers")
+    return spark.read.parquet(ingest.land(ingest.clean_shoppers(Tables(spark, root).shoppers), f"{d}/customers"))
 
 
 def ingest_order_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -98,13 +98,21 @@ def _default_text(value) -> str:
     return str(value).lower() if isinstance(value, bool) else str(value)
 
 
+def _next_version(spark: SparkSession, db: str, name: str) -> int:
+    prefix = f"{name}__v"
+    taken = [int(t.name[len(prefix):]) for t in spark.catalog.listTables(db)
+             if t.name.startswith(prefix) and t.name[len(prefix):].isdigit()]
+    return max(taken, default=0) + 1
+
+
 def load_tables_with_defaults(spark: SparkSession, root: str, out_dir: str | None = None,
                               database: str | None = None) -> DataFrame:
     """Load the raw tables into managed tables with their declared schemas, filling nulls
     with the column defaults, and report rows loaded and cells filled per default.
 
-    The order feed is loaded as its clean form. Each table is written under a staging name
-    and then swapped in, so readers never see a half-written table.
+    The order feed is loaded as its clean form. Each load writes a new managed table version
+    (``<name>__v<n>``) and then repoints the view ``<name>`` at it in one catalog statement,
+    so readers switch atomically from one complete table to the next; old versions are kept.
     """
     d = _dir(spark, "load_tables_with_defaults", out_dir)
     db = database or f"marketlens_{uuid.uuid4().hex[:12]}"
@@ -118,10 +126,9 @@ def load_tables_with_defaults(spark: SparkSession, root: str, out_dir: str | Non
         fills = {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in rules}
         stats = df.agg(F.count(F.lit(1)).alias("row_count"),
                        *[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"n_{c}") for c, _ in rules]).first()
-        staged = f"{db}.{name}__staging"
-        df.withColumns(fills).write.mode("overwrite").saveAsTable(staged)
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        spark.sql(f"ALTER TABLE {staged} RENAME TO {db}.{name}")
+        version = f"{db}.{name}__v{_next_version(spark, db, name)}"
+        df.withColumns(fills).write.mode("errorifexists").saveAsTable(version)
+        spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS SELECT * FROM {version}")
         report += [(name, c, _default_text(v), int(stats["row_count"]), int(stats[f"n_{c}"] or 0)) for c, v in rules]
     return spark.createDataFrame(
         report, "table_name string, column_name string, default_value string, row_count bigint, filled bigint")
@@ -159,16 +166,21 @@ def overview_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     row = combine_rows(sales, catalog.drop("period_orders"), sizes).select(
         "revenue", "orders", "aov", "revenue_delta", "orders_delta", "total_customers", "new_customers",
         "total_products", "low_stock_items", "return_rate", loaded.cast("int").alias("sources_loaded"))
-    ingest.land(row, f"{d}/kpis")
+    kpis = ingest.land(row, f"{d}/kpis")
     ingest.land(daily_series_for(orders), f"{d}/daily_revenue")
-    return spark.read.parquet(f"{d}/kpis")
+    return spark.read.parquet(kpis)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV; array columns are joined with ' & '."""
+    """Write ``df`` as headed CSV into the new folder ``path``; arrays are joined with ' & '."""
     cols = [F.array_join(F.col(f.name), " & ").alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
             for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*cols).write.mode("errorifexists").option("header", True).csv(path)
+
+
+def _run_folder(d: str, job: str) -> str:
+    """A new folder for one run's exports under ``d``."""
+    return f"{d}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def customer_audit_profile(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -178,10 +190,10 @@ def customer_audit_profile(spark: SparkSession, root: str, out_dir: str | None =
     from marketlens.plans.customers import customer_profile
     d = _dir(spark, "customer_audit_profile", out_dir)
     customers = Tables(spark, root).customers
-    export_csv(cust.quality_audit(customers), f"{d}/customer_issues_csv")
-    export_csv(cust.duplicate_groups(customers), f"{d}/duplicate_groups_csv")
-    ingest.land(customer_profile(spark, root, as_of), f"{d}/customer_profile")
-    return spark.read.parquet(f"{d}/customer_profile")
+    export = _run_folder(d, "export")
+    export_csv(cust.quality_audit(customers), f"{export}/customer_issues_csv")
+    export_csv(cust.duplicate_groups(customers), f"{export}/duplicate_groups_csv")
+    return spark.read.parquet(ingest.land(customer_profile(spark, root, as_of), f"{d}/customer_profile"))
 
 
 def customer_dedup_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -189,8 +201,7 @@ def customer_dedup_merge(spark: SparkSession, root: str, out_dir: str | None = N
     (canonical rows only) and the old-to-new id map; return the map."""
     d = _dir(spark, "customer_dedup_merge", out_dir)
     customers = Tables(spark, root).customers
-    ingest.land(cust.dedup_merge(customers), f"{d}/id_map")
-    id_map = spark.read.parquet(f"{d}/id_map")
+    id_map = spark.read.parquet(ingest.land(cust.dedup_merge(customers), f"{d}/id_map"))
     canonical = id_map.where(~F.col("is_duplicate")).select("customer_id")
     ingest.land(customers.join(canonical, "customer_id", "left_semi"), f"{d}/customers_merged")
     return id_map
@@ -202,7 +213,7 @@ def export_audit_report(spark: SparkSession, root: str, out_dir: str | None = No
     time, record counts and the headline figures; return a manifest of what was written."""
     from marketlens.functions.columns import combine_rows
     from marketlens.operators import alerts, fraud, inventory, orders as ord_ops, products as prod
-    d = _dir(spark, "export_audit_report", out_dir)
+    d = _run_folder(_dir(spark, "export_audit_report", out_dir), "export")
     t = Tables(spark, root)
     stock = inventory.stock_status(t.inventory_counts, t.products)
     lists = {
@@ -227,7 +238,7 @@ def export_audit_report(spark: SparkSession, root: str, out_dir: str | None = No
     records = F.struct(*[F.lit(n).alias(name) for name, _, _, n in manifest])
     bundle = summary.select(F.current_timestamp().alias("generated_at"), records.alias("records"),
                             F.struct("customers", "products", "orders", "inventory", "fraud").alias("summary"))
-    bundle.coalesce(1).write.mode("overwrite").json(f"{d}/bundle_json")
+    bundle.coalesce(1).write.mode("errorifexists").json(f"{d}/bundle_json")
     manifest.append(("bundle", "json", f"{d}/bundle_json", 1))
     return spark.createDataFrame(manifest, "report string, format string, path string, records bigint")
 
@@ -240,10 +251,10 @@ def fraud_risk_model(spark: SparkSession, root: str, out_dir: str | None = None)
     feats = fraud_model.features(Tables(spark, root).payments)
     train, held = fraud_model.split(feats)
     model = fraud_model.fit(train)
-    model.write().overwrite().save(f"{d}/model")
+    run = _run_folder(d, "model")
+    model.write().save(f"{run}/pipeline")
     auc = fraud_model.holdout_auc(model, held)
     spark.createDataFrame([(float(auc), train.count(), held.count())],
                           "holdout_auc double, train_rows bigint, holdout_rows bigint"
-                          ).coalesce(1).write.mode("overwrite").json(f"{d}/metrics")
-    ingest.land(fraud_model.score(model, feats), f"{d}/scores")
-    return spark.read.parquet(f"{d}/scores")
+                          ).coalesce(1).write.mode("errorifexists").json(f"{run}/metrics")
+    return spark.read.parquet(ingest.land(fraud_model.score(model, feats), f"{d}/scores"))

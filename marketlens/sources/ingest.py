@@ -1,8 +1,8 @@
 """Landing of raw feeds as clean, typed tables plus quarantines.
 
-The clean_* functions are pure and lazy; the land_* functions write their results. Writes
-overwrite their target, so a rerun after a failure replaces a partial result instead of
-adding to it.
+The clean_* functions are pure and lazy; the land_* functions write their results as new
+versions of a versioned table (see ``versioned.py``), so a rerun after a failure publishes a
+new complete version instead of adding rows, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import trim_to_null
 from marketlens.functions.dates import parse_order_date
+from marketlens.sources.versioned import VersionedTable
 
 ORDER_TEXT_COLUMNS = ("order_date", "status", "payment_status", "shipping_status",
                       "shipping_address", "billing_address", "notes")
@@ -109,26 +110,20 @@ def clean_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame)
                     .alias("price_rule_ok")))
 
 
-def land(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier (possibly partial) attempt."""
-    df.write.mode("overwrite").parquet(path)
+def land(df: DataFrame, table_dir: str) -> str:
+    """Publish ``df`` as the next version of the table at ``table_dir``; return its folder."""
+    return VersionedTable(df.sparkSession, table_dir).commit(df)
 
 
 def land_web_orders(raw: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the clean order table and the quarantine under ``out_dir``; return both paths."""
+    """Write the clean order table and the quarantine under ``out_dir``; return both folders."""
     clean, quarantine = _split_orders(normalize_web_orders(raw))
-    clean_path, quarantine_path = f"{out_dir}/orders", f"{out_dir}/orders_quarantine"
-    land(clean, clean_path)
-    land(quarantine, quarantine_path)
-    return clean_path, quarantine_path
+    return land(clean, f"{out_dir}/orders"), land(quarantine, f"{out_dir}/orders_quarantine")
 
 
 def land_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
                      out_dir: str) -> tuple[str, str]:
     """Write all flagged lines and, separately, the lines of unknown orders."""
-    flagged = clean_order_lines(lines, orders, products)
-    clean_path, quarantine_path = f"{out_dir}/order_lines", f"{out_dir}/order_lines_quarantine"
-    land(flagged, clean_path)
-    spark = lines.sparkSession
-    land(spark.read.parquet(clean_path).filter(~F.col("known_order")), quarantine_path)
-    return clean_path, quarantine_path
+    clean_path = land(clean_order_lines(lines, orders, products), f"{out_dir}/order_lines")
+    flagged = lines.sparkSession.read.parquet(clean_path)
+    return clean_path, land(flagged.filter(~F.col("known_order")), f"{out_dir}/order_lines_quarantine")

@@ -1,69 +1,88 @@
-"""A persistent table kept as numbered Parquet versions, for resumable upserts.
+"""Tables kept as numbered, immutable Parquet versions.
 
-Each commit writes a new version folder; a version counts only once Spark has written its
-``_SUCCESS`` marker, so a writer that stops half-way leaves the last complete version in
-place and the next run starts from it. File listing goes through the Hadoop FileSystem API,
-so the folder may live on any shared store Spark can write to.
+Every write goes to a new, uniquely named version folder and nothing is ever deleted or
+overwritten. A version counts only once Spark has written its ``_SUCCESS`` marker, so a
+writer that stops half-way leaves the last complete version in place; readers always take
+the newest complete version. This gives resumable upserts and rerun-safe landing (a rerun
+adds a new version instead of rows) on any shared store, through the Hadoop FileSystem API.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _fs_for(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm, fs = _fs_for(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a finished Spark write (its _SUCCESS marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
+        jvm, self._fs = _fs_for(spark, self.path)
         self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> list[tuple[int, str]]:
         root = self._Path(self.path)
         if not self._fs.exists(root):
             return []
         out = []
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._Path(f"{self.path}/{name}/_SUCCESS")):
-                out.append(int(name[2:]))
+            if status.isDirectory() and name.startswith("v=") and is_complete(self.spark, f"{self.path}/{name}"):
+                out.append((int(name[2:].split("-", 1)[0]), name))
         return sorted(out)
 
-    def latest_version(self) -> int | None:
+    def latest(self) -> str | None:
+        """Folder of the newest complete version, or None."""
         versions = self._versions()
-        return versions[-1] if versions else None
+        return f"{self.path}/{versions[-1][1]}" if versions else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={version}")
+    def read(self) -> DataFrame | None:
+        latest = self.latest()
+        return None if latest is None else self.spark.read.parquet(latest)
 
     def applied(self) -> set[str]:
-        """Names of the batches merged into the latest version."""
-        version = self.latest_version()
-        if version is None:
+        """Names of the batches merged into the newest complete version."""
+        latest = self.latest()
+        if latest is None or not path_exists(self.spark, f"{latest}.json"):
             return set()
-        log = self._Path(f"{self.path}/v={version}.json")
-        if not self._fs.exists(log):
-            return set()
-        stream = self._fs.open(log)
+        stream = self._fs.open(self._Path(f"{latest}.json"))
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
         return set(json.loads(text))
 
-    def commit(self, df: DataFrame, applied: set[str]) -> int:
-        """Write ``df`` as the next version, then record which batches it contains."""
-        version = (self.latest_version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        out = self._fs.create(self._Path(f"{self.path}/v={version}.json"), True)
-        try:
-            out.write(bytearray(json.dumps(sorted(applied)).encode("utf-8")))
-        finally:
-            out.close()
-        return version
+    def commit(self, df: DataFrame, applied: set[str] | None = None) -> str:
+        """Write ``df`` as a new version (never over an existing folder) and return its folder.
+
+        ``applied`` optionally records which input batches the version contains.
+        """
+        versions = self._versions()
+        number = versions[-1][0] + 1 if versions else 1
+        target = f"{self.path}/v={number:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(target)
+        if applied is not None:
+            out = self._fs.create(self._Path(f"{target}.json"), False)
+            try:
+                out.write(bytearray(json.dumps(sorted(applied)).encode("utf-8")))
+            finally:
+                out.close()
+        return target

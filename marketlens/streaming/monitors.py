@@ -2,13 +2,16 @@
 
 Each monitor keeps a small windowed aggregate as streaming state (bounded by a watermark or
 by the number of days/hours), emits updated groups each micro-batch and writes them to a
-table sink with ``foreachBatch``. Every micro-batch writes its own folder named by batch id
-and replaces it if the batch is replayed, so after a restart from the checkpoint nothing is
-counted twice; reading the sink takes each group's row from its latest batch.
+table sink with ``foreachBatch``. Every micro-batch writes a new folder under its batch id;
+a batch that already has a complete folder (it ran before a restart) is not written again,
+so after a restart from the checkpoint nothing is counted twice and nothing is deleted.
+Reading the sink takes each group's row from its latest complete batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from marketlens.session import new_run_dir
 from marketlens.sources import ingest
 from marketlens.sources.schemas import schema
 from marketlens.sources.tables import table_path
+from marketlens.sources.versioned import is_complete
 from marketlens.functions.columns import count_if, pct
 
 # Rows whose ingest lags their order time by more than this are dropped as late.
@@ -42,9 +46,37 @@ def read_feed(spark: SparkSession, root: str, table: str, files_per_batch: int |
     return reader.parquet(_stream_source(spark, table_path(root, table)))
 
 
+def _list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def _complete_attempt(spark: SparkSession, batch_folder: str) -> str | None:
+    """One complete attempt folder of a batch, or None when the batch has not been written."""
+    for name in _list_dirs(spark, batch_folder):
+        if name.startswith("attempt=") and is_complete(spark, f"{batch_folder}/{name}"):
+            return f"{batch_folder}/{name}"
+    return None
+
+
+def _complete_attempts(spark: SparkSession, sink_dir: str) -> list[str]:
+    """One complete attempt folder per written batch of the sink."""
+    found = (_complete_attempt(spark, f"{sink_dir}/{name}") for name in _list_dirs(spark, sink_dir)
+             if name.startswith("batch="))
+    return [f for f in found if f is not None]
+
+
 def _sink_writer(sink_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+        folder = f"{sink_dir}/batch={batch_id}"
+        if _complete_attempt(batch.sparkSession, folder) is not None:
+            return
+        (batch.withColumn("_batch", F.lit(batch_id)).write.mode("errorifexists")
+         .parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}"))
     return write
 
 
@@ -61,16 +93,14 @@ def run_to_sink(updates: DataFrame, work_dir: str, name: str, available_now: boo
 
 
 def read_sink(spark: SparkSession, work_dir: str, name: str, keys: list[str], columns) -> DataFrame:
-    """Latest row per key over all batches written to the sink (empty with ``columns`` if none)."""
-    path = f"{work_dir}/{name}_sink"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    """Latest row per key over the complete batches in the sink (empty with ``columns`` if none)."""
+    folders = _complete_attempts(spark, f"{work_dir}/{name}_sink")
+    if not folders:
         return spark.createDataFrame([], columns)
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(*folders)
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), "_batch")
                                      .alias("_r"))
-    return latest.select(*keys, "_r.*").drop("_batch", "batch")
+    return latest.select(*keys, "_r.*").drop("_batch")
 
 
 def daily_revenue_updates(feed: DataFrame) -> DataFrame:

@@ -78,3 +78,24 @@ def test_velocity_flags_are_subset_of_patterns_input(spark, data_dir):
     payments = Tables(spark, f"{data_dir}/sf0.01").payments
     flagged = fraud.velocity_check(payments)
     assert flagged.where(F.col("recent") <= 3).count() == 0
+
+
+def test_defaults_load_rerun_switches_view_and_keeps_old_version(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    first = jobs.load_tables_with_defaults(spark, root, scratch, database="ml_defaults_test")
+    second = jobs.load_tables_with_defaults(spark, root, scratch, database="ml_defaults_test")
+    assert _rows(first) == _rows(second)
+    names = {t.name for t in spark.catalog.listTables("ml_defaults_test")}
+    assert {"shoppers__v1", "shoppers__v2", "shoppers"} <= names
+    loaded = spark.table("ml_defaults_test.shoppers")
+    assert loaded.where(F.col("country").isNull()).count() == 0
+    assert loaded.count() == Tables(spark, root).shoppers.count()
+
+
+def test_landing_twice_publishes_a_second_version_not_more_rows(spark, data_dir, scratch):
+    from marketlens.sources.versioned import VersionedTable
+    root = f"{data_dir}/sf0.001"
+    jobs.ingest_shoppers(spark, root, scratch)
+    again = jobs.ingest_shoppers(spark, root, scratch)
+    assert again.count() == Tables(spark, root).shoppers.count()
+    assert VersionedTable(spark, f"{scratch}/customers").latest().split("/")[-1].startswith("v=000002-")
