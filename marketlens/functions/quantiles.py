@@ -39,49 +39,62 @@ def _interpolate(a, b, frac: Fraction):
     return float(a) + (float(b) - float(a)) * (frac.numerator / frac.denominator)
 
 
+def _brackets(values: DataFrame, probs: Sequence[float], eps: float, accuracy: int):
+    bracket_probs = []
+    for q in probs:
+        bracket_probs += [max(0.0, q - eps), min(1.0, q + eps)]
+    row = values.agg(F.count(F.lit(1)).alias("n"),
+                     F.percentile_approx("v", bracket_probs, accuracy).alias("b")).first()
+    if not row["n"]:
+        return 0, []
+    return row["n"], [[row["b"][2 * i], row["b"][2 * i + 1]] for i in range(len(probs))]
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY) -> list | None:
     """Quantiles of non-null ``value`` linearly interpolated at position q·(n − 1).
 
     Returns one value per probability (Decimal for decimal input, else float), or None when
-    there are no values. Only bracket boundaries and the distinct values inside brackets
-    (about 4·n/accuracy per probability) reach the driver.
+    there are no values. Each round is two distributed passes: one finds brackets, one
+    counts the rows below each bracket and returns the distinct values inside it (about
+    4·n/accuracy per probability). A bracket that misses its rank is widened fourfold in the
+    next round, so only a few bracket values ever reach the driver.
     """
     values = df.select(F.col(value).alias("v")).where(F.col("v").isNotNull())
     eps = 2.0 / accuracy
-    bracket_probs = []
-    for q in probs:
-        bracket_probs += [max(0.0, q - eps), min(1.0, q + eps)]
-    row = values.agg(F.count(F.lit(1)).alias("n"),
-                     F.percentile_approx("v", bracket_probs, accuracy).alias("b")).first()
-    n = row["n"]
-    if not n:
-        return None
-    targets = _targets(n, probs)
-    brackets = [[row["b"][2 * i], row["b"][2 * i + 1]] for i in range(len(probs))]
     resolved: dict[int, object] = {}
-    for _ in range(4):
+    n = None
+    while len(resolved) < len(probs):
+        count, brackets = _brackets(values, probs, eps, accuracy)
+        if not count:
+            return None
+        if n is None:
+            n = count
+        targets = _targets(n, probs)
         pending = [i for i in range(len(probs)) if i not in resolved]
-        if not pending:
-            break
-        in_band = None
-        aggs = []
+        if eps >= 1.0:
+            for i in pending:
+                brackets[i] = [None, None]
+        band_key = None
+        sums = []
         for i in pending:
             lo, hi = brackets[i]
-            cond = F.lit(True)
+            inside = F.lit(True)
             if lo is not None:
-                cond = cond & (F.col("v") >= F.lit(lo))
+                inside = inside & (F.col("v") >= F.lit(lo))
             if hi is not None:
-                cond = cond & (F.col("v") <= F.lit(hi))
-            in_band = cond if in_band is None else (in_band | cond)
-            below = F.lit(0) if lo is None else F.sum(F.when(F.col("v") < F.lit(lo), 1).otherwise(0))
-            aggs.append(F.coalesce(below, F.lit(0)).alias(f"below_{i}"))
-        below_counts = values.agg(*aggs).first()
-        band = sorted((r["v"], r["c"]) for r in
-                      values.where(in_band).groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect())
+                inside = inside & (F.col("v") <= F.lit(hi))
+            band_key = inside if band_key is None else (band_key | inside)
+            below = F.lit(False) if lo is None else (F.col("v") < F.lit(lo))
+            sums.append(F.sum(F.when(below, 1).otherwise(0)).alias(f"below_{i}"))
+        # One pass: in-bracket values grouped by value, everything else in a single NULL group;
+        # the per-group "below" sums add up to each bracket's count of smaller values.
+        grouped = (values.groupBy(F.when(band_key, F.col("v")).alias("k"))
+                   .agg(F.count(F.lit(1)).alias("c"), *sums).collect())
+        band = sorted((r["k"], r["c"]) for r in grouped if r["k"] is not None)
         for i in pending:
             lo, hi = brackets[i]
-            start = below_counts[f"below_{i}"]
+            start = sum(r[f"below_{i}"] or 0 for r in grouped)
             seq = [(v, c) for v, c in band if (lo is None or v >= lo) and (hi is None or v <= hi)]
             r_lo, r_hi, frac = targets[i]
             picked = {}
@@ -93,12 +106,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                 pos += c
             if r_lo in picked and r_hi in picked:
                 resolved[i] = _interpolate(picked[r_lo], picked[r_hi], frac)
-            else:
-                widen_low, widen_high = r_lo < start, r_hi >= pos
-                if widen_low or not widen_high:
-                    brackets[i][0] = None
-                if widen_high or not widen_low:
-                    brackets[i][1] = None
+        eps *= 4
     return [resolved[i] for i in range(len(probs))]
 
 

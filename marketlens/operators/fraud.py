@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import count_if, first_match, floor_units_between, pct, top_k, week_start
@@ -133,14 +133,13 @@ def pattern_detection(payments: DataFrame, small_amount: float = 10, large_amoun
         "payment_id", "customer_id", "amount", "risk_status", "payment_date", "location", "is_gift", "is_rush",
         "is_mismatch", F.col("chargeback.filed_date").alias("_filed"))
     small = F.col("amount") < small_amount
-    # Small payments in [ts − 1 h, ts], then drop same-time small payments that are not earlier.
+    # Small payments in [ts − 1 h, ts], then drop same-time small payments that are not earlier:
+    # within one (customer, instant) group, those with a payment_id at or above this one's.
     trailing = trailing_count(p, "customer_id", "payment_date", window_micros, counted=small, out_col="_small",
                               lower_inclusive=True)
-    same_time = (p.where(small).groupBy("customer_id", "payment_date")
-                 .agg(F.collect_list("payment_id").alias("_ids")))
-    ties = (trailing.join(same_time, ["customer_id", "payment_date"], "left")
-            .withColumn("_not_earlier", F.coalesce(
-                F.size(F.filter("_ids", lambda i: i >= F.col("payment_id"))), F.lit(0))))
+    same_instant = (Window.partitionBy("customer_id", "payment_date").orderBy(F.col("payment_id").desc())
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ties = trailing.withColumn("_not_earlier", F.sum(F.when(small, 1).otherwise(0)).over(same_instant))
     card_testing = ties.where((F.col("amount") >= large_amount)
                               & (F.col("_small") - F.col("_not_earlier") >= small_needed))
 

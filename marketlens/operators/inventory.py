@@ -82,11 +82,13 @@ def low_stock_alerts(stock: DataFrame, lines: DataFrame, orders: DataFrame, as_o
         F.when(F.col("status") == "critical", "Emergency reorder required").otherwise("Place standard reorder")
         .alias("suggested_action"))
     if limit_per_status:
-        from pyspark.sql import Window
-        w = Window.partitionBy("severity").orderBy("stock", "product_id", "warehouse_id")
-        out = out.withColumn("_n", F.row_number().over(w))
-        cap = first_match([(F.col("severity") == s, n) for s, n in limit_per_status.items()], None)
-        out = out.where(cap.isNull() | (F.col("_n") <= cap)).drop("_n")
+        capped = None
+        for status, n in limit_per_status.items():
+            part = top_k(out.where(F.col("severity") == status),
+                         [F.col("stock").asc(), F.col("product_id").asc(), F.col("warehouse_id").asc()], n, "_n")
+            capped = part if capped is None else capped.unionByName(part)
+        rest = out.where(~F.col("severity").isin(*limit_per_status))
+        out = capped.drop("_n").unionByName(rest)
     return out
 
 
