@@ -62,7 +62,7 @@ def fit(train: DataFrame) -> PipelineModel:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30),
     ])
     return pipeline.fit(train)
 
