@@ -18,11 +18,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema(name)).parquet(table_path(root, name))
 
 
+# Session settings naming landed clean tables (written by the ingest jobs). When set, reports
+# read the newest complete version instead of cleaning the raw feed again.
+LANDED_ORDERS = "marketlens.landed.orders"
+LANDED_CUSTOMERS = "marketlens.landed.customers"
+
+
 class Tables:
     """Lazy accessors for the raw tables of one folder plus the cleaned views most reports use.
 
     Nothing is read until a property is used, and every property is a lazy DataFrame, so
-    Catalyst still prunes columns and pushes filters into each scan.
+    Catalyst still prunes columns and pushes filters into each scan. With a landed clean
+    order (or customer) table named in the session settings, reports read it directly: the
+    replay collapse is not repeated and date filters reach its typed order_ts column.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -39,14 +47,21 @@ class Tables:
             return self.raw(name)
         raise AttributeError(name)
 
+    def _landed(self, setting: str) -> DataFrame | None:
+        from marketlens.sources.versioned import VersionedTable
+        path = self.spark.conf.get(setting, None)
+        return VersionedTable(self.spark, path).read() if path else None
+
     @cached_property
     def orders(self) -> DataFrame:
         """Clean orders: one row per usable order, parsed order_ts (see ingest.clean_web_orders)."""
         from marketlens.sources.ingest import clean_web_orders
-        return clean_web_orders(self.raw("web_orders"))
+        landed = self._landed(LANDED_ORDERS)
+        return landed if landed is not None else clean_web_orders(self.raw("web_orders"))
 
     @cached_property
     def customers(self) -> DataFrame:
         """Clean customer master (see ingest.clean_shoppers)."""
         from marketlens.sources.ingest import clean_shoppers
-        return clean_shoppers(self.raw("shoppers"))
+        landed = self._landed(LANDED_CUSTOMERS)
+        return landed if landed is not None else clean_shoppers(self.raw("shoppers"))

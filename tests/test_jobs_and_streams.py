@@ -99,3 +99,23 @@ def test_landing_twice_publishes_a_second_version_not_more_rows(spark, data_dir,
     again = jobs.ingest_shoppers(spark, root, scratch)
     assert again.count() == Tables(spark, root).shoppers.count()
     assert VersionedTable(spark, f"{scratch}/customers").latest().split("/")[-1].startswith("v=000002-")
+
+
+def test_reports_can_read_landed_clean_tables(spark, data_dir, scratch):
+    from marketlens.plans import customers, sales
+    from marketlens.sources.tables import LANDED_CUSTOMERS, LANDED_ORDERS
+    root = f"{data_dir}/sf0.01"
+    direct = (_rows(sales.monthly_series(spark, root)), _rows(customers.customer_segments(spark, root)))
+    jobs.ingest_web_orders(spark, root, scratch)
+    jobs.ingest_shoppers(spark, root, scratch)
+    spark.conf.set(LANDED_ORDERS, f"{scratch}/orders")
+    spark.conf.set(LANDED_CUSTOMERS, f"{scratch}/customers")
+    try:
+        plan = sales.dashboard_metrics(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema: struct<order_ts:timestamp,total_amount:decimal(12,2)>" in plan
+        assert "PushedFilters: [IsNotNull(total_amount), IsNotNull(order_ts)" in plan
+        landed = (_rows(sales.monthly_series(spark, root)), _rows(customers.customer_segments(spark, root)))
+    finally:
+        spark.conf.unset(LANDED_ORDERS)
+        spark.conf.unset(LANDED_CUSTOMERS)
+    assert landed == direct
