@@ -18,12 +18,18 @@ ORDER_DATE_FORMATS = (
 
 
 def parse_order_date(c: str | Column) -> Column:
-    """Timestamp of trimmed order-date text in any accepted format; NULL for anything else.
+    """Timestamp of order-date text (trimmed first) in any accepted format; NULL otherwise."""
+    return parse_trimmed_order_date(trim_to_null(col(c)))
+
+
+def parse_trimmed_order_date(text: str | Column) -> Column:
+    """Timestamp of already-trimmed order-date text in any accepted format; NULL otherwise.
 
     Each format is only attempted on text of its shape, so the common case parses once and
-    unparsable text costs a pattern test instead of a failed parse per format.
+    unparsable text costs a pattern test instead of a failed parse per format. Pass a column
+    reference, so the text expression is not repeated in every branch.
     """
-    text = trim_to_null(col(c))
+    text = col(text)
     parsed = None
     for fmt, shape in ORDER_DATE_FORMATS:
         attempt = F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))

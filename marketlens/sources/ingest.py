@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import trim_to_null
-from marketlens.functions.dates import parse_order_date
+from marketlens.functions.dates import parse_trimmed_order_date
 from marketlens.sources.versioned import VersionedTable
 
 ORDER_TEXT_COLUMNS = ("order_date", "status", "payment_status", "shipping_status",
@@ -31,13 +31,13 @@ def is_header_row(raw: DataFrame) -> F.Column:
 def normalize_web_orders(raw: DataFrame) -> DataFrame:
     """Row-by-row cleaning of the order feed (no shuffle; also usable on a stream).
 
-    Drops header rows, trims every text column (empty becomes NULL), parses order_ts and
-    spells the in-transit status the canonical way. Keeps the trimmed order_date text.
+    Trims every text column once (empty becomes NULL), drops header rows, parses order_ts
+    from the trimmed text and spells the in-transit status the canonical way.
     """
-    df = raw.filter(~is_header_row(raw))
-    df = df.withColumns({c: trim_to_null(c) for c in ORDER_TEXT_COLUMNS})
-    return df.withColumns({
-        "order_ts": parse_order_date("order_date"),
+    trimmed = raw.withColumns({c: trim_to_null(c) for c in ORDER_TEXT_COLUMNS})
+    rows = trimmed.filter(F.coalesce(F.col("order_date") != F.lit("order_date"), F.lit(True)))
+    return rows.withColumns({
+        "order_ts": parse_trimmed_order_date("order_date"),
         "shipping_status": F.when(F.col("shipping_status") == "in-transit", F.lit("in_transit"))
                             .otherwise(F.col("shipping_status")),
     })
