@@ -119,3 +119,46 @@ def test_reports_can_read_landed_clean_tables(spark, data_dir, scratch):
         spark.conf.unset(LANDED_ORDERS)
         spark.conf.unset(LANDED_CUSTOMERS)
     assert landed == direct
+
+
+def _split_feed(src: str, dest_table_dir: str, sort_col: str, parts: int) -> list:
+    """Create the feed folder and split the source table into ``parts`` time-ordered chunks."""
+    import os
+
+    import pyarrow.parquet as pq
+    table = pq.read_table(src).sort_by(sort_col)
+    os.makedirs(dest_table_dir, exist_ok=True)
+    size = -(-table.num_rows // parts)
+    return [table.slice(i * size, size) for i in range(parts)]
+
+
+def test_payment_alert_stream_resumes_across_files(spark, data_dir, scratch):
+    import pyarrow.parquet as pq
+    src = f"{data_dir}/sf0.01/payments.parquet"
+    feed_root = f"{scratch}/feed"
+    chunks = _split_feed(src, f"{feed_root}/payments.parquet", "payment_date", 3)
+    for i, chunk in enumerate(chunks[:2]):
+        pq.write_table(chunk, f"{feed_root}/payments.parquet/part-{i}.parquet")
+    out = f"{scratch}/out"
+    monitors.stream_payment_alerts(spark, feed_root, out).collect()
+    pq.write_table(chunks[2], f"{feed_root}/payments.parquet/part-2.parquet")
+    resumed = _rows(monitors.stream_payment_alerts(spark, feed_root, out))
+    assert resumed == _rows(alerts.evaluate_alerts(Tables(spark, f"{data_dir}/sf0.01").payments))
+
+
+def test_daily_revenue_stream_resumes_across_files(spark, data_dir, scratch):
+    import pyarrow.parquet as pq
+    src = f"{data_dir}/sf0.01/web_orders.parquet"
+    feed_root = f"{scratch}/feed"
+    chunks = _split_feed(src, f"{feed_root}/web_orders.parquet", "ingested_at", 3)
+    pq.write_table(chunks[0], f"{feed_root}/web_orders.parquet/part-0.parquet")
+    out = f"{scratch}/out"
+    monitors.stream_daily_revenue(spark, feed_root, out).collect()
+    for i, chunk in enumerate(chunks[1:], start=1):
+        pq.write_table(chunk, f"{feed_root}/web_orders.parquet/part-{i}.parquet")
+    resumed = _rows(monitors.stream_daily_revenue(spark, feed_root, out))
+    orders = Tables(spark, f"{data_dir}/sf0.01").orders.where(
+        (F.col("total_amount") > 0) & (F.col("ingested_at") <= F.col("order_ts") + F.expr("INTERVAL 7 DAYS")))
+    want = orders.groupBy(F.to_date("order_ts").alias("day")).agg(F.sum("total_amount").alias("revenue"),
+                                                                  F.count(F.lit(1)).alias("orders"))
+    assert resumed == _rows(want)
