@@ -14,13 +14,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every marketlens job relies on: UTC wall-clock timestamps, adaptive execution
-# (partition coalescing and skew-join splitting) and no web UI.
+# (partition coalescing and skew-join splitting), no web UI, and a short history of finished
+# jobs, stages and queries in the driver's status store, so a long-running reporting driver
+# that runs many reports does not slow down as that history grows.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
+    "spark.ui.retainedTasks": "10000",
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.sql.streaming.ui.enabled": "false",
+    "spark.sql.streaming.numRecentProgressUpdates": "20",
 }
 
 
