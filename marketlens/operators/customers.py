@@ -111,23 +111,29 @@ def quality_kpis(customers: DataFrame) -> DataFrame:
         "email_issues", "duplicate_groups", "duplicate_records")
 
 
-def dedup_merge(customers: DataFrame) -> DataFrame:
-    """Map every customer to the lowest id sharing its exact email (NULL emails map to themselves).
+def merge_duplicates(df: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Map every row to the lowest ``id_col`` sharing its exact ``key`` (NULL keys map to
+    themselves), with the group size.
 
-    The email groups are aggregated first (partial aggregation), then joined back on email,
-    so a single huge email group is split by adaptive skew-join handling rather than
-    gathered into one window partition.
+    The key groups are aggregated first (partial aggregation), then joined back on the key,
+    so a single huge group is split by adaptive skew-join handling rather than gathered into
+    one window partition.
     """
-    heads = (customers.where(F.col("email").isNotNull()).groupBy("email")
-             .agg(F.min("customer_id").alias("canonical_id"), F.count(F.lit(1)).alias("group_size")))
-    mapped = customers.select("customer_id", "email").join(heads, "email", "left")
+    heads = (df.where(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.min(id_col).alias("canonical_id"), F.count(F.lit(1)).alias("group_size")))
+    mapped = df.select(id_col, key).join(heads, key, "left")
     return mapped.select(
-        "customer_id",
-        F.coalesce("canonical_id", "customer_id").alias("canonical_id"),
-        F.coalesce(F.col("canonical_id") != F.col("customer_id"), F.lit(False)).alias("is_duplicate"),
+        id_col,
+        F.coalesce("canonical_id", id_col).alias("canonical_id"),
+        F.coalesce(F.col("canonical_id") != F.col(id_col), F.lit(False)).alias("is_duplicate"),
         F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"))
 
 
+def dedup_merge(customers: DataFrame) -> DataFrame:
+    """Map every customer to the lowest id sharing its exact email (NULL emails map to themselves)."""
+    return merge_duplicates(customers, "email", "customer_id")
+
+
 def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer (all customers): order count and revenue over orders with an amount."""
     per = (orders.where(F.col("total_amount").isNotNull() & F.col("customer_id").isNotNull())
@@ -181,6 +187,15 @@ def _score(ranked: DataFrame, n: int, r_edges, m_edges) -> DataFrame:
         F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
 
 
+def _edges(ranked: DataFrame, fn, *args):
+    """Recency and monetary edges computed concurrently (each is a few small Spark jobs)."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        r = pool.submit(fn, ranked, "recency", QUINTILES, *args)
+        m = pool.submit(fn, ranked, "monetary", QUINTILES, *args)
+        return r.result(), m.result()
+
+
 def rfm_scores(orders: DataFrame, as_of: datetime) -> DataFrame:
     """Quintile scores of recency (reversed), frequency and monetary, and their 3-digit code.
 
@@ -191,8 +206,7 @@ def rfm_scores(orders: DataFrame, as_of: datetime) -> DataFrame:
     """
     ranked = global_rank(rfm_base(orders, as_of), [F.col("frequency"), F.col("customer_id")], "_frank")
     n = ranked.count()
-    return _score(ranked, n, exact_quantiles(ranked, "recency", QUINTILES),
-                  exact_quantiles(ranked, "monetary", QUINTILES))
+    return _score(ranked, n, *_edges(ranked, exact_quantiles))
 
 
 def rfm_scores_approx(orders: DataFrame, as_of: datetime, accuracy: int = 1000) -> DataFrame:
@@ -203,8 +217,7 @@ def rfm_scores_approx(orders: DataFrame, as_of: datetime, accuracy: int = 1000)
     """
     ranked = global_rank(rfm_base(orders, as_of), [F.col("frequency"), F.col("customer_id")], "_frank")
     n = ranked.count()
-    return _score(ranked, n, approx_quantiles(ranked, "recency", QUINTILES, accuracy),
-                  approx_quantiles(ranked, "monetary", QUINTILES, accuracy))
+    return _score(ranked, n, *_edges(ranked, approx_quantiles, accuracy))
 
 
 def rfm_segment_rule(r: F.Column, m: F.Column) -> F.Column:

@@ -11,22 +11,26 @@ from marketlens.operators.overview import valid_orders
 
 
 def _orders_with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Valid orders aggregated per (customer, year) and joined to the customer's state and
-    country; aggregating first means the guest account reaches the join as a few rows."""
+    """Valid orders aggregated per (customer, year) and joined to the customer's city, state
+    and country; aggregating first means the guest account reaches the join as a few rows."""
     per = (valid_orders(orders).where(F.col("customer_id").isNotNull())
            .groupBy("customer_id", F.year("order_ts").alias("year"))
            .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))
-    return per.join(customers.select("customer_id", "state", "country"), "customer_id", "inner")
+    return per.join(customers.select("customer_id", "city", "state", "country"), "customer_id", "inner")
 
 
-def regional_performance(orders: DataFrame, customers: DataFrame, year: int, prior_year: int) -> DataFrame:
-    """Revenue, orders, customers and growth of ``year`` on ``prior_year`` per customer state,
-    labelled excellent (≥ 12 %), good (≥ 6 %) or fair."""
-    j = _orders_with_customer(orders, customers).where(F.col("state").isNotNull())
+def regional_performance(orders: DataFrame, customers: DataFrame, year: int, prior_year: int,
+                         level: str = "state") -> DataFrame:
+    """Revenue, orders, customers and growth of ``year`` on ``prior_year`` per customer
+    ``level`` (state, city or country), labelled excellent (≥ 12 %), good (≥ 6 %) or fair."""
+    if level not in ("state", "city", "country"):
+        raise ValueError(level)
+    j = _orders_with_customer(orders, customers).where(F.col(level).isNotNull()).withColumnRenamed(level, "_region")
+    j = j.drop(*[c for c in ("state", "city", "country") if c in j.columns]).withColumnRenamed("_region", level)
     zero = F.lit(0).cast("decimal(22,2)")
     # Per-customer partial sums are re-summed; the total fits the precision of one sum.
     money = "decimal(22,2)"
-    per = j.groupBy("state").agg(
+    per = j.groupBy(level).agg(
         F.sum("revenue").cast(money).alias("revenue"), F.sum("orders").cast("bigint").alias("orders"),
         F.countDistinct("customer_id").alias("customers"),
         F.coalesce(F.sum(F.when(F.col("year") == year, F.col("revenue"))), zero).cast(money).alias(f"revenue_{year}"),

@@ -230,3 +230,27 @@ def program_roi(customers: DataFrame, orders: DataFrame, ledger: DataFrame, poin
                     F.coalesce("points_expired", F.lit(0)).cast("bigint").alias("points_expired"),
                     cost.alias("program_cost"), liability.alias("points_liability"),
                     (rev - cost - liability).alias("net_value"), ratio(rev, cost).alias("roi"))
+
+
+def tier_retention(customers: DataFrame, orders: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
+    """Per loyalty tier: members, members ordering in the last ``days`` days, in the ``days``
+    before that, in both (retained), the retention rate and spend in the recent period.
+
+    Orders are reduced to one row per customer (flags and recent spend) before they meet
+    the members, so the guest account reaches the join as a single row.
+    """
+    cur_start, prev_start = as_of - timedelta(days=days), as_of - timedelta(days=2 * days)
+    ts = F.col("order_ts")
+    in_cur = (ts >= F.lit(cur_start)) & (ts < F.lit(as_of))
+    in_prev = (ts >= F.lit(prev_start)) & (ts < F.lit(cur_start))
+    per = (orders.where(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()
+                        & (ts >= F.lit(prev_start)) & (ts < F.lit(as_of)))
+           .groupBy("customer_id").agg(F.max(in_cur).alias("_cur"), F.max(in_prev).alias("_prev"),
+                                       F.sum(F.when(in_cur, F.col("total_amount"))).alias("_spend")))
+    m = members(customers).select("customer_id", "tier").join(per, "customer_id", "left")
+    agg = m.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("members"), count_if(F.col("_cur")).alias("active_recent"),
+        count_if(F.col("_prev")).alias("active_before"), count_if(F.col("_cur") & F.col("_prev")).alias("retained"),
+        F.coalesce(F.sum("_spend"), F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)").alias("recent_spend"))
+    return agg.select("tier", "members", "active_before", "active_recent", "retained",
+                      pct("retained", "active_before", zero=None).alias("retention_rate"), "recent_spend")

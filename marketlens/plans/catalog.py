@@ -149,3 +149,9 @@ def vendor_delivery_trend(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return vend.delivery_trend(t.vendor_profiles, t.products, t.order_lines.dropDuplicates(["order_item_id"]),
                                current_shipments(t.shipment_updates), t.return_requests)
+
+
+def product_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Map products sharing a SKU to the lowest product_id (the old-to-new product id map)."""
+    from marketlens.operators.customers import merge_duplicates
+    return merge_duplicates(Tables(spark, root).products, "sku", "product_id")

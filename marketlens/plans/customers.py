@@ -161,3 +161,9 @@ def customer_profile(spark: SparkSession, root: str, as_of: datetime = REPORT_AS
             .select("customer_id", "severity",
                     F.coalesce("issue_count", F.lit(0)).cast("int").alias("issue_count"),
                     F.coalesce("_email_group", "_name_group").alias("duplicate_group"), "segment", "rfm_segment"))
+
+
+def tier_retention(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, days: int = 90) -> DataFrame:
+    """Per loyalty tier: members ordering in both of the last two periods, and recent spend."""
+    t = Tables(spark, root)
+    return loyalty.tier_retention(t.customers, t.orders, as_of, days)

@@ -1351,3 +1351,25 @@ UNION ALL SELECT 'inventory_counts', 'reorder_point', '10', count(*), count_if(r
 UNION ALL SELECT 'return_requests', 'status', 'pending', count(*), count_if(status IS NULL) FROM return_requests
 UNION ALL SELECT 'vendor_profiles', 'status', 'active', count(*), count_if(status IS NULL) FROM vendor_profiles"""),
 })
+
+REFERENCE_SQL.update({
+    "product_dedup_merge": """
+SELECT p.product_id, coalesce(g.canonical_id, p.product_id) AS canonical_id,
+       coalesce(g.canonical_id <> p.product_id, FALSE) AS is_duplicate, coalesce(g.n, 1)::BIGINT AS group_size
+FROM products p LEFT JOIN (SELECT sku, min(product_id) AS canonical_id, count(*) AS n FROM products
+                           WHERE sku IS NOT NULL GROUP BY sku) g USING (sku)""",
+    "tier_retention": with_ctes(["clean_orders", "customers"], """
+, per AS (
+  SELECT customer_id,
+         bool_or(order_ts >= TIMESTAMP '2025-10-03') AS cur,
+         bool_or(order_ts < TIMESTAMP '2025-10-03') AS prev,
+         sum(total_amount) FILTER (WHERE order_ts >= TIMESTAMP '2025-10-03') AS spend
+  FROM orders WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL
+    AND order_ts >= TIMESTAMP '2025-07-05' AND order_ts < TIMESTAMP '2026-01-01'
+  GROUP BY customer_id)
+SELECT c.tier, count(*) AS members, count_if(per.prev) AS active_before, count_if(per.cur) AS active_recent,
+       count_if(per.cur AND per.prev) AS retained,
+       (100.0 * count_if(per.cur AND per.prev) / nullif(count_if(per.prev), 0))::DOUBLE AS retention_rate,
+       coalesce(sum(per.spend), 0)::DECIMAL(22,2) AS recent_spend
+FROM customers c LEFT JOIN per USING (customer_id) WHERE c.is_member GROUP BY c.tier"""),
+})
