@@ -51,13 +51,6 @@ def first_match(cases: Sequence[tuple[Column, object]], default: object = None)
     return expr.otherwise(default) if expr is not None else default
 
 
-def band_at_least(value: str | Column, bands: Sequence[tuple[float, str]], below: str) -> Column:
-    """Label by the first threshold the value reaches (thresholds high to low); NULL stays NULL."""
-    v = col(value)
-    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(
-        first_match([(v >= t, label) for t, label in bands], below))
-
-
 def count_if(cond: Column) -> Column:
     """Rows where ``cond`` is true (NULL counts as false); 0 on empty input."""
     return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
@@ -96,12 +89,6 @@ def top_k(df: DataFrame, order: Iterable[Column], k: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def share_of_total(value: str | Column, partition: Sequence[str] = ()) -> Column:
-    """100 × value ÷ the sum of value over the (small, already aggregated) frame."""
-    w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    return pct(col(value), F.sum(col(value)).over(w))
-
-
 def non_null_cells(columns: Iterable[str]) -> Column:
     """Number of non-null cells among ``columns`` in one row."""
     total = F.lit(0)

@@ -48,3 +48,20 @@ def test_status_filters_reach_the_payment_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(risk_status)]" in plan
     plan = _plan(operations.payment_failure_summary(spark, f"{data_dir}/sf0.001"))
     assert "EqualTo(status,failed)" in plan
+
+
+def _window_specs(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "windowspecdefinition" in line]
+
+
+def test_trailing_counts_partition_by_customer_and_day_chunk(spark, data_dir):
+    plan = _plan(operations.velocity_check(spark, f"{data_dir}/sf0.001"))
+    specs = _window_specs(plan)
+    assert specs and all("customer_id" in s and "_c" in s for s in specs)
+
+
+def test_running_balance_partitions_by_position_and_day(spark, data_dir):
+    from marketlens.plans import catalog
+    plan = _plan(catalog.movement_ledger(spark, f"{data_dir}/sf0.001"))
+    specs = [s for s in _window_specs(plan) if "_before_moves" in s or "quantity" in s]
+    assert specs and any("_chunk" in s for s in specs)
