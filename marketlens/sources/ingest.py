@@ -116,9 +116,14 @@ def land(df: DataFrame, table_dir: str) -> str:
 
 
 def land_web_orders(raw: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the clean order table and the quarantine under ``out_dir``; return both folders."""
+    """Write the clean order table and the quarantine under ``out_dir``; return both folders.
+
+    The clean table is range-partitioned and sorted by order time, so each file and row group
+    covers a narrow time span and date-window reports skip the rest by Parquet statistics.
+    """
     clean, quarantine = _split_orders(normalize_web_orders(raw))
-    return land(clean, f"{out_dir}/orders"), land(quarantine, f"{out_dir}/orders_quarantine")
+    clustered = clean.repartitionByRange("order_ts").sortWithinPartitions("order_ts", "order_id")
+    return land(clustered, f"{out_dir}/orders"), land(quarantine, f"{out_dir}/orders_quarantine")
 
 
 def land_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
