@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -248,13 +249,19 @@ def fraud_risk_model(spark: SparkSession, root: str, out_dir: str | None = None)
     area under the ROC curve, and score every payment."""
     from marketlens.operators import fraud_model
     d = _dir(spark, "fraud_risk_model", out_dir)
-    feats = fraud_model.features(Tables(spark, root).payments)
-    train, held = fraud_model.split(feats)
-    model = fraud_model.fit(train)
-    run = _run_folder(d, "model")
-    model.write().save(f"{run}/pipeline")
-    auc = fraud_model.holdout_auc(model, held)
-    spark.createDataFrame([(float(auc), train.count(), held.count())],
-                          "holdout_auc double, train_rows bigint, holdout_rows bigint"
-                          ).coalesce(1).write.mode("errorifexists").json(f"{run}/metrics")
-    return spark.read.parquet(ingest.land(fraud_model.score(model, feats), f"{d}/scores"))
+    # Features feed training, evaluation and scoring; keep them for this job (recomputed from
+    # the scan if an executor holding them is lost).
+    feats = fraud_model.features(Tables(spark, root).payments).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, held = fraud_model.split(feats)
+        model = fraud_model.fit(train)
+        run = _run_folder(d, "model")
+        model.write().save(f"{run}/pipeline")
+        auc = fraud_model.holdout_auc(model, held)
+        spark.createDataFrame([(float(auc), train.count(), held.count())],
+                              "holdout_auc double, train_rows bigint, holdout_rows bigint"
+                              ).coalesce(1).write.mode("errorifexists").json(f"{run}/metrics")
+        scores = ingest.land(fraud_model.score(model, feats), f"{d}/scores")
+    finally:
+        feats.unpersist()
+    return spark.read.parquet(scores)
