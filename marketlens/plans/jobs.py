@@ -254,14 +254,22 @@ def fraud_risk_model(spark: SparkSession, root: str, out_dir: str | None = None)
     feats = fraud_model.features(Tables(spark, root).payments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, held = fraud_model.split(feats)
-        model = fraud_model.fit(train)
+        labels = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("fraud")).first()
         run = _run_folder(d, "model")
-        model.write().save(f"{run}/pipeline")
-        auc = fraud_model.holdout_auc(model, held)
-        spark.createDataFrame([(float(auc), train.count(), held.count())],
+        if labels["n"] and 0 < labels["fraud"] < labels["n"]:
+            model = fraud_model.fit(train)
+            model.write().save(f"{run}/pipeline")
+            auc = float(fraud_model.holdout_auc(model, held)) if held.select("label").distinct().count() == 2 else None
+            scored = fraud_model.score(model, feats)
+        else:
+            # Nothing to learn from (no labels, or one class only): score with the labelled base rate.
+            auc = None
+            base = float(labels["fraud"]) / labels["n"] if labels["n"] else None
+            scored = feats.select("payment_id", F.lit(base).cast("double").alias("fraud_probability"))
+        spark.createDataFrame([(auc, int(labels["n"] or 0), held.count())],
                               "holdout_auc double, train_rows bigint, holdout_rows bigint"
                               ).coalesce(1).write.mode("errorifexists").json(f"{run}/metrics")
-        scores = ingest.land(fraud_model.score(model, feats), f"{d}/scores")
+        scores = ingest.land(scored, f"{d}/scores")
     finally:
         feats.unpersist()
     return spark.read.parquet(scores)
