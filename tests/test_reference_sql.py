@@ -46,19 +46,28 @@ def _sorted(rows):
                   key=lambda r: tuple((0, "") if x is None else (1, str(x)) for x in r))
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in glob.glob(f"{data_dir}/sf0.01/*.parquet"):
-        con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
-    return con
+_CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
 
 
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every table of ``folder`` registered as a view."""
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone='UTC'")
+        for f in glob.glob(f"{folder}/*.parquet"):
+            con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, data_dir, duck, name):
-    df = plan(name)(spark, f"{data_dir}/sf0.01")
-    expected = duck.execute(REFERENCE_SQL[name])
+def test_matches_reference_sql(spark, data_dir, name, tables):
+    folder = os.path.join(data_dir, tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {tables} tables")
+    df = plan(name)(spark, folder)
+    expected = duck(folder).execute(REFERENCE_SQL[name])
     assert [c[0] for c in expected.description] == df.columns
     want = _sorted(expected.fetchall())
     got = _sorted(df.collect())
