@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.jaccard_join import similar_documents
+from marketlens.llm.line_dedup import drop_repeated_lines
+from marketlens.llm.packing import pack_documents
+from marketlens.llm.source_mix import mix_sources
+from marketlens.llm.toxicity import fit, score_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,3 +22,31 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(_table(spark, root, "documents"), width=3, threshold=Fraction(9, 10))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Documents as token pieces in sequences of 2048; the tokenizer's folder is in TOKENIZER_DIR."""
+    tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    return pack_documents(_table(spark, root, "documents"), tokenizer)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a training mix takes of each document, with sources weighing 1, 2 and 3 in turn."""
+    return mix_sources(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that three or more documents share, as counts and a digest."""
+    kept = drop_repeated_lines(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _held_out():
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from labels of two thirds of the ids; the rest is held out."""
+    docs = _table(spark, root, "documents")
+    model = fit(docs, _table(spark, root, "labels").where(~_held_out()))
+    return score_toxicity(docs.select("doc_id", "text"), model).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
