@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +46,16 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _fingerprint(links: DataFrame) -> tuple[int, int]:
     row = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
     return int(row[0]), int(row[1] or 0)
+
+
+def smallest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Smallest index that each of ``n`` nodes reaches over the links (i, j), for one task's share."""
+    first = np.arange(n)
+    while True:
+        before = first.copy()
+        least = np.minimum(first[i], first[j])
+        np.minimum.at(first, i, least)
+        np.minimum.at(first, j, least)
+        first = first[first]
+        if (first == before).all():
+            return first

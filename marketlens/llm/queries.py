@@ -8,11 +8,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.archives import read_archives, write_archives
+from marketlens.llm.embedding_dedup import near_vectors
 from marketlens.llm.jaccard_join import similar_documents
 from marketlens.llm.line_dedup import drop_repeated_lines
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.passage_dedup import drop_repeated_passages
 from marketlens.llm.source_mix import mix_sources
+from marketlens.llm.storage import stored
+from marketlens.llm.token_counts import count_tokens, ranked_pieces
 from marketlens.llm.toxicity import fit, score_toxicity
+from marketlens.llm.vector_search import top_matches, whole_parts
+from marketlens.session import new_run_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +57,33 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = fit(docs, _table(spark, root, "labels").where(~_held_out()))
     return score_toxicity(docs.select("doc_id", "text"), model).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Web pages as read back from WARC archives written for this run."""
+    path = f"{new_run_dir(spark, 'archives')}/warc"
+    write_archives(_table(spark, root, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def token_counts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Number of unigram tokens of every document; the vocabulary's folder is in TOKENIZER_DIR."""
+    pieces = ranked_pieces(vocabulary or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return count_tokens(_table(spark, root, "documents"), pieces).select("doc_id", "n_tokens")
+
+
+def top_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner product for every vec_id divisible by 50."""
+    parts = stored(whole_parts(_table(spark, root, "embeddings")), "search")
+    return top_matches(parts, parts.where(F.col("vec_id") % 50 == 0))
+
+
+def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without passages of 400 bytes that occur elsewhere too, as counts and a digest."""
+    kept = drop_repeated_passages(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return near_vectors(_table(spark, root, "embeddings"))
