@@ -115,11 +115,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     taken = stored(numbered.join(plan, ["place", "size"]).withColumn("copies", copies)
                    .withColumn("taken", F.col("copies") * F.col("size")).drop("given", "n"), "mix")
 
-    totals = taken.groupBy("place").agg((F.round(F.first("target")) - F.sum("taken")).cast("long").alias("missing"))
-    room = F.when(F.col("missing") > 0, F.col("size") * max_repeat - F.col("taken")).otherwise(F.col("taken"))
-    mended = (taken.join(totals, "place").where("missing <> 0").groupBy("place")
-              .agg(F.max(F.struct(room.alias("room"), "size", "rank", "missing")).alias("at"))
-              .select("place", "at.size", "at.rank", (F.signum("at.missing") * F.least(F.abs("at.missing"), "at.room")).cast("long").alias("part")))
+    room = lambda words: F.max(F.struct(words.alias("room"), "size", "rank"))
+    totals = taken.groupBy("place").agg((F.round(F.first("target")) - F.sum("taken")).cast("long").alias("missing"),
+                                        room(F.col("size") * max_repeat - F.col("taken")).alias("more"), room(F.col("taken")).alias("less"))
+    mended = (totals.where("missing <> 0").withColumn("at", F.when(F.col("missing") > 0, F.col("more")).otherwise(F.col("less")))
+              .select("place", "at.size", "at.rank", (F.signum("missing") * F.least(F.abs("missing"), "at.room")).cast("long").alias("part")))
     return (taken.join(mended, ["place", "size", "rank"], "left")
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("taken") + F.coalesce("part", F.lit(0))).alias("taken")))
