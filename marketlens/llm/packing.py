@@ -8,9 +8,10 @@ then find their places by their length and their number within it, in parallel.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,41 +21,30 @@ from pyspark.sql import functions as F
 from marketlens.llm.storage import stored
 from marketlens.llm.tables import rank_in_groups
 
-MEMO = 1 << 18
-# White space around a single space, where words cannot be encoded one by one.
-RUN = re.compile(r"\s (?:\s|\Z)")
+# Where byte-level BPE splits a text before merging.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class WordwiseEncoder:
-    """Encodes texts with a byte-level BPE tokenizer and remembers the words it has seen.
+@lru_cache(maxsize=2)
+def byte_encoder(path: str):
+    """A fast encoder with the vocabulary of a byte-level BPE file of the tokenizers library.
 
-    Such a tokenizer never joins a word with the space-led word after it, so each can be encoded
-    alone. Texts with runs of white space are encoded whole.
+    The file writes each byte as a printable character: itself where it is one, else the next free
+    one from code point 256 on. Its merges must be in the order of the ids that they make.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.memo: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Token ids of each text as unsigned little-endian 32-bit numbers."""
-        for text in texts:
-            if RUN.search(text):
-                yield self._encode([text])[0]
-                continue
-            first, *rest = text.split(" ")
-            new = list({word for word in rest if word not in self.memo})
-            if len(self.memo) + len(new) > MEMO:
-                self.memo.clear()
-                new = list(set(rest))
-            if new:
-                self.memo.update(zip(new, self._encode([f" {word}" for word in new])))
-            yield b"".join([*(self._encode([first]) if first else []), *map(self.memo.__getitem__, rest)])
+    import tiktoken
+    with open(path, encoding="utf-8") as file:
+        kept = json.load(file)
+    vocabulary, merges = kept["model"]["vocab"], kept["model"]["merges"]
+    made = [vocabulary["".join(merge if isinstance(merge, list) else merge.split(" "))] for merge in merges]
+    if made != sorted(made) or (kept["pre_tokenizer"] or {}).get("type") != "ByteLevel" or kept["pre_tokenizer"].get("add_prefix_space"):
+        raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    special = {token["content"]: token["id"] for token in kept["added_tokens"]}
+    ranks = {bytes(of[char] for char in token): rank for token, rank in vocabulary.items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -64,13 +54,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     length and ids_crc32 per piece. A null text counts as empty, so each row gives a piece.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(tokenizer)
-        end = np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = byte_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            texts = ["" if text is None else text for text in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
-                ids += end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 bounds = [0, *range((total - 1) % length + 1, total + 1, length)]
                 rows += [(doc_id, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for piece, (a, b) in enumerate(zip(bounds, bounds[1:]))]
