@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.archives import read_archives, write_archives
@@ -48,15 +48,16 @@ def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def _held_out():
+def held_out() -> Column:
+    """Whether a doc_id belongs to the third whose labels are kept for testing."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from labels of two thirds of the ids; the rest is held out."""
     docs = _table(spark, root, "documents")
-    model = fit(docs, _table(spark, root, "labels").where(~_held_out()))
-    return score_toxicity(docs.select("doc_id", "text"), model).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+    model = fit(docs, _table(spark, root, "labels").where(~held_out()))
+    return score_toxicity(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
