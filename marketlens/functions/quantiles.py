@@ -16,6 +16,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.ranking import global_rank
+
+# Brackets of a larger share of all rows are not fetched; the rows are ranked where they are instead.
+MAX_BRACKET = 0.02
+
 DEFAULT_ACCURACY = 100_000
 
 
@@ -72,9 +77,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
             n = count
         targets = _targets(n, probs)
         pending = [i for i in range(len(probs)) if i not in resolved]
-        if eps >= 1.0:
-            for i in pending:
-                brackets[i] = [None, None]
+        if eps > MAX_BRACKET:
+            ranks = sorted({r for i in pending for r in targets[i][:2]})
+            found = {r["rank"] - 1: r["v"] for r in global_rank(values, [F.col("v")]).where(F.col("rank").isin([r + 1 for r in ranks])).collect()}
+            resolved |= {i: _interpolate(found[targets[i][0]], found[targets[i][1]], targets[i][2]) for i in pending}
+            break
         band_key = None
         sums = []
         for i in pending:

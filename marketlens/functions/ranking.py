@@ -7,8 +7,8 @@ third of all rows, sends all of those rows to one task. The helpers here split t
   adds the row counts of the earlier partitions (a table with one row per partition).
 * ``chunked_running_sum`` cuts each key's sequence into chunks, sums each chunk, takes running
   offsets over the small chunk table and adds a running sum inside each chunk.
-* ``trailing_count`` counts rows in a trailing time window per key; each key's rows are cut
-  into day chunks and every chunk also sees the rows of the window length just before it.
+* ``trailing_count`` counts rows in a trailing time window per key with a running sum of arrivals
+  and departures, in chunks of the window's length.
 """
 
 from __future__ import annotations
@@ -75,28 +75,24 @@ def chunked_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def trailing_count(df: DataFrame, key: str, ts: str, window_micros: int, counted: Column | None = None,
-                   out_col: str = "recent", chunk_micros: int = 86_400_000_000,
-                   lower_inclusive: bool = False) -> DataFrame:
+                   out_col: str = "recent", lower_inclusive: bool = False) -> DataFrame:
     """For each row, how many rows of the same ``key`` (where ``counted`` holds) have a time in
     (ts − window, ts] (or [ts − window, ts] when ``lower_inclusive``), the row itself included
     if counted.
 
-    Rows are cut into chunks of ``chunk_micros`` (one day by default) per key, so a key with a
-    huge share of rows is spread over many tasks. Each chunk also receives, as context only,
-    the rows of the preceding window length, so counts are exact at chunk edges.
+    Every counted row adds one when it happens and takes it back when it leaves the window, so a
+    running sum gives all counts in one pass, however many rows a key has. Time is cut into
+    chunks of the window's length, which spreads a key with a huge share of rows over many
+    tasks; each chunk also receives the counted rows of the one before.
     """
-    if window_micros > chunk_micros:
-        raise ValueError("window must not exceed the chunk length")
     counted = F.lit(True) if counted is None else counted
-    base = (df.withColumn("_t", F.unix_micros(F.col(ts).cast("timestamp")))
-            .withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_micros)).cast("bigint"))
-            .withColumn("_counted", F.coalesce(counted, F.lit(False))))
-    members = base.withColumn("_member", F.lit(True))
-    context = (base.filter(F.col("_counted") & (F.col("_t") >= (F.col("_c") + 1) * chunk_micros - window_micros))
-               .withColumn("_c", F.col("_c") + 1).withColumn("_member", F.lit(False)))
-    both = members.unionByName(context)
-    low = -window_micros if lower_inclusive else -(window_micros - 1)
-    w = Window.partitionBy(key, "_c").orderBy("_t").rangeBetween(low, 0)
-    counted_rows = F.sum(F.when(F.col("_counted"), 1).otherwise(0)).over(w)
-    return (both.withColumn(out_col, counted_rows.cast("bigint")).filter(F.col("_member"))
-            .drop("_t", "_c", "_counted", "_member"))
+    rows = (df.withColumn("_t", F.unix_micros(F.col(ts).cast("timestamp")))
+            .withColumn("_c", F.floor(F.col("_t") / F.lit(window_micros)).cast("bigint"))
+            .withColumn("_change", F.coalesce(counted, F.lit(False)).cast("int")).withColumn("_member", F.lit(True)))
+    arrive, leave = F.col("_t"), F.col("_t") + F.lit(window_micros + int(lower_inclusive))
+    before = (rows.where("_change = 1")
+              .withColumn("_e", F.explode(F.array(F.struct(arrive.alias("t"), F.lit(1).alias("n")), F.struct(leave.alias("t"), F.lit(-1).alias("n")))))
+              .select(key, (F.col("_c") + 1).alias("_c"), F.col("_e.t").alias("_t"), F.col("_e.n").alias("_change"), F.lit(False).alias("_member")))
+    upto = Window.partitionBy(key, "_c").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    return (rows.unionByName(before, allowMissingColumns=True).withColumn(out_col, F.sum("_change").over(upto).cast("bigint"))
+            .where("_member").drop("_t", "_c", "_change", "_member"))

@@ -60,10 +60,16 @@ MAX_ERROR_RATE, MIN_COMPLETENESS, MIN_ACCURACY = 0.05, 0.95, 0.98
 GRADES = ((0.95, "excellent"), (0.85, "good"), (0.70, "fair"), (0.50, "poor"))
 
 
-def audited_rows(name: str, raw: DataFrame) -> DataFrame:
-    """Stored rows with exact repeats collapsed; order-feed header rows are left out."""
+def audited_rows(name: str, raw: DataFrame, *wanted: Column) -> DataFrame:
+    """The ``wanted`` columns of stored rows, exact repeats once; order-feed header rows are left out.
+
+    Repeats are told by two hashes of the whole row, so only these and ``wanted`` are shuffled.
+    """
     df = raw.filter(~is_header_row(raw)) if name == "web_orders" else raw
-    return df.dropDuplicates()
+    # Hashes skip nulls, so which cells are null is hashed with them.
+    cells = [F.col(c) for c in df.columns] + [F.col(c).isNull() for c in df.columns]
+    row = F.struct(F.xxhash64(*cells).alias("a"), F.hash(*reversed(cells)).alias("b"))
+    return df.select(row.alias("_row"), *wanted).dropDuplicates(["_row"]).drop("_row")
 
 
 def table_row_stats(tables: dict[str, DataFrame]) -> DataFrame:
@@ -98,9 +104,7 @@ def orphan_keys(child: DataFrame, child_col: str, child_key: Column, parent_keys
 
 def orphan_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Null and dangling foreign keys for every child-to-parent reference of the data model."""
-    rows = {name: audited_rows(name, tables[name]) for name in
-            ("web_orders", "shoppers", "order_lines", "products", "payments", "shipment_updates", "return_requests",
-             "stock_movements", "vendor_profiles", "points_ledger")}
+    rows = tables
     order_ids = rows["web_orders"].select("order_id")
     refs = [
         ("web_orders", "customer_id", rows["shoppers"].select("customer_id"), "shoppers.customer_id"),
@@ -115,7 +119,7 @@ def orphan_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
         ("points_ledger", "member_id", rows["shoppers"].select(F.col("loyalty.member_id").alias("member_id")),
          "shoppers.loyalty.member_id"),
     ]
-    parts = [orphan_keys(rows[t], f"{t}.{c}", F.col(c), parent, pcol) for t, c, parent, pcol in refs]
+    parts = [orphan_keys(audited_rows(t, rows[t], F.col(c)), f"{t}.{c}", F.col(c), parent, pcol) for t, c, parent, pcol in refs]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -143,9 +147,9 @@ def constraint_audit(tables: dict[str, DataFrame], rules=SCHEMA_RULES) -> DataFr
     """Rows checked and violations per rule; one conditional aggregate per table."""
     parts = []
     for table, table_rules in _rules_by_table(rules).items():
-        rows = audited_rows(table, tables[table])
+        rows = audited_rows(table, tables[table], *[r.violated().alias(f"v{i}") for i, r in enumerate(table_rules)])
         one = rows.agg(F.count(F.lit(1)).alias("rows_checked"),
-                       *[count_if(r.violated()).alias(f"v{i}") for i, r in enumerate(table_rules)])
+                       *[count_if(F.col(f"v{i}")).alias(f"v{i}") for i in range(len(table_rules))])
         parts.append(one.select(F.explode(F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(r.column).alias("column_name"), F.lit(r.kind).alias("rule"),
                      F.col("rows_checked"), F.col(f"v{i}").alias("violations"))
@@ -157,11 +161,11 @@ def quality_gate(tables: dict[str, DataFrame], rules=SCHEMA_RULES) -> DataFrame:
     """Per audited table: error rate, completeness and accuracy, pass/fail and a grade."""
     parts = []
     for table, table_rules in _rules_by_table(rules).items():
-        rows = audited_rows(table, tables[table])
         bad = reduce(lambda a, b: a | b, [r.violated() for r in table_rules])
-        cols = rows.columns
-        one = rows.agg(F.count(F.lit(1)).alias("row_count"), count_if(bad).alias("bad_rows"),
-                       F.coalesce(F.sum(non_null_cells(cols)), F.lit(0)).alias("_cells"))
+        cols = tables[table].columns
+        rows = audited_rows(table, tables[table], bad.alias("bad"), non_null_cells(cols).alias("cells"))
+        one = rows.agg(F.count(F.lit(1)).alias("row_count"), count_if(F.col("bad")).alias("bad_rows"),
+                       F.coalesce(F.sum("cells"), F.lit(0)).alias("_cells"))
         error = ratio("bad_rows", "row_count")
         parts.append(one.select(
             F.lit(table).alias("table_name"), "row_count", "bad_rows", error.alias("error_rate"),

@@ -64,32 +64,22 @@ def recent_daily_sales(lines: DataFrame, orders: DataFrame, as_of: datetime, day
 
 
 def low_stock_alerts(stock: DataFrame, lines: DataFrame, orders: DataFrame, as_of: datetime,
-                     days: int = 30, limit_per_status: dict | None = None) -> DataFrame:
+                     days: int = 30) -> DataFrame:
     """Critical and low positions with recent daily sales, days of stock left and the action.
 
     Sales are aggregated per product before they meet the positions, so a product on a huge
-    share of order lines adds one row to the join. ``limit_per_status`` optionally caps the
-    list per status (the page shows 15 critical and 10 low); by default every alert is kept.
+    share of order lines adds one row to the join.
     """
     sales = recent_daily_sales(lines, orders, as_of, days)
     alerts = (stock.where(F.col("status").isin("critical", "low")).join(sales, "product_id", "left")
               .withColumn("daily_avg_sales", F.coalesce("daily_avg_sales", F.lit(0.0))))
     days_left = F.when(F.col("daily_avg_sales") == 0, F.lit(None)).otherwise(
         F.greatest(F.lit(1), F.floor(F.col("stock") / F.col("daily_avg_sales"))).cast("bigint"))
-    out = alerts.select(
+    return alerts.select(
         "product_id", "warehouse_id", "stock", "reorder_point", "daily_avg_sales", days_left.alias("days_remaining"),
         F.col("status").alias("severity"),
         F.when(F.col("status") == "critical", "Emergency reorder required").otherwise("Place standard reorder")
         .alias("suggested_action"))
-    if limit_per_status:
-        capped = None
-        for status, n in limit_per_status.items():
-            part = top_k(out.where(F.col("severity") == status),
-                         [F.col("stock").asc(), F.col("product_id").asc(), F.col("warehouse_id").asc()], n, "_n")
-            capped = part if capped is None else capped.unionByName(part)
-        rest = out.where(~F.col("severity").isin(*limit_per_status))
-        out = capped.drop("_n").unionByName(rest)
-    return out
 
 
 def movement_ledger(movements: DataFrame, counts: DataFrame, opening_date: date) -> DataFrame:

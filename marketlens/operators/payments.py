@@ -33,17 +33,16 @@ def failure_summary(payments: DataFrame) -> DataFrame:
 
 
 def chargeback_summary(payments: DataFrame) -> DataFrame:
-    """Chargebacks by status and amount per reason, plus an 'ALL' row (a rollup)."""
+    """Chargebacks by status and amount per reason, plus an 'ALL' row, also when there are none."""
     cb = payments.where(F.col("chargeback").isNotNull()).select(
         F.col("chargeback.reason").alias("reason"), F.col("chargeback.status").alias("cb_status"),
         F.col("chargeback.amount").alias("cb_amount"))
-    rolled = cb.rollup("reason").agg(
-        F.grouping("reason").alias("_all"), F.count(F.lit(1)).alias("chargebacks"),
+    figures = [
+        F.count(F.lit(1)).alias("chargebacks"),
         count_if(F.col("cb_status") == "disputed").alias("disputed"), count_if(F.col("cb_status") == "won").alias("won"),
         count_if(F.col("cb_status") == "lost").alias("lost"),
-        F.coalesce(F.sum("cb_amount"), F.lit(0).cast("decimal(22,2)")).alias("amount"))
-    return rolled.select(F.when(F.col("_all") == 1, F.lit("ALL")).otherwise(F.col("reason")).alias("reason"),
-                         "chargebacks", "disputed", "won", "lost", "amount")
+        F.coalesce(F.sum("cb_amount"), F.lit(0).cast("decimal(22,2)")).alias("amount")]
+    return cb.groupBy("reason").agg(*figures).unionByName(cb.agg(*figures).withColumn("reason", F.lit("ALL")))
 
 
 def method_summary(payments: DataFrame) -> DataFrame:

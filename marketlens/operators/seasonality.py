@@ -16,8 +16,6 @@ SEASONS = ((2, "Winter"), (5, "Spring"), (8, "Summer"), (10, "Fall"), (12, "Holi
 HOLIDAYS = (("new_year", (1, 1), (1, 3)), ("valentines", (2, 10), (2, 14)), ("back_to_school", (8, 1), (8, 31)),
             ("black_friday", (11, 24), (11, 30)), ("holiday_season", (12, 1), (12, 24)))
 
-# Approximate distinct counts below this are replaced by exact counts.
-EXACT_BELOW = 100
 
 
 def monthly_series(orders: DataFrame) -> DataFrame:
@@ -141,22 +139,15 @@ def seasonal_forecast(monthly: DataFrame, horizon: int = 12, base_year: int = 20
                         (forecast + 1.96 * sd).alias("upper"))
 
 
-def monthly_customers_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Monthly revenue and orders (exact) with a HyperLogLog estimate of distinct customers.
+def monthly_customers_approx(orders: DataFrame, precision: int = 14) -> DataFrame:
+    """Monthly revenue and orders (exact) with a sketched count of distinct customers.
 
-    With relative standard deviation 1 % an estimate is within 5 % with overwhelming
-    probability; months whose estimate is small are recounted exactly (a tiny second pass
-    over only those months' orders), so small counts are exact.
+    A HyperLogLog sketch of 2 ** ``precision`` buckets errs by under 1 %. It keeps a list of what it
+    has seen until that no longer fits, so small months come out exact.
     """
     v = valid_orders(orders).select(F.year("order_ts").alias("year"), F.month("order_ts").alias("month"),
                                     "total_amount", "customer_id")
-    per = v.groupBy("year", "month").agg(
+    return v.groupBy("year", "month").agg(
         F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("_estimate"))
-    # One row per month at most, so the list of months to recount is always small.
-    small = per.where(F.col("_estimate") < 2 * EXACT_BELOW).select("year", "month")
-    exact = (v.join(F.broadcast(small), ["year", "month"], "left_semi").groupBy("year", "month")
-             .agg(F.countDistinct("customer_id").alias("_exact")))
-    return (per.join(exact, ["year", "month"], "left")
-            .select("year", "month", "revenue", "orders",
-                    F.coalesce("_exact", "_estimate").cast("bigint").alias("customers_estimate")))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)), F.lit(0)).cast("bigint")
+        .alias("customers_estimate"))

@@ -17,7 +17,7 @@ CURRENT_COLUMNS = ("shipment_id", "order_id", "status", "updated_at", "first_upd
                    "shipping_cost", "weight_kg", "address_validated")
 
 
-def _summarize(updates: DataFrame) -> DataFrame:
+def summarize_updates(updates: DataFrame) -> DataFrame:
     """Per shipment: latest state, first update, distinct update times, latest delivery, and
     whether any update reported a delay or exception (internal merge form)."""
     return updates.groupBy("shipment_id").agg(
@@ -29,18 +29,14 @@ def _summarize(updates: DataFrame) -> DataFrame:
         F.max(F.col("status") == "delayed").alias("had_delay"))
 
 
-def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of status updates into the current-shipments state (internal form).
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Merge the summaries of any batches of status updates into one row per shipment.
 
     Order-independent and idempotent: latest-by-time, minimum, set union and maximum all give
-    the same answer whatever the batch order, and re-merging a batch changes nothing. The
+    the same answer whatever the batch order, and a batch merged twice changes nothing. The
     update-time set is per shipment, so it stays as small as the shipment's status history.
     """
-    summary = _summarize(batch)
-    if current is None:
-        return summary
-    both = current.unionByName(summary)
-    return both.groupBy("shipment_id").agg(
+    return summaries.groupBy("shipment_id").agg(
         F.max_by("latest", "latest.updated_at").alias("latest"),
         F.min("first_update_at").alias("first_update_at"),
         F.array_distinct(F.flatten(F.collect_list("update_times"))).alias("update_times"),
@@ -62,7 +58,7 @@ def publish_current(state: DataFrame, with_flags: bool = False) -> DataFrame:
 
 def current_shipments(updates: DataFrame, with_flags: bool = False) -> DataFrame:
     """Each shipment's latest known state from the whole feed (one merge)."""
-    return publish_current(merge_current(None, updates), with_flags)
+    return publish_current(summarize_updates(updates), with_flags)
 
 
 def shipping_kpis(current: DataFrame) -> DataFrame:

@@ -15,11 +15,6 @@ STOCK_COLUMNS = ("product_id", "warehouse_id", "category", "count_date", "system
                  "variance", "value_impact", "reorder_point", "reorder_qty", "status")
 
 
-def product_quality_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Every catalog product with data problems and its severity."""
-    return prod.quality_audit(Tables(spark, root).products)
-
-
 def product_quality_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Clean share, missing descriptions and price problems."""
     return prod.quality_kpis(Tables(spark, root).products)

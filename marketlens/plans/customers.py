@@ -12,11 +12,6 @@ from marketlens.plans import REPORT_AS_OF
 from marketlens.sources.tables import Tables
 
 
-def customer_quality_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Every customer with contact-data issues, the issues in order and the severity."""
-    return cust.quality_audit(Tables(spark, root).customers)
-
-
 def customer_quality_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Clean share, email problems and duplicate-group totals."""
     return cust.quality_kpis(Tables(spark, root).customers)

@@ -8,20 +8,21 @@ upsert from its last complete version.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import customers as cust, overview, shipping
+from marketlens.operators import customers as cust, overview, products, shipping
 from marketlens.plans import REPORT_AS_OF
 from marketlens.session import new_run_dir
 from marketlens.sources import ingest
 from marketlens.sources.schemas import schema
 from marketlens.sources.tables import Tables, table_path
-from marketlens.sources.versioned import VersionedTable
 
 
 def _dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -50,34 +51,29 @@ def ingest_order_lines(spark: SparkSession, root: str, out_dir: str | None = Non
     return spark.read.parquet(clean)
 
 
-def upsert_shipments(spark: SparkSession, state_dir: str, batches: dict[str, DataFrame]) -> DataFrame:
-    """Merge named batches of carrier updates into the persistent current-shipments state.
+def upsert_shipments(spark: SparkSession, state_dir: str, batches: Iterable[DataFrame]) -> DataFrame:
+    """Merge batches of carrier updates into the persistent current-shipments state.
 
-    Batches already recorded in the latest complete version are skipped; each merge writes
-    a new version, so a stop between batches loses nothing and repeats nothing.
+    Each batch adds its summary, one row per shipment, to the state; summaries are merged when
+    the state is read. A batch may come late, grow or be applied again after a stop: merging it
+    twice changes nothing, so none is ever skipped.
     """
-    table = VersionedTable(spark, state_dir)
-    applied = table.applied()
-    for name, batch in batches.items():
-        if name in applied:
-            continue
-        merged = shipping.merge_current(table.read(), batch)
-        applied = applied | {name}
-        table.commit(merged, applied)
-    state = table.read()
-    if state is None:
-        state = shipping.merge_current(None, spark.createDataFrame([], schema("shipment_updates")))
-    return shipping.publish_current(state)
-
-
-def shipment_status_upsert(spark: SparkSession, root: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the carrier feed into the current-shipments table in ``batches`` slices applied
-    newest-first (out of order on purpose); the result equals a single merge."""
+    for batch in batches:
+        shipping.summarize_updates(batch).write.mode("append").parquet(state_dir)
+    if not _exists(spark, state_dir):
+        return shipping.current_shipments(spark.createDataFrame([], schema("shipment_updates")))
+    return shipping.publish_current(shipping.merge_summaries(spark.read.parquet(state_dir)))
+
+
+def compact_shipments(spark: SparkSession, state_dir: str, new_dir: str) -> None:
+    """Write the merged state to the new folder ``new_dir``, for use in place of a long-grown one."""
+    shipping.merge_summaries(spark.read.parquet(state_dir)).write.mode("errorifexists").parquet(new_dir)
+
+
+def shipment_status_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the carrier feed as it stands into the current-shipments table under ``out_dir``."""
     d = _dir(spark, "shipment_status_upsert", out_dir)
-    feed = Tables(spark, root).shipment_updates
-    slice_of = F.pmod(F.xxhash64("shipment_id", "updated_at"), F.lit(batches))
-    named = {f"slice-{i}": feed.where(slice_of == i) for i in reversed(range(batches))}
-    return upsert_shipments(spark, f"{d}/current_shipments", named)
+    return upsert_shipments(spark, f"{d}/current_shipments", [Tables(spark, root).shipment_updates])
 
 
 # Column defaults of the declared schema: (table, column, default value).
@@ -99,11 +95,13 @@ def _default_text(value) -> str:
     return str(value).lower() if isinstance(value, bool) else str(value)
 
 
-def _next_version(spark: SparkSession, db: str, name: str) -> int:
-    prefix = f"{name}__v"
-    taken = [int(t.name[len(prefix):]) for t in spark.catalog.listTables(db)
-             if t.name.startswith(prefix) and t.name[len(prefix):].isdigit()]
-    return max(taken, default=0) + 1
+def _next_version(spark: SparkSession, warehouse: str, name: str) -> int:
+    """One more than the newest version of a table in the folder, also of other sessions."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(warehouse)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = files.listStatus(folder) if files.exists(folder) else []
+    names = [status.getPath().getName() for status in found]
+    return 1 + max((int(n.rpartition("__v")[2]) for n in names if n.startswith(f"{name}__v") and n.rpartition("__v")[2].isdigit()), default=0)
 
 
 def load_tables_with_defaults(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -113,10 +111,11 @@ def load_tables_with_defaults(spark: SparkSession, root: str, out_dir: str | Non
 
     The order feed is loaded as its clean form. Each load writes a new managed table version
     (``<name>__v<n>``) and then repoints the view ``<name>`` at it in one catalog statement,
-    so readers switch atomically from one complete table to the next; old versions are kept.
+    so readers switch atomically from one complete table to the next; old versions are kept. The
+    database belongs to ``out_dir``, so a later session goes on from the versions there.
     """
     d = _dir(spark, "load_tables_with_defaults", out_dir)
-    db = database or f"marketlens_{uuid.uuid4().hex[:12]}"
+    db = database or f"marketlens_{hashlib.md5(d.encode()).hexdigest()[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{d}/warehouse'")
     t = Tables(spark, root)
     sources = {name: (t.orders if name == "web_orders" else t.raw(name))
@@ -127,7 +126,7 @@ def load_tables_with_defaults(spark: SparkSession, root: str, out_dir: str | Non
         fills = {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in rules}
         stats = df.agg(F.count(F.lit(1)).alias("row_count"),
                        *[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"n_{c}") for c, _ in rules]).first()
-        version = f"{db}.{name}__v{_next_version(spark, db, name)}"
+        version = f"{db}.{name}__v{_next_version(spark, f'{d}/warehouse', name)}"
         df.withColumns(fills).write.mode("errorifexists").saveAsTable(version)
         spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS SELECT * FROM {version}")
         report += [(name, c, _default_text(v), int(stats["row_count"]), int(stats[f"n_{c}"] or 0)) for c, v in rules]
@@ -153,10 +152,9 @@ def overview_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     """The overview job: load four sources, clean orders, publish one KPI row and the daily series.
 
     A missing source reads as an empty table, so its figures are 0; ``sources_loaded`` counts
-    the sources that hold rows. Outputs are overwritten on rerun.
+    the sources that hold rows. A rerun publishes new versions of both outputs.
     """
     from marketlens.functions.columns import combine_rows
-    from marketlens.plans.sales import daily_series_for
     d = _dir(spark, "overview_refresh", out_dir)
     raw = {n: _source(spark, root, n) for n in ("web_orders", "shoppers", "products", "return_requests")}
     orders = ingest.clean_web_orders(raw["web_orders"])
@@ -168,7 +166,7 @@ def overview_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
         "revenue", "orders", "aov", "revenue_delta", "orders_delta", "total_customers", "new_customers",
         "total_products", "low_stock_items", "return_rate", loaded.cast("int").alias("sources_loaded"))
     kpis = ingest.land(row, f"{d}/kpis")
-    ingest.land(daily_series_for(orders), f"{d}/daily_revenue")
+    ingest.land(overview.daily_revenue(orders, as_of), f"{d}/daily_revenue")
     return spark.read.parquet(kpis)
 
 
@@ -184,6 +182,23 @@ def _run_folder(d: str, job: str) -> str:
     return f"{d}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _exported_audit(audit: DataFrame, d: str) -> DataFrame:
+    """Publish an issue list as a table and export it as CSV; return the table."""
+    kept = audit.sparkSession.read.parquet(ingest.land(audit, f"{d}/issues"))
+    export_csv(kept, f"{_run_folder(d, 'export')}/issues_csv")
+    return kept
+
+
+def customer_quality_audit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every customer with contact-data problems, also exported as CSV under ``out_dir``."""
+    return _exported_audit(cust.quality_audit(Tables(spark, root).customers), _dir(spark, "customer_quality_audit", out_dir))
+
+
+def product_quality_audit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every catalog product with data problems, also exported as CSV under ``out_dir``."""
+    return _exported_audit(products.quality_audit(Tables(spark, root).products), _dir(spark, "product_quality_audit", out_dir))
+
+
 def customer_audit_profile(spark: SparkSession, root: str, out_dir: str | None = None,
                            as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """The customer page job: export the issue list and duplicate groups as CSV and write the
@@ -210,8 +225,8 @@ def customer_dedup_merge(spark: SparkSession, root: str, out_dir: str | None = N
 
 def export_audit_report(spark: SparkSession, root: str, out_dir: str | None = None,
                         as_of: datetime = REPORT_AS_OF) -> DataFrame:
-    """Write each audit's issue or alert list as CSV and one JSON bundle with the generation
-    time, record counts and the headline figures; return a manifest of what was written."""
+    """Write each audit's issue or alert list as CSV and JSON records, beside a JSON summary with the
+    generation time, record counts and headline figures; return a manifest of what was written."""
     from marketlens.functions.columns import combine_rows
     from marketlens.operators import alerts, fraud, inventory, orders as ord_ops, products as prod
     d = _run_folder(_dir(spark, "export_audit_report", out_dir), "export")
@@ -227,20 +242,22 @@ def export_audit_report(spark: SparkSession, root: str, out_dir: str | None = No
     }
     manifest = []
     for name, df in lists.items():
-        path = f"{d}/{name}_csv"
-        export_csv(df, path)
-        manifest.append((name, "csv", path, spark.read.option("header", True).csv(path).count()))
+        records = f"{d}/bundle_json/records/{name}"
+        written = Observation(name)
+        df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").json(records)
+        export_csv(spark.read.schema(df.schema).json(records), f"{d}/{name}_csv")
+        manifest += [(name, "csv", f"{d}/{name}_csv", written.get["n"]), (name, "json", records, written.get["n"])]
     summary = combine_rows(
         cust.quality_kpis(t.customers).select(F.struct("*").alias("customers")),
         prod.quality_kpis(t.products).select(F.struct("*").alias("products")),
         ord_ops.order_kpis(t.orders, t.order_lines, as_of).select(F.struct("*").alias("orders")),
         inventory.inventory_kpis(stock).select(F.struct("*").alias("inventory")),
         fraud.fraud_kpis(t.payments).select(F.struct("*").alias("fraud")))
-    records = F.struct(*[F.lit(n).alias(name) for name, _, _, n in manifest])
+    records = F.struct(*[F.lit(n).alias(name) for name, kind, _, n in manifest if kind == "csv"])
     bundle = summary.select(F.current_timestamp().alias("generated_at"), records.alias("records"),
                             F.struct("customers", "products", "orders", "inventory", "fraud").alias("summary"))
-    bundle.coalesce(1).write.mode("errorifexists").json(f"{d}/bundle_json")
-    manifest.append(("bundle", "json", f"{d}/bundle_json", 1))
+    bundle.coalesce(1).write.mode("errorifexists").json(f"{d}/bundle_json/summary")
+    manifest.append(("summary", "json", f"{d}/bundle_json/summary", 1))
     return spark.createDataFrame(manifest, "report string, format string, path string, records bigint")
 
 

@@ -185,12 +185,6 @@ def monthly_customers_approx(spark: SparkSession, root: str) -> DataFrame:
     return seasonality.monthly_customers_approx(Tables(spark, root).orders)
 
 
-def daily_series_for(orders: DataFrame) -> DataFrame:
-    """Daily revenue and orders over the whole history (used by the overview refresh job)."""
-    return (overview.valid_orders(orders).groupBy(F.to_date("order_ts").alias("day"))
-            .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))
-
-
 def order_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Order feed rows that cannot be used (no order id or no parsable date), with the reason."""
     from marketlens.sources.ingest import quarantine_web_orders

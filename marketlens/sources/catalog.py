@@ -1,20 +1,20 @@
 """SQL access to a folder of tables: temp views, statements run in order, table information,
-CSV sources with declared schemas, and alias-based column standardisation."""
+and CSV sources with declared schemas."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from marketlens.sources.schemas import TABLES, schema
 from marketlens.sources.tables import Tables, table_path
 from marketlens.sources.versioned import path_exists
 
-# Alternative column names seen in exports, per table: canonical name -> aliases in order of
-# preference. The first alias present is renamed to the canonical name.
-COLUMN_ALIASES = {
+# Names that exports use for a declared column, per table, the preferred one first.
+OTHER_NAMES = {
     "web_orders": {"total_amount": ("order_total", "total", "amount"), "order_date": ("date", "ordered_at")},
     "return_requests": {"condition_received": ("condition",), "return_date": ("request_date",)},
     "shoppers": {"registration_date": ("created_date", "signup_date"), "zip_code": ("zip", "postal_code")},
@@ -22,39 +22,25 @@ COLUMN_ALIASES = {
 }
 
 
-def standardize(df: DataFrame, table: str, aliases: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
-    """Rename the first alias present of each canonical column (case-sensitive); a canonical
-    column that already exists is left alone."""
-    aliases = COLUMN_ALIASES.get(table, {}) if aliases is None else aliases
-    renames = {}
-    for canonical, options in aliases.items():
-        if canonical in df.columns:
-            continue
-        for alias in options:
-            if alias in df.columns:
-                renames[alias] = canonical
-                break
-    return df.withColumnsRenamed(renames) if renames else df
-
-
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A headed CSV export read with the table's declared schema after alias resolution.
+    """A headed CSV export read with the table's declared schema.
 
-    Columns are matched by header name; a missing file gives an empty table of the schema.
+    Each declared column is read from the header of its name, else of its first other name; a missing file gives an empty table of the schema.
     Malformed values become NULL (permissive mode), as the audits expect to find them.
     """
     declared = schema(table)
     if not path_exists(spark, path):
         return spark.createDataFrame([], declared)
     text = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    text = standardize(text, table)
-    cols = []
-    for field in declared.fields:
-        if field.name in text.columns and field.dataType.typeName() not in ("struct", "array"):
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return text.select(*cols)
+    others = OTHER_NAMES.get(table, {})
+
+    def read(field: StructField) -> Column:
+        held = [name for name in (field.name, *others.get(field.name, ())) if name in text.columns]
+        if not held or isinstance(field.dataType, (ArrayType, StructType)):
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        return F.col(held[0]).try_cast(field.dataType).alias(field.name)
+
+    return text.select(*map(read, declared.fields))
 
 
 def register_views(spark: SparkSession, root: str, prefix: str = "") -> list[str]:

@@ -18,8 +18,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema(name)).parquet(table_path(root, name))
 
 
-# Session settings naming landed clean tables (written by the ingest jobs). When set, reports
-# read the newest complete version instead of cleaning the raw feed again.
+# Session settings naming landed clean tables (written by the ingest jobs) and the folder of raw
+# tables they were made from. Reports on that folder read the newest complete version instead of
+# cleaning the raw feed again; reports on any other folder ignore them.
+LANDED_SOURCE = "marketlens.landed.source"
 LANDED_ORDERS = "marketlens.landed.orders"
 LANDED_CUSTOMERS = "marketlens.landed.customers"
 
@@ -49,6 +51,8 @@ class Tables:
 
     def _landed(self, setting: str) -> DataFrame | None:
         from marketlens.sources.versioned import VersionedTable
+        if (self.spark.conf.get(LANDED_SOURCE, None) or "").rstrip("/") != self.root.rstrip("/"):
+            return None
         path = self.spark.conf.get(setting, None)
         return VersionedTable(self.spark, path).read() if path else None
 

@@ -3,13 +3,12 @@
 Every write goes to a new, uniquely named version folder and nothing is ever deleted or
 overwritten. A version counts only once Spark has written its ``_SUCCESS`` marker, so a
 writer that stops half-way leaves the last complete version in place; readers always take
-the newest complete version. This gives resumable upserts and rerun-safe landing (a rerun
+the newest complete version. This gives rerun-safe landing (a rerun
 adds a new version instead of rows) on any shared store, through the Hadoop FileSystem API.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,31 +57,10 @@ class VersionedTable:
         latest = self.latest()
         return None if latest is None else self.spark.read.parquet(latest)
 
-    def applied(self) -> set[str]:
-        """Names of the batches merged into the newest complete version."""
-        latest = self.latest()
-        if latest is None or not path_exists(self.spark, f"{latest}.json"):
-            return set()
-        stream = self._fs.open(self._Path(f"{latest}.json"))
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return set(json.loads(text))
-
-    def commit(self, df: DataFrame, applied: set[str] | None = None) -> str:
-        """Write ``df`` as a new version (never over an existing folder) and return its folder.
-
-        ``applied`` optionally records which input batches the version contains.
-        """
+    def commit(self, df: DataFrame) -> str:
+        """Write ``df`` as a new version (never over an existing folder) and return its folder."""
         versions = self._versions()
         number = versions[-1][0] + 1 if versions else 1
         target = f"{self.path}/v={number:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
-        if applied is not None:
-            out = self._fs.create(self._Path(f"{target}.json"), False)
-            try:
-                out.write(bytearray(json.dumps(sorted(applied)).encode("utf-8")))
-            finally:
-                out.close()
         return target

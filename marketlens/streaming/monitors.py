@@ -1,7 +1,6 @@
 """Continuous monitors over the order and payment feeds (Structured Streaming).
 
-Each monitor keeps a small windowed aggregate as streaming state (bounded by a watermark or
-by the number of days/hours), emits updated groups each micro-batch and writes them to a
+Each monitor keeps its aggregates as streaming state, since rows may arrive in any order, emits updated groups each micro-batch and writes them to a
 table sink with ``foreachBatch``. Every micro-batch writes a new folder under its batch id;
 a batch that already has a complete folder (it ran before a restart) is not written again,
 so after a restart from the checkpoint nothing is counted twice and nothing is deleted.
@@ -104,13 +103,16 @@ def read_sink(spark: SparkSession, work_dir: str, name: str, keys: list[str], co
 
 
 def daily_revenue_updates(feed: DataFrame) -> DataFrame:
-    """Cleaned, de-duplicated, on-time orders with positive totals, summed per order day."""
+    """Cleaned, on-time orders with positive totals, each once, summed per order day.
+
+    An order is late if it was ingested more than LATE_AFTER after its order time; without an
+    ingest time it is not. Replays and first arrivals may come at any time, so the state holds
+    every order id, one long each.
+    """
     rows = ingest.normalize_web_orders(feed)
-    usable = (F.col("order_id").isNotNull() & F.col("order_ts").isNotNull() & (F.col("total_amount") > 0)
-              & (F.col("ingested_at") <= F.col("order_ts") + F.expr(LATE_AFTER)))
-    once = (rows.where(usable).withWatermark("ingested_at", "1 day")
-            .dropDuplicatesWithinWatermark(["order_id"]))
-    return once.groupBy(F.to_date("order_ts").alias("day")).agg(
+    late = F.coalesce(F.col("ingested_at") > F.col("order_ts") + F.expr(LATE_AFTER), F.lit(False))
+    usable = F.col("order_id").isNotNull() & F.col("order_ts").isNotNull() & (F.col("total_amount") > 0) & ~late
+    return rows.where(usable).dropDuplicates(["order_id"]).groupBy(F.to_date("order_ts").alias("day")).agg(
         F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders"))
 
 
@@ -123,31 +125,73 @@ def stream_daily_revenue(spark: SparkSession, root: str, out_dir: str | None = N
         "day", "revenue", "orders")
 
 
-def hourly_health_updates(feed: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Payments and failures per clock hour of payment_date, with a watermark."""
-    per = (feed.withWatermark("payment_date", delay)
-           .groupBy(F.window("payment_date", "1 hour").alias("w"))
+def hourly_health_updates(feed: DataFrame) -> DataFrame:
+    """Payments and failures per clock hour of payment_date, however late a payment is read."""
+    per = (feed.where(F.col("payment_date").isNotNull()).groupBy(F.window("payment_date", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("payments"), count_if(F.col("status") == "failed").alias("failed")))
     return per.select(F.col("w.start").alias("bucket_start"), "payments", "failed")
 
 
-def stream_payment_alerts(spark: SparkSession, root: str, out_dir: str | None = None, rules=DEFAULT_RULES) -> DataFrame:
-    """Run the hourly payment rules over the payment stream; return every breach so far.
+HOURS = "bucket_start timestamp, payments bigint, failed bigint"
+VERDICTS = "bucket_start timestamp, alerts array<struct<rule:string,value:double,threshold:double,severity:string>>"
+
+
+def _judged(hours: DataFrame, rules) -> DataFrame:
+    """All breaches of each hour as one list; an hour without any has an empty one."""
+    found = breaches(hours.withColumn("error_rate", pct("failed", "payments")), rules)
+    alert = F.struct("rule", F.col("value").cast("double").alias("value"), F.col("threshold").cast("double").alias("threshold"), "severity")
+    alerts = found.groupBy("bucket_start").agg(F.collect_list(alert).alias("alerts"))
+    return hours.select("bucket_start").join(alerts, "bucket_start", "left").select(
+        "bucket_start", F.coalesce("alerts", F.array().cast(alerts.schema["alerts"].dataType)).alias("alerts"))
+
+
+def _alert_writer(work_dir: str, rules):
+    """Keep each batch's hour totals, then emit the alerts of the hours that it closed or changed.
+
+    The newest hour stays open until a payment of a later one arrives. A later batch that changes a closed
+    hour emits its alerts anew, which corrects or withdraws the earlier ones.
+    """
+    keep, emit = _sink_writer(f"{work_dir}/payment_hours_sink"), _sink_writer(f"{work_dir}/payment_alerts_sink")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keep(batch, batch_id)
+        changed = spark.read.parquet(_complete_attempt(spark, f"{work_dir}/payment_hours_sink/batch={batch_id}")).select("bucket_start")
+        hours = read_sink(spark, work_dir, "payment_hours", ["bucket_start"], HOURS)
+        judged = read_sink(spark, work_dir, "payment_alerts", ["bucket_start"], VERDICTS).select("bucket_start")
+        closed = hours.where(F.col("bucket_start") < F.lit(hours.agg(F.max("bucket_start")).first()[0]))
+        due = changed.unionByName(hours.select("bucket_start").join(judged, "bucket_start", "left_anti")).distinct()
+        emit(_judged(closed.join(due, "bucket_start", "left_semi"), rules), batch_id)
+    return write
+
 
-    Hours behind the watermark are final, so their breaches never change once emitted.
+def stream_payment_alerts(spark: SparkSession, root: str, out_dir: str | None = None, rules=DEFAULT_RULES,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Run the hourly payment rules over the payment stream; return the alerts that stand.
+
+    The stream emits an hour's alerts once the hour is closed. When it has read all there is, the newest
+    hour counts as closed too and its alerts are added to the result.
     """
     d = out_dir or new_run_dir(spark, "stream_payment_alerts")
-    q = run_to_sink(hourly_health_updates(read_feed(spark, root, "payments")), d, "payment_hours")
-    q.awaitTermination()
-    hours = read_sink(spark, d, "payment_hours", ["bucket_start"], "bucket_start timestamp, payments bigint, failed bigint")
-    return breaches(hours.withColumn("error_rate", pct("failed", "payments")), rules)
+    updates = hourly_health_updates(read_feed(spark, root, "payments", files_per_batch))
+    (updates.writeStream.outputMode("update").foreachBatch(_alert_writer(d, rules)).trigger(availableNow=True)
+     .option("checkpointLocation", f"{d}/payment_alerts_checkpoint").start().awaitTermination())
+    emitted = read_sink(spark, d, "payment_alerts", ["bucket_start"], VERDICTS)
+    hours = read_sink(spark, d, "payment_hours", ["bucket_start"], HOURS)
+    newest = hours.agg(F.max("bucket_start")).first()[0]
+    last = _judged(hours.where(F.col("bucket_start") == F.lit(newest)), rules)
+    standing = emitted.where(F.lit(newest).isNull() | (F.col("bucket_start") < F.lit(newest))).unionByName(last)
+    return standing.select("bucket_start", F.explode("alerts").alias("a")).select("bucket_start", "a.*")
 
 
-def velocity_updates(feed: DataFrame, limit_window: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
-    """Payments per customer in sliding windows of ``limit_window`` every ``slide``."""
-    per = (feed.where(F.col("customer_id").isNotNull()).withWatermark("payment_date", limit_window)
+def velocity_updates(feed: DataFrame, limit: int = 3, limit_window: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
+    """Sliding windows of ``limit_window`` every ``slide`` in which a customer has more than ``limit`` payments.
+
+    Counts only rise, so smaller ones never need to be written.
+    """
+    per = (feed.where(F.col("customer_id").isNotNull())
            .groupBy("customer_id", F.window("payment_date", limit_window, slide).alias("w"))
-           .agg(F.count(F.lit(1)).alias("payments")))
+           .agg(F.count(F.lit(1)).alias("payments")).where(F.col("payments") > limit))
     return per.select("customer_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "payments")
 
@@ -155,8 +199,8 @@ def velocity_updates(feed: DataFrame, limit_window: str = "1 hour", slide: str =
 def stream_velocity_windows(spark: SparkSession, root: str, out_dir: str | None = None, limit: int = 3) -> DataFrame:
     """Customers with more than ``limit`` payments in a sliding one-hour window."""
     d = out_dir or new_run_dir(spark, "stream_velocity_windows")
-    q = run_to_sink(velocity_updates(read_feed(spark, root, "payments")), d, "velocity")
+    q = run_to_sink(velocity_updates(read_feed(spark, root, "payments"), limit), d, "velocity")
     q.awaitTermination()
     counts = read_sink(spark, d, "velocity", ["customer_id", "window_start"],
                        "customer_id bigint, window_start timestamp, window_end timestamp, payments bigint")
-    return counts.where(F.col("payments") > limit).select("customer_id", "window_start", "window_end", "payments")
+    return counts.select("customer_id", "window_start", "window_end", "payments")

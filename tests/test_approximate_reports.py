@@ -34,8 +34,8 @@ def test_monthly_customer_estimate_within_five_percent(spark, data_dir):
 def test_export_writes_every_list_and_bundle(spark, data_dir, scratch):
     manifest = {r["report"]: r for r in jobs.export_audit_report(spark, f"{data_dir}/sf0.001", scratch).collect()}
     assert {"customer_issues", "product_issues", "order_issues", "low_stock_alerts", "payment_alerts",
-            "blocked_payments", "bundle"} == set(manifest)
-    bundle = spark.read.json(manifest["bundle"]["path"]).first()
+            "blocked_payments", "summary"} == set(manifest)
+    bundle = spark.read.json(manifest["summary"]["path"]).first()
     assert bundle["records"]["customer_issues"] == manifest["customer_issues"]["records"]
     assert bundle["summary"]["customers"]["customers"] > 0
     assert os.path.isdir(manifest["customer_issues"]["path"])

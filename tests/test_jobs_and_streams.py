@@ -17,15 +17,25 @@ def _rows(df):
 def test_upsert_is_order_independent_and_idempotent(spark, data_dir, scratch):
     feed = Tables(spark, f"{data_dir}/sf0.001").shipment_updates
     once = _rows(shipping.current_shipments(feed))
-    parts = {f"p{i}": feed.where(F.pmod(F.xxhash64("shipment_id", "updated_at"), F.lit(4)) == i) for i in range(4)}
+    parts = [feed.where(F.pmod(F.xxhash64("shipment_id", "updated_at"), F.lit(4)) == i) for i in range(4)]
     forward = jobs.upsert_shipments(spark, f"{scratch}/a", parts)
     assert _rows(forward) == once
-    backward = jobs.upsert_shipments(spark, f"{scratch}/b", dict(reversed(list(parts.items()))))
+    backward = jobs.upsert_shipments(spark, f"{scratch}/b", reversed(parts))
     assert _rows(backward) == once
-    again = jobs.upsert_shipments(spark, f"{scratch}/a", {"p0-replayed": parts["p0"]})
+    again = jobs.upsert_shipments(spark, f"{scratch}/a", [parts[0]])
     assert _rows(again) == once
 
 
+def test_upsert_takes_up_a_grown_feed(spark, data_dir, scratch):
+    feed = Tables(spark, f"{data_dir}/sf0.001").shipment_updates
+    feed.where("shipment_id % 2 = 0").write.parquet(f"{scratch}/half/shipment_updates.parquet")
+    half = jobs.shipment_status_upsert(spark, f"{scratch}/half", f"{scratch}/state").count()
+    grown = _rows(jobs.shipment_status_upsert(spark, f"{data_dir}/sf0.001", f"{scratch}/state"))
+    assert half < len(grown) and grown == _rows(shipping.current_shipments(feed))
+    jobs.compact_shipments(spark, f"{scratch}/state/current_shipments", f"{scratch}/compact")
+    assert _rows(jobs.upsert_shipments(spark, f"{scratch}/compact", [])) == grown
+
+
 def test_ingest_rerun_does_not_duplicate(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     first = jobs.ingest_web_orders(spark, root, scratch).count()
@@ -47,7 +57,8 @@ def test_stream_daily_revenue_counts_each_order_once(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     streamed = monitors.stream_daily_revenue(spark, root, scratch)
     orders = Tables(spark, root).orders.where(
-        (F.col("total_amount") > 0) & (F.col("ingested_at") <= F.col("order_ts") + F.expr("INTERVAL 7 DAYS")))
+        (F.col("total_amount") > 0)
+        & (F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.col("order_ts") + F.expr("INTERVAL 7 DAYS"))))
     want = orders.groupBy(F.to_date("order_ts").alias("day")).agg(F.sum("total_amount").alias("revenue"),
                                                                   F.count(F.lit(1)).alias("orders"))
     assert _rows(streamed) == _rows(want)
@@ -103,19 +114,23 @@ def test_landing_twice_publishes_a_second_version_not_more_rows(spark, data_dir,
 
 def test_reports_can_read_landed_clean_tables(spark, data_dir, scratch):
     from marketlens.plans import customers, sales
-    from marketlens.sources.tables import LANDED_CUSTOMERS, LANDED_ORDERS
+    from marketlens.sources.tables import LANDED_CUSTOMERS, LANDED_ORDERS, LANDED_SOURCE
     root = f"{data_dir}/sf0.01"
     direct = (_rows(sales.monthly_series(spark, root)), _rows(customers.customer_segments(spark, root)))
     jobs.ingest_web_orders(spark, root, scratch)
     jobs.ingest_shoppers(spark, root, scratch)
+    other = _rows(sales.monthly_series(spark, f"{data_dir}/sf0.001"))
+    spark.conf.set(LANDED_SOURCE, root)
     spark.conf.set(LANDED_ORDERS, f"{scratch}/orders")
     spark.conf.set(LANDED_CUSTOMERS, f"{scratch}/customers")
     try:
         plan = sales.dashboard_metrics(spark, root)._jdf.queryExecution().executedPlan().toString()
         assert "ReadSchema: struct<order_ts:timestamp,total_amount:decimal(12,2)>" in plan
         assert "PushedFilters: [IsNotNull(total_amount), IsNotNull(order_ts)" in plan
+        assert _rows(sales.monthly_series(spark, f"{data_dir}/sf0.001")) == other
         landed = (_rows(sales.monthly_series(spark, root)), _rows(customers.customer_segments(spark, root)))
     finally:
+        spark.conf.unset(LANDED_SOURCE)
         spark.conf.unset(LANDED_ORDERS)
         spark.conf.unset(LANDED_CUSTOMERS)
     assert landed == direct
@@ -158,7 +173,59 @@ def test_daily_revenue_stream_resumes_across_files(spark, data_dir, scratch):
         pq.write_table(chunk, f"{feed_root}/web_orders.parquet/part-{i}.parquet")
     resumed = _rows(monitors.stream_daily_revenue(spark, feed_root, out))
     orders = Tables(spark, f"{data_dir}/sf0.01").orders.where(
-        (F.col("total_amount") > 0) & (F.col("ingested_at") <= F.col("order_ts") + F.expr("INTERVAL 7 DAYS")))
+        (F.col("total_amount") > 0)
+        & (F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.col("order_ts") + F.expr("INTERVAL 7 DAYS"))))
     want = orders.groupBy(F.to_date("order_ts").alias("day")).agg(F.sum("total_amount").alias("revenue"),
                                                                   F.count(F.lit(1)).alias("orders"))
     assert resumed == _rows(want)
+
+
+def _payments(spark, rows):
+    """Made-up payments (id, time, status)."""
+    from marketlens.sources.schemas import schema
+    made = spark.createDataFrame(rows, "payment_id long, payment_date string, status string")
+    made = made.withColumn("payment_date", F.to_timestamp("payment_date"))
+    return spark.createDataFrame([], schema("payments")).unionByName(made, allowMissingColumns=True).coalesce(1)
+
+
+def test_alerts_are_emitted_when_an_hour_closes_and_corrected_later(spark, scratch):
+    feed = f"{scratch}/feed/payments.parquet"
+    failed = [(i, "2025-01-01 10:20:00", "failed") for i in range(30)]
+    _payments(spark, failed).write.mode("append").parquet(feed)
+    first = monitors.stream_payment_alerts(spark, f"{scratch}/feed", f"{scratch}/out")
+    assert _rows(first) == _rows(alerts.evaluate_alerts(Tables(spark, f"{scratch}/feed").payments)) != []
+    emitted = lambda: monitors.read_sink(spark, f"{scratch}/out", "payment_alerts", ["bucket_start"], monitors.VERDICTS)
+    assert emitted().count() == 0
+    _payments(spark, [(100, "2025-01-01 11:05:00", "completed")]).write.mode("append").parquet(feed)
+    monitors.stream_payment_alerts(spark, f"{scratch}/feed", f"{scratch}/out")
+    assert [len(r["alerts"]) > 0 for r in emitted().collect()] == [True]
+    late = [(1000 + i, "2025-01-01 10:40:00", "completed") for i in range(3000)]
+    _payments(spark, late).write.mode("append").parquet(feed)
+    result = monitors.stream_payment_alerts(spark, f"{scratch}/feed", f"{scratch}/out")
+    assert _rows(result) == _rows(alerts.evaluate_alerts(Tables(spark, f"{scratch}/feed").payments))
+
+
+def test_daily_revenue_keeps_orders_without_ingest_time_and_in_any_order(spark, scratch):
+    from marketlens.sources.schemas import schema
+    feed = f"{scratch}/feed/web_orders.parquet"
+    # Made-up orders: (id, order day, amount, ingest day); 3 is late, 4 has no ingest time, 5 arrives out of order, 1 again.
+    for rows in ([(1, "2025-03-01", "5.00", "2025-03-01"), (2, "2025-06-01", "7.00", "2025-06-02")],
+                 [(3, "2025-03-01", "9.00", "2025-03-20"), (4, "2025-03-01", "2.00", None), (5, "2025-03-01", "1.00", "2025-03-02"), (1, "2025-03-01", "5.00", "2025-03-01")]):
+        made = spark.createDataFrame(rows, "order_id long, order_date string, total_amount string, ingested_at string")
+        made = made.withColumns({"total_amount": F.col("total_amount").cast("decimal(12,2)"), "ingested_at": F.to_timestamp("ingested_at")})
+        spark.createDataFrame([], schema("web_orders")).unionByName(made, allowMissingColumns=True).write.mode("append").parquet(feed)
+        result = monitors.stream_daily_revenue(spark, f"{scratch}/feed", f"{scratch}/out")
+    assert [(str(r["day"]), str(r["revenue"]), r["orders"]) for r in result.orderBy("day").collect()] == [
+        ("2025-03-01", "8.00", 3), ("2025-06-01", "7.00", 1)]
+
+
+def test_audits_and_defaults_leave_their_files(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    for job in (jobs.customer_quality_audit, jobs.product_quality_audit):
+        listed = job(spark, root, f"{scratch}/{job.__name__}").count()
+        exported = spark.read.option("header", True).option("multiLine", True).option("escape", "\\").csv(f"{scratch}/{job.__name__}/export-*/issues_csv")
+        assert exported.where("issues is not null").count() == listed > 0
+    first, again = (_rows(jobs.load_tables_with_defaults(spark, root, f"{scratch}/loaded")) for _ in range(2))
+    assert first == again
+    bundle = jobs.export_audit_report(spark, root, f"{scratch}/report").where("format = 'json' and report <> 'summary'")
+    assert all(spark.read.json(r["path"]).count() == r["records"] for r in bundle.collect() if r["records"])

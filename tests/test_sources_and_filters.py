@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import clean_date_column, date_between
 from marketlens.functions.filters import PRESETS, Selection, apply_filters
-from marketlens.sources.catalog import read_csv, register_views, run_sql, standardize, table_info
+from marketlens.sources.catalog import read_csv, register_views, run_sql, table_info
 from marketlens.sources.tables import Tables
 
 
@@ -26,12 +26,11 @@ def test_csv_export_reads_with_declared_schema_and_aliases(spark, scratch):
     assert read_csv(spark, f"{scratch}/missing.csv", "return_requests").count() == 0
 
 
-def test_standardize_prefers_first_alias_and_keeps_canonical(spark):
-    df = spark.createDataFrame([(1, 2.0, 3.0)], "order_id long, order_total double, total double")
-    assert "total_amount" in standardize(df, "web_orders").columns
-    assert "order_total" not in standardize(df, "web_orders").columns
-    df2 = spark.createDataFrame([(1, 2.0)], "order_id long, total_amount double")
-    assert standardize(df2, "web_orders").columns == ["order_id", "total_amount"]
+def test_csv_columns_take_their_own_name_before_others(spark, scratch):
+    for name, header, total in (("a", "order_id,total,order_total", "3.00"), ("b", "order_id,order_total,total_amount", "3.00")):
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(f"{header}\n1,2.00,3.00\n")
+        assert str(read_csv(spark, f"{scratch}/{name}.csv", "web_orders").first()["total_amount"]) == total
 
 
 def test_sql_over_registered_views(spark, data_dir):
