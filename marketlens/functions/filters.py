@@ -10,9 +10,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Date presets in days back from the reporting date; None means all time.
+# Date presets in days back from the reporting date. "this_year" starts on 1 January of the year that
+# the reporting date ends; "all_time" has no start.
 DATE_PRESETS = {"today": 0, "yesterday": 1, "last_7_days": 7, "last_30_days": 30, "last_90_days": 90,
-                "last_180_days": 180, "last_365_days": 365, "all_time": None}
+                "last_180_days": 180, "last_365_days": 365, "this_year": None, "all_time": None}
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ PRESETS = {
     "fraud": FilterSpec("payment_date", ("band", "risk_status"), (), (), ("order_id", "customer_id")),
     "loyalty": FilterSpec(None, ("tier",), (), (), ("member_id", "name")),
     "geography": FilterSpec(None, ("performance",), (), ("growth",), ("state",)),
-    "alerts": FilterSpec(None, ("severity", "rule"), (), (), ()),
+    "seasonality": FilterSpec(None, ("year", "quarter"), (), (), ()),
+    "alerts": FilterSpec(None, ("severity", "rule", "status"), (), (), ()),
 }
 
 # Vendor rating presets: label -> inclusive-low, exclusive-high bounds.
@@ -58,9 +60,11 @@ RATING_PRESETS = {"4.9+": (4.9, None), "4+": (4.0, None), "3+": (3.0, None), "be
 
 
 def since(col: str, preset: str | None, as_of: datetime) -> Column | None:
-    """col ≥ as_of − N days for the preset (no upper bound); None for all time."""
+    """col ≥ the preset's start (no upper bound); None for all time."""
     if preset is None:
         return None
+    if preset == "this_year":
+        return F.col(col) >= F.lit(datetime((as_of - timedelta(microseconds=1)).year, 1, 1))
     days = DATE_PRESETS[preset]
     return None if days is None else F.col(col) >= F.lit(as_of - timedelta(days=days))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import count_if, first_match, pct
+from marketlens.functions.filters import PRESETS, Selection, apply_filters
 
 
 @dataclass(frozen=True)
@@ -117,3 +118,20 @@ def resolution_stats(alerts: DataFrame, as_of: datetime) -> DataFrame:
     return rolled.select(F.when(F.col("_all") == 1, F.lit("ALL")).otherwise(F.col("rule")).alias("rule"),
                          "episodes", "alerts", "mean_minutes_to_resolve", "resolved_today", "resolved_this_week",
                          F.lit("automatic rule check").alias("resolved_by"))
+
+
+def filtered_alerts(payments: DataFrame, as_of: datetime, pick: Selection, rules=DEFAULT_RULES) -> DataFrame:
+    """The alerts page list by severity, rule and status.
+
+    An alert is active until its rule passes in a later hour, which acknowledges it.
+    """
+    health = hourly_health(payments)
+    alerts = breaches(health, rules)
+    broken = alerts.groupBy("bucket_start").agg(F.collect_set("rule").alias("_broken"))
+    passed = (health.select("bucket_start").join(broken, "bucket_start", "left")
+              .select("bucket_start", F.explode(F.array_except(F.array(*[F.lit(r.name) for r in rules if r.enabled]),
+                                                               F.coalesce("_broken", F.array().cast("array<string>")))).alias("rule"))
+              .groupBy("rule").agg(F.max("bucket_start").alias("_passed")))
+    status = F.when(F.col("_passed") > F.col("bucket_start"), "acknowledged").otherwise("active")
+    rows = alerts.join(passed, "rule", "left").withColumn("status", status)
+    return apply_filters(rows, PRESETS["alerts"], pick, as_of).select("bucket_start", "rule", "value", "threshold", "severity", "status")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import count_if, first_match, pct, ratio, week_start
+from marketlens.functions.filters import PRESETS, Selection, apply_filters
 
 ROI_BINS = 20
 
@@ -127,3 +130,10 @@ def weekly_trend(days: DataFrame) -> DataFrame:
     return (days.dropDuplicates(DAY_KEY).groupBy(week_start("day").alias("week"))
             .agg(F.sum("conversions").alias("conversions"), F.sum("revenue").alias("revenue"),
                  F.countDistinct("campaign_id").alias("active_campaigns")))
+
+
+def filtered_campaigns(days: DataFrame, as_of: datetime, pick: Selection) -> DataFrame:
+    """The campaigns page list: date preset, status and channel facets and literal search."""
+    starts = days.groupBy("campaign_id").agg(F.max("start_date").alias("start_date"))
+    rows = apply_filters(campaign_rates(days).join(starts, "campaign_id"), PRESETS["campaigns"], pick, as_of)
+    return rows.select("campaign_id", "campaign_name", "channel", "status", "start_date", "spent", "revenue", "roi")

@@ -275,3 +275,20 @@ def address_audit(customers: DataFrame) -> DataFrame:
                       "foreign_country", "valid", share.alias("valid_share"),
                       first_match([(share >= 99, "excellent"), (share >= 98, "good")], "needs_attention")
                       .alias("band"))
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers, active ones, retention and revenue per cohort (month of the first order) and month since."""
+    month = F.trunc("order_ts", "month")
+    valid = orders.where((F.col("total_amount") > 0) & F.col("customer_id").isNotNull())
+    active = valid.groupBy("customer_id", month.alias("month")).agg(F.sum("total_amount").alias("spent"))
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = lambda later: F.months_between(later, "cohort_month").cast("int")
+    seen = (active.join(cohorts, "customer_id").groupBy("cohort_month", since("month").alias("month_number"))
+            .agg(F.count(F.lit(1)).alias("active"), F.sum("spent").alias("revenue")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers")).withColumn("_one", F.lit(1))
+    last = F.broadcast(active.agg(F.max("month").alias("_last")).withColumn("_one", F.lit(1)))
+    grid = sizes.join(last, "_one").select("cohort_month", "customers", F.explode(F.sequence(F.lit(0), since("_last"))).alias("month_number"))
+    money = F.coalesce(F.col("revenue").cast("decimal(22,2)"), F.lit(0).cast("decimal(22,2)"))
+    rows = grid.join(seen, ["cohort_month", "month_number"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
+    return rows.select("cohort_month", "month_number", "customers", "active", pct("active", "customers").alias("retention"), money.alias("revenue"))

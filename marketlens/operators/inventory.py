@@ -141,3 +141,24 @@ def stock_trend(counts: DataFrame) -> DataFrame:
         F.sum("system_qty").cast("bigint").alias("system_total"),
         F.coalesce(F.sum("physical_qty"), F.lit(0)).cast("bigint").alias("physical_total"),
         F.count(F.lit(1)).alias("positions"), count_if(F.col("physical_qty").isNull()).alias("uncounted"))
+
+
+def purchase_order_lines(alerts: DataFrame, stock: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Each low-stock alert as a line to buy: quantity, cost, vendor and lead time (null vendor_known: none to ask)."""
+    needed = stock.select("product_id", "warehouse_id", "reorder_qty")
+    goods = products.select("product_id", "vendor_id", "cost").dropDuplicates(["product_id"])
+    known = vendors.select("vendor_id", "lead_time_days", F.lit(True).alias("vendor_known")).dropDuplicates(["vendor_id"])
+    return (alerts.join(needed, ["product_id", "warehouse_id"], "left").join(goods, "product_id", "left").join(known, "vendor_id", "left")
+            .select("vendor_id", "warehouse_id", "product_id", "reorder_qty", "cost", "severity", "days_remaining", "lead_time_days", "vendor_known"))
+
+
+def purchase_orders(lines: DataFrame, as_of: datetime) -> DataFrame:
+    """Purchase orders per vendor and warehouse: units, cost, priority, arrival and lines that run out first."""
+    cost = F.col("reorder_qty") * F.col("cost")
+    per = lines.where("vendor_known").groupBy("vendor_id", "warehouse_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("reorder_qty").cast("bigint").alias("units"),
+        F.coalesce(F.sum(cost).cast("decimal(22,2)"), F.lit(0).cast("decimal(22,2)")).alias("total_cost"), count_if(F.col("cost").isNull()).alias("unpriced_lines"),
+        F.when(F.max(F.col("severity") == "critical"), "emergency").otherwise("standard").alias("priority"),
+        F.date_add(F.lit(as_of.date()), F.max("lead_time_days")).alias("expected_date"),
+        count_if(F.col("days_remaining") < F.col("lead_time_days")).alias("late_lines"))
+    return per

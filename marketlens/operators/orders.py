@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import (combine_rows, count_if, first_match, floor_days_between, month_start,
                                           pct, trim_to_null)
 from marketlens.functions.dates import parse_order_date
+from marketlens.functions.filters import PRESETS, Selection, apply_filters
 
 ORDER_STATUSES = ("pending", "processing", "shipped", "completed", "cancelled")
 
@@ -152,22 +153,79 @@ def date_stats(raw_orders: DataFrame) -> DataFrame:
                       "earliest", "latest", floor_days_between("earliest", "latest").alias("span_days"))
 
 
-def filtered_orders(orders: DataFrame, customers: DataFrame, as_of: datetime, days: int | None = 90,
-                    statuses: tuple[str, ...] = (), search: str | None = None) -> DataFrame:
-    """The orders page filter: date preset, status facet and literal case-insensitive search
-    over order id, customer name and customer id, joined by AND."""
-    names = customers.select("customer_id", F.col("name").alias("customer_name"))
-    df = orders
-    if days is not None:
-        df = df.where(F.col("order_ts") >= F.lit(as_of - timedelta(days=days)))
-    if statuses:
-        df = df.where(F.col("status").isin(*statuses))
-    df = df.join(names, "customer_id", "left")
-    if search:
-        needle = search.lower()
-        hit = None
-        for c in (F.col("order_id").cast("string"), F.col("customer_name"), F.col("customer_id").cast("string")):
-            h = F.coalesce(F.lower(c).contains(needle), F.lit(False))
-            hit = h if hit is None else hit | h
-        df = df.where(hit)
-    return df.select("order_id", "customer_id", "customer_name", "order_ts", "status", "payment_status")
+def filtered_orders(orders: DataFrame, customers: DataFrame, as_of: datetime, pick: Selection) -> DataFrame:
+    """The orders page list: date preset, status facets and literal case-insensitive search over
+    order id, customer name and customer id, joined by AND."""
+    named = orders.join(customers.select("customer_id", F.col("name").alias("customer_name")), "customer_id", "left")
+    return apply_filters(named, PRESETS["orders"], pick, as_of).select(
+        "order_id", "customer_id", "customer_name", "order_ts", "status", "payment_status")
+
+
+def line_quarantine_trend(lines: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Lines and lines of unknown orders per day of first arrival; the null day has the unlogged lines."""
+    first = arrivals.where(F.col("order_item_id").isNotNull()).groupBy("order_item_id").agg(F.to_date(F.min("arrived_at")).alias("ingest_day"))
+    per = lines.select("order_item_id", "known_order").join(first, "order_item_id", "left").groupBy("ingest_day").agg(
+        F.count(F.lit(1)).alias("lines"), count_if(~F.col("known_order")).alias("unknown_order_lines"))
+    return per.withColumn("unknown_share", pct("unknown_order_lines", "lines"))
+
+
+def order_settlement(orders: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each order's captured, refunded and charged-back money, its balance and how it was settled.
+
+    Payments and returns are summed per order before they meet the orders.
+    """
+    zero, money = F.lit(0).cast("decimal(22,2)"), lambda c: F.coalesce(c.cast("decimal(22,2)"), F.lit(0).cast("decimal(22,2)"))
+    paid = payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum(F.when(F.col("status") == "completed", F.col("amount"))).alias("captured"),
+        F.sum(F.when(F.col("chargeback.status") == "lost", F.col("chargeback.amount"))).alias("charged_back"),
+        F.max(F.col("status") == "refunded").alias("_refunded"))
+    back = returns.where(F.col("refund_completed_at").isNotNull()).groupBy("order_id").agg(F.sum("refund_amount").alias("refunded"))
+    one = (orders.select("order_id", "total_amount", "payment_status").join(paid, "order_id", "left").join(back, "order_id", "left")
+           .withColumns({c: money(F.col(c)) for c in ("captured", "refunded", "charged_back")}))
+    balance = F.col("total_amount") - F.col("captured")
+    settlement = first_match([
+        (F.col("total_amount").isNull() | (F.col("total_amount") <= 0), "invalid_total"),
+        ((F.col("captured") == zero) & F.coalesce("_refunded", F.lit(False)), "refunded"), (F.col("captured") == zero, "unpaid"),
+        (balance > F.lit("0.01").cast("decimal(3,2)"), "underpaid"), (balance < F.lit("-0.01").cast("decimal(3,2)"), "overpaid")], "settled")
+    conflict = ((F.col("payment_status") == "paid") & (F.col("captured") == 0)) | ((F.col("payment_status") == "unpaid") & (F.col("captured") > 0))
+    return one.select("order_id", "total_amount", "payment_status", "captured", "refunded", "charged_back",
+                      (F.col("captured") - F.col("refunded") - F.col("charged_back")).cast("decimal(24,2)").alias("net"),
+                      balance.cast("decimal(23,2)").alias("balance"), settlement.alias("settlement"),
+                      F.coalesce(conflict, F.lit(False)).alias("status_conflict"))
+
+
+def sales_fact(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, vendors: DataFrame,
+               returns: DataFrame) -> DataFrame:
+    """Every order line with its order, customer, product, vendor and whether it came back.
+
+    Customers join the orders, and vendors the products, before the lines do, so that a guest
+    account or a gift card never meets a second large table on its own key.
+    """
+    people = customers.select("customer_id", "state", "country", "is_member").dropDuplicates(["customer_id"])
+    bought = (orders.select("order_id", "order_ts", F.col("status").alias("order_status"), "customer_id").join(people, "customer_id", "left"))
+    goods = (products.select("product_id", "category", "vendor_id", F.col("cost").alias("unit_cost")).dropDuplicates(["product_id"])
+             .join(vendors.select("vendor_id", "vendor_name").dropDuplicates(["vendor_id"]), "vendor_id", "left"))
+    back = returns.select("order_id", "product_id").distinct().withColumn("_back", F.lit(True))
+    return (lines.join(bought, "order_id", "left").join(back, ["order_id", "product_id"], "left").join(goods, "product_id", "left")
+            .select("order_item_id", "order_id", "order_ts", "order_status", "customer_id", "state", "country", "is_member", "product_id",
+                    "category", "vendor_id", "vendor_name", "quantity", "total_price", "unit_cost",
+                    (F.col("total_price") - F.col("quantity") * F.col("unit_cost")).cast("decimal(22,2)").alias("margin"),
+                    F.coalesce("_back", F.lit(False)).alias("returned")))
+
+
+def product_affinity(lines: DataFrame) -> DataFrame:
+    """Products bought together: shared baskets, support, confidence both ways and lift per pair.
+
+    A basket is the few distinct products of one order, so pairs are made within it.
+    """
+    baskets = lines.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
+    single = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("held"))
+    pairs = (baskets.where(F.size("items") > 1).select("items", F.posexplode("items").alias("at", "product_a"))
+             .select("product_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")))
+    a, b = (single.select(F.col("product").alias(f"product_{x}"), F.col("held").alias(f"_{x}")) for x in "ab")
+    total = F.broadcast(baskets.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1)))
+    rows = pairs.join(a, "product_a").join(b, "product_b").withColumn("_one", F.lit(1)).join(total, "_one")
+    return rows.select("product_a", "product_b", "baskets", pct("baskets", "_all").alias("support"), pct("baskets", "_a").alias("confidence_ab"),
+                       pct("baskets", "_b").alias("confidence_ba"),
+                       (F.col("baskets").cast("double") * F.col("_all") / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"))

@@ -151,3 +151,25 @@ def monthly_customers_approx(orders: DataFrame, precision: int = 14) -> DataFram
         F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)), F.lit(0)).cast("bigint")
         .alias("customers_estimate"))
+
+
+def seasonal_comparison(monthly: DataFrame) -> DataFrame:
+    """Every year against the year before, for the whole year and each quarter and for every metric.
+
+    Growth of the total (of the mean for AOV), the monthly average, and the best and worst growth of a month
+    against the same month of the year before.
+    """
+    metrics = ("revenue", "orders", "customers", "aov")
+    rows = monthly.select("year", "month", F.explode(F.array(F.lit("All"), F.col("quarter"))).alias("season"),
+                          F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])).alias("m"))
+    rows = rows.select("year", "month", "season", "m.metric", "m.value")
+    keys = ["year", "season", "metric"]
+    total = F.when(F.col("metric") == "aov", F.avg("value")).otherwise(F.sum("value"))
+    per = rows.groupBy(*keys).agg(total.alias("current_value"), F.avg("value").alias("monthly_average"))
+    before = per.select((F.col("year") + 1).alias("year"), "season", "metric", F.col("current_value").alias("previous_value"))
+    earlier = rows.select((F.col("year") + 1).alias("year"), "month", "season", "metric", F.col("value").alias("_was")).where("_was <> 0")
+    growth = (F.col("value") - F.col("_was")) * 100.0 / F.col("_was")
+    months = rows.join(earlier, [*keys, "month"]).groupBy(*keys).agg(F.max(growth).alias("highest_growth"), F.min(growth).alias("lowest_growth"))
+    change = F.when(F.col("previous_value") <= 0, F.lit(0.0)).otherwise((F.col("current_value") - F.col("previous_value")) * 100.0 / F.col("previous_value"))
+    return per.join(before, keys).join(months, keys, "left").select(
+        *keys, "current_value", "previous_value", change.alias("growth"), "monthly_average", "highest_growth", "lowest_growth")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import audits
-from marketlens.sources.schemas import TABLES
+from marketlens.sources.schemas import LANDING_LOGS, TABLES
 from marketlens.sources.tables import Tables
 
 
 def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     t = Tables(spark, root)
-    return {name: t.raw(name) for name in TABLES}
+    return {name: t.raw(name) for name in TABLES if name not in LANDING_LOGS}
 
 
 def table_row_stats(spark: SparkSession, root: str) -> DataFrame:

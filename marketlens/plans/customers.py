@@ -162,3 +162,8 @@ def tier_retention(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
     """Per loyalty tier: members ordering in both of the last two periods, and recent spend."""
     t = Tables(spark, root)
     return loyalty.tier_retention(t.customers, t.orders, as_of, days)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new customers order again, and what they spend, in every later month."""
+    return cust.cohort_retention(Tables(spark, root).orders)

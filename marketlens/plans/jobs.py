@@ -17,12 +17,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import customers as cust, overview, products, shipping
+from marketlens.operators import customers as cust, inventory, orders, overview, products, shipping
 from marketlens.plans import REPORT_AS_OF
 from marketlens.session import new_run_dir
 from marketlens.sources import ingest
 from marketlens.sources.schemas import schema
 from marketlens.sources.tables import Tables, table_path
+from marketlens.sources.versioned import VersionedTable
 
 
 def _dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -290,3 +291,31 @@ def fraud_risk_model(spark: SparkSession, root: str, out_dir: str | None = None)
     finally:
         feats.unpersist()
     return spark.read.parquet(scores)
+
+
+def order_settlement(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Reconcile every order with the money received, refunded and charged back; payments of no clean order go
+    to an exceptions table."""
+    t, d = Tables(spark, root), _dir(spark, "order_settlement", out_dir)
+    ingest.land(t.payments.join(t.orders.select("order_id"), "order_id", "left_anti"), f"{d}/payment_exceptions")
+    return orders.order_settlement(t.orders, t.payments, t.return_requests)
+
+
+def bulk_purchase_orders(spark: SparkSession, root: str, out_dir: str | None = None, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Turn all low-stock alerts into purchase orders; write their lines, and the alerts without a known vendor apart."""
+    t, d = Tables(spark, root), _dir(spark, "bulk_purchase_orders", out_dir)
+    stock = inventory.stock_status(t.inventory_counts, t.products)
+    alerts = inventory.low_stock_alerts(stock, t.order_lines, t.orders, as_of)
+    every = spark.read.parquet(ingest.land(inventory.purchase_order_lines(alerts, stock, t.products, t.vendor_profiles), f"{d}/alert_lines"))
+    ingest.land(every.where("vendor_known"), f"{d}/purchase_order_lines")
+    ingest.land(every.where("vendor_known is null"), f"{d}/exceptions")
+    return inventory.purchase_orders(every, as_of)
+
+
+def sales_fact(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the sales fact table, partitioned by order month; lines without a known order have none."""
+    t, d = Tables(spark, root), _dir(spark, "sales_fact", out_dir)
+    lines = ingest.clean_order_lines(t.order_lines, t.orders, t.products).select("order_item_id", "order_id", "product_id", "quantity", "total_price")
+    fact = orders.sales_fact(lines, t.orders, t.customers, t.products, t.vendor_profiles, t.return_requests)
+    path = VersionedTable(spark, f"{d}/sales_fact").commit(fact.withColumn("order_month", F.date_format("order_ts", "yyyy-MM")), "order_month")
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)

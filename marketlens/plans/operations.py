@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.filters import Selection
 from marketlens.operators import alerts, campaigns, fraud, payments as pay, returns as ret, shipping
 from marketlens.plans import REPORT_AS_OF, report_year
 from marketlens.sources.tables import Tables
@@ -232,3 +233,21 @@ def return_trend(spark: SparkSession, root: str) -> DataFrame:
 def return_cost_impact(spark: SparkSession, root: str) -> DataFrame:
     """Total cost of returns by component."""
     return ret.return_cost_impact(Tables(spark, root).return_requests)
+
+
+def refund_method_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds per refund method with completed share and mean turnaround."""
+    return ret.refund_method_summary(Tables(spark, root).return_requests)
+
+
+def filtered_campaigns(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, pick: Selection = Selection(
+        "this_year", {"status": ("active", "paused", "completed", "draft"), "channel": ("Email", "Social", "Display", "Search")},
+        search="REFERRAL")) -> DataFrame:
+    """The campaigns page list after its date preset, facets and search."""
+    return campaigns.filtered_campaigns(Tables(spark, root).campaign_days, as_of, pick)
+
+
+def filtered_alerts(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                    pick: Selection = Selection(facets={"severity": ("critical", "high"), "status": ("acknowledged", "active")})) -> DataFrame:
+    """The alerts page list after its severity, type and status facets."""
+    return alerts.filtered_alerts(Tables(spark, root).payments, as_of, pick)

@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.filters import Selection
 from marketlens.operators import geography, orders as ord_ops, overview, seasonality
 from marketlens.plans import REPORT_AS_OF, report_year
+from marketlens.sources.ingest import clean_order_lines
 from marketlens.sources.tables import Tables
 
 
@@ -106,11 +108,11 @@ def order_date_stats(spark: SparkSession, root: str) -> DataFrame:
     return ord_ops.date_stats(Tables(spark, root).web_orders)
 
 
-def filtered_orders(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, days: int | None = 90,
-                    statuses: tuple[str, ...] = ("shipped", "completed"), search: str | None = "guest") -> DataFrame:
+def filtered_orders(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                    pick: Selection = Selection("last_90_days", {"status": ("shipped", "completed")}, search="guest")) -> DataFrame:
     """The orders page list after its date preset, status facet and search."""
     t = Tables(spark, root)
-    return ord_ops.filtered_orders(t.orders, t.customers, as_of, days, statuses, search)
+    return ord_ops.filtered_orders(t.orders, t.customers, as_of, pick)
 
 
 def regional_performance(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
@@ -198,3 +200,19 @@ def order_line_flags(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lines = clean_order_lines(t.order_lines, t.orders, t.products)
     return lines.where(~F.col("known_order") | ~F.col("known_product") | ~F.col("price_rule_ok"))
+
+
+def order_line_quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of unknown orders per ingest day, to see whether orphaned lines are growing."""
+    t = Tables(spark, root)
+    return ord_ops.line_quarantine_trend(clean_order_lines(t.order_lines, t.orders, t.products), t.order_line_arrivals)
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Which products are bought together, with support, confidence and lift."""
+    return ord_ops.product_affinity(Tables(spark, root).order_lines)
+
+
+def seasonal_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Year-on-year comparison for every year, quarter and metric."""
+    return seasonality.seasonal_comparison(monthly_series(spark, root))

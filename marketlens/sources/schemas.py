@@ -76,8 +76,12 @@ DDL = {
     "points_ledger": (
         "entry_id bigint, member_id bigint, entry_ts timestamp, kind string, source string, points int, "
         "new_tier string"),
+    "order_line_arrivals": "order_item_id bigint, arrived_at timestamp",
 }
 
+# Logs of how rows landed; they hold no business data of their own.
+LANDING_LOGS = ("order_line_arrivals",)
+
 TABLES = tuple(DDL)
 
 

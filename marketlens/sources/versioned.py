@@ -57,10 +57,10 @@ class VersionedTable:
         latest = self.latest()
         return None if latest is None else self.spark.read.parquet(latest)
 
-    def commit(self, df: DataFrame) -> str:
+    def commit(self, df: DataFrame, *partition_by: str) -> str:
         """Write ``df`` as a new version (never over an existing folder) and return its folder."""
         versions = self._versions()
         number = versions[-1][0] + 1 if versions else 1
         target = f"{self.path}/v={number:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
         return target
