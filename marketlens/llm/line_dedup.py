@@ -135,7 +135,10 @@ class LineIndex:
     @classmethod
     def build(cls, docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -> LineIndex:
         """Index the lines of all ``docs`` (doc_id, text). Rows without doc_id are left out."""
-        references = stored(_references(docs, min_chars), "lines")
+        return cls._over(stored(_references(docs, min_chars), "lines"), min_docs, min_chars)
+
+    @classmethod
+    def _over(cls, references: DataFrame, min_docs: int, min_chars: int) -> LineIndex:
         repeated = stored(_counts(references).where(F.col("refs") >= min_docs).select("key"), "lines")
         shards = 1 + repeated.count() // SHARD_KEYS
 
@@ -178,12 +181,14 @@ class LineIndex:
             now = keys.column("is").to_numpy()
             hashes = _hashes(keys.column("key")) if keys.num_rows else np.zeros(0, dtype=np.uint64)
             new.delete(hashes[~now] if keys.num_rows else hashes)
-            if keys.num_rows and not new.insert(hashes[now]):
-                raise ValueError("a filter shard is full; build the index anew")
-            return _filter_row((filters if filters.num_rows else keys).column("shard")[0].as_py(), new)
+            fits = not keys.num_rows or new.insert(hashes[now])
+            return _filter_row((filters if filters.num_rows else keys).column("shard")[0].as_py(), new if fits else None)
 
-        filters = self.filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInArrow(move, "shard int, marks binary")
-        return replace(self, references=references, filters=stored(filters, "lines"))
+        filters = stored(self.filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInArrow(move, "shard int, marks binary"), "lines")
+        if filters.where("marks is null").head(1):
+            # A filter cannot grow without its keys; the exact table has them.
+            return self._over(references, self.min_docs, self.min_chars)
+        return replace(self, references=references, filters=filters)
 
     def repeated_lines(self, docs: DataFrame) -> DataFrame:
         """Lines to drop, as (doc_id, keys): repeated ones that a larger doc_id also holds.
@@ -209,8 +214,8 @@ class LineIndex:
         return maybe.join(exact, "key").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
-def _filter_row(shard: int, made: CuckooFilter) -> pa.Table:
-    return pa.table({"shard": pa.array([shard], pa.int32()), "marks": pa.array([made.marks.tobytes()], pa.binary())})
+def _filter_row(shard: int, made: CuckooFilter | None) -> pa.Table:
+    return pa.table({"shard": pa.array([shard], pa.int32()), "marks": pa.array([made.marks.tobytes() if made else None], pa.binary())})
 
 
 def _counts(references: DataFrame) -> DataFrame:
