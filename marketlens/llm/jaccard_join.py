@@ -34,7 +34,7 @@ SLOT_BITS = 21
 SLOT_PART = 1 << 13
 SHARED = 3
 SMALL_GROUP = 48
-BLOCK = 128
+BLOCK = 512
 FRAGMENT = 8192
 
 
