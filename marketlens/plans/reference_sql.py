@@ -1217,7 +1217,7 @@ SELECT table_name, row_count, bad_rows, (bad_rows / row_count)::DOUBLE AS error_
 FROM g"""),
     "stream_daily_revenue": with_ctes(["valid"], """
 SELECT order_ts::DATE AS day, sum(total_amount)::DECIMAL(22,2) AS revenue, count(*) AS orders FROM valid
-WHERE ingested_at <= order_ts + INTERVAL 7 DAY GROUP BY 1"""),
+WHERE ingested_at IS NULL OR ingested_at <= order_ts + INTERVAL 7 DAY GROUP BY 1"""),
     "stream_velocity_windows": """
 WITH p AS (SELECT customer_id, epoch_us(payment_date) AS t FROM payments WHERE customer_id IS NOT NULL),
 w AS (SELECT customer_id, unnest(generate_series((t // 300000000 - 11) * 300000000, (t // 300000000) * 300000000,
