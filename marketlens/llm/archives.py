@@ -8,11 +8,13 @@ them in a number of rounds that grows with the logarithm of the records per file
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,12 @@ from marketlens.llm.storage import stored
 
 END = "\r\n\r\n"
 START = re.compile(rb"WARC/1\.[01]\r\n")
-ARCHIVE_BYTES = 32 << 20
 ARCHIVE_RECORDS = 2048
 IDENTICAL = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write one WARC record per row of ``pages`` (page_id, url, html) to new files in ``path``.
+    """Write one WARC record per row of ``pages`` (page_id, url, html) to new gzip files in ``path``.
 
     The payload is the html in UTF-8, null as empty. Of equal payloads of at least ``least_bytes``
     the one with the smallest page_id is stored as a response; the others are revisits that refer to it. Rows
@@ -46,9 +47,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, date: st
             F.when(revisit, F.concat(F.lit("X-Payload-Length: "), F.col("size"))), F.lit("Content-Type: text/html; charset=utf-8"),
             F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("size")))]
     record = F.concat(F.concat_ws("\r\n", *head), F.lit(END), F.when(revisit, "").otherwise(F.col("payload")))
-    total = pages.agg(F.sum(F.octet_length(F.col("html").cast("string"))), F.count("*")).first()
-    files = 1 + max((total[0] or 0) // ARCHIVE_BYTES, total[1] // ARCHIVE_RECORDS)
-    rows.select(record.alias("value")).repartition(int(files)).write.option("lineSep", END).text(path)
+    (rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", ARCHIVE_RECORDS)
+     .option("compression", "gzip").text(path))
 
 
 def _candidates(data: bytes, with_payload: bool) -> Iterator[tuple]:
@@ -80,7 +80,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
 
     Columns: page_id, url, record_type, refers_to, payload_bytes, payload_digest (SHA-256, computed from
     the payload; for a revisit what its header says) and payload (null unless asked for, and for revisits empty).
-    What follows a damaged record in its file is not reached. A file must fit into a task's memory.
+    What follows a damaged record in its file is not reached. A file, which may be
+    compressed with gzip, must fit into a task's memory.
     """
     kinds = {"at": "long", "next": "long", "page_id": "long", "url": "string", "record_type": "string", "refers_to": "long",
              "payload_bytes": "long", "payload_digest": "string", "payload": "binary"}
@@ -89,13 +90,14 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                rows = list(_candidates(content.as_buffer().to_pybytes(), with_payload))
+                data = content.as_buffer().to_pybytes()
+                rows = list(_candidates(gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data, with_payload))
                 columns = zip(*rows) if rows else [()] * len(kinds)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows), pa.string()), *(pa.array(values, arrow[kind]) for values, kind in zip(columns, kinds.values()))],
+                yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_64_intdigest(name) - 2**63] * len(rows), pa.int64()), *(pa.array(values, arrow[kind]) for values, kind in zip(columns, kinds.values()))],
                                                  names=["file", *kinds])
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    found = stored(files.mapInArrow(scan, "file string, " + ", ".join(f"{name} {kind}" for name, kind in kinds.items())), "archives")
+    found = stored(files.mapInArrow(scan, "file long, " + ", ".join(f"{name} {kind}" for name, kind in kinds.items())), "archives")
     return found.join(_reachable(found.select("file", "at", "next")), ["file", "at"]).drop("file", "at", "next")
 
 
