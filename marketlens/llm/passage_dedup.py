@@ -58,6 +58,25 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
+def periodic_runs(at: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Anchors to keep, and runs of text that repeat themselves every few bytes.
+
+    Where one anchor follows another of the same content after at most ANCHOR bytes, again and again, the
+    text between is periodic. Every passage inside a long enough run occurs twice in it, so the
+    run is a repeat as a whole. Only the anchors near its ends can lie in passages that leave it.
+    """
+    gaps = np.diff(at)
+    step = np.where((hashes[1:] == hashes[:-1]) & (gaps <= ANCHOR), gaps, 0)
+    keep, runs = np.ones(len(at), dtype=bool), []
+    first = np.flatnonzero(np.concatenate(([True], step[1:] != step[:-1]))) if len(step) else step
+    for i, j in zip(first.tolist(), [*first[1:].tolist(), len(step)]):
+        stop = int(at[j]) + ANCHOR
+        if step[i] and stop - at[i] >= length + step[i]:
+            runs.append((int(at[i]), stop))
+            keep[i:j] &= at[i:j] - at[i] < length
+    return keep, runs
+
+
 def _lcp(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Common prefix of each row with the one before it; 0 for the first."""
     found = np.zeros(len(rows), dtype=np.int64)
@@ -161,18 +180,25 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         for batch in batches:
             keys = batch.column("key").to_pylist()
             for row, data, offsets in text_blocks(batch.column("text")):
-                owners, places, marks = [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+                owners, places, marks, periodic = [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
                 for i, (start, stop) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
                     if keys[row + i] not in seen:
                         seen.add(keys[row + i])
                         at, hashes = anchors(data[start:stop], length)
-                        owners += [keys[row + i]] * len(at)
-                        places.append(at)
-                        marks.append(hashes)
-                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.binary()), pa.array(np.concatenate(places)), pa.array(np.concatenate(marks).view(np.int64))],
-                                                 names=["key", "at", "mark"])
-
-    marked = stored(texts.mapInArrow(mark, "key binary, at long, mark long").distinct(), "passages")
+                        keep, runs = periodic_runs(at, hashes, length)
+                        owners += [keys[row + i]] * int(keep.sum())
+                        places.append(at[keep])
+                        marks.append(hashes[keep])
+                        periodic += [(keys[row + i], *run) for run in runs]
+                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.binary()), pa.array(np.concatenate(places)), pa.array(np.concatenate(marks).view(np.int64)),
+                                                  pa.nulls(len(owners), pa.int64())], names=["key", "at", "mark", "stop"])
+                if periodic:
+                    own, begin, end = zip(*periodic)
+                    yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), pa.array(begin, pa.int64()), pa.nulls(len(own), pa.int64()), pa.array(end, pa.int64())],
+                                                     names=["key", "at", "mark", "stop"])
+
+    found = stored(texts.mapInArrow(mark, "key binary, at long, mark long, stop long").distinct(), "passages")
+    marked = found.where("mark is not null").select("key", "at", "mark")
     repeated = marked.groupBy("mark").count().where("count > 1").select("mark")
     wanted = marked.join(repeated, "mark").groupBy("key").agg(F.collect_list("at").alias("places"))
 
@@ -204,7 +230,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     around = around.repartition(F.substring("after", 1, ANCHOR))
     spans = around.mapInArrow(extend, "key binary, start long, stop long")
     whole = copied.select("key", F.lit(0).cast("long").alias("start"), F.col("stop").cast("long").alias("stop"))
-    return spans.unionByName(whole).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    periodic = found.where("mark is null").select("key", F.col("at").alias("start"), "stop")
+    return spans.unionByName(whole).unionByName(periodic).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
