@@ -4,7 +4,8 @@ For unit vectors, a cosine of at least c is a distance of at most epsilon = sqrt
 vectors are rotated onto their principal directions and sorted by the grid cells, epsilon wide,
 of the leading ones. Neighbours then lie near each other in the sequence, which is cut into blocks. Joining
 the sequence with itself starts from the whole and goes down to smaller intervals, leaving out
-every two intervals whose bounding boxes are more than epsilon apart.
+every two intervals whose bounding boxes are more than epsilon apart. Vectors of different lengths
+have no cosine; the length leads the order and the boxes, so each length is joined with itself only.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -27,6 +29,8 @@ BLOCK = 2048
 BLOCKS = 32
 FAN = 4
 SLACK = 1e-9
+# Distance between the boxes of neighbouring lengths; epsilon is at most 2.
+APART = 4.0
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -35,21 +39,21 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     ``vectors`` needs ``vec_id`` and ``embedding`` (an array of numbers). One row per input row:
     vec_id, n_links (other vectors linked directly), component_id (smallest vec_id reachable by
     links, itself included) and kept (vec_id = component_id). Null or zero vectors, those with null or
-    non-finite parts, those shorter than the longest and rows without vec_id link with nothing.
+    non-finite parts and rows without vec_id link with nothing. Only vectors of one length can link.
     """
     units = stored(_units(vectors), "vectors")
-    length = units.agg(F.max("length")).first()[0]
-    usable = units.where(F.col("unit").isNotNull() & (F.col("length") == F.lit(length)))
+    lengths = units.where("length is not null").groupBy("length").count().where("count > 1")
+    lengths = {row["length"]: row["count"] for row in lengths.collect()}
+    usable = units.where(F.col("length").isin(list(lengths)))
     classes = usable.groupBy("class").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("unit").alias("unit"))
-    blocks = stored(_grid_order(classes, usable, length or 1, sqrt(2 - 2 * cosine)), "vectors")
+    blocks = stored(_grid_order(classes, usable, lengths, sqrt(2 - 2 * cosine)), "vectors")
     links = stored(_join_blocks(blocks, sqrt(2 - 2 * cosine), cosine), "vectors")
     counted = links.where("links > 0").groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links"))
     reached = connected_components(links.where("a <> b").select("a", "b")).withColumnRenamed("node", "vec_id")
     found = (classes.drop("unit").join(counted, "vec_id", "left").join(reached, "vec_id", "left")
              .select("class", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                      F.coalesce("component", "vec_id").alias("component_id")))
-    key = F.when(F.col("length") == F.lit(length), F.col("class"))
-    return (units.select("vec_id", key.alias("class")).join(found, "class", "left")
+    return (units.select("vec_id", "class").join(found, "class", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
@@ -81,31 +85,51 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(len(column), -1)
 
 
-def _directions(usable: DataFrame, length: int) -> np.ndarray:
-    """The leading principal directions of all vectors, from their summed second moments."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((length, length))
-        for batch in batches:
-            if batch.num_rows:
-                rows = _matrix(batch.column("unit"))
-                total += rows.T @ rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(length * length)), pa.array(total.ravel())], names=["at", "value"])
+def _by_length(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each vector length in a column, shortest first: the rows that have it and their vectors."""
+    sizes = pc.binary_length(column).to_numpy(zero_copy_only=False)
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        yield at, _matrix(column.take(pa.array(at)))
 
-    moments = np.zeros(length * length)
-    for row in usable.select("unit").mapInArrow(add, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).collect():
-        moments[row["at"]] = row["value"]
-    return np.linalg.eigh(moments.reshape(length, length))[1][:, ::-1][:, :LEADING]
 
+def _directions(usable: DataFrame, lengths: dict[int, int]) -> dict[int, np.ndarray]:
+    """The leading principal directions of the vectors of each length, from their summed second moments.
 
-def _grid_order(classes: DataFrame, usable: DataFrame, length: int, epsilon: float) -> DataFrame:
-    """The sorted sequence in blocks: place, the bounding box in the leading directions, and the vectors."""
-    directions = _directions(usable, length)
-    leading = directions.shape[1]
+    Where one block can hold all vectors of a length, their first components do.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for _, rows in _by_length(batch.column("unit")):
+                totals[rows.shape[1]] = totals.get(rows.shape[1], 0) + rows.T @ rows
+        for length, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(total.size, length, np.int32)), pa.array(np.arange(total.size)), pa.array(total.ravel())],
+                                             names=["length", "at", "value"])
+
+    large = [length for length, count in lengths.items() if count > BLOCK]
+    moments = {length: np.zeros(length * length) for length in large}
+    sums = usable.where(F.col("length").isin(large)).select("unit").mapInArrow(add, "length int, at long, value double")
+    for row in sums.groupBy("length", "at").agg(F.sum("value").alias("value")).collect() if large else ():
+        moments[row["length"]][row["at"]] = row["value"]
+    directions = {length: np.eye(length, LEADING) for length in lengths}
+    for length, values in moments.items():
+        leading = np.linalg.eigh(values.reshape(length, length))[1][:, ::-1][:, :LEADING]
+        directions[length][:, :leading.shape[1]] = leading
+    return directions
+
+
+def _grid_order(classes: DataFrame, usable: DataFrame, lengths: dict[int, int], epsilon: float) -> DataFrame:
+    """The sorted sequence in blocks: place, the bounding box in length and leading directions, and the vectors."""
+    directions = _directions(usable, lengths)
 
     @F.arrow_udf("array<int>")
     def cell(units: pa.Array) -> pa.Array:
-        cells = np.floor(_matrix(units) @ directions / epsilon).astype(np.int32) if len(units) else np.zeros((0, leading), np.int32)
-        return pa.FixedSizeListArray.from_arrays(pa.array(cells.ravel()), leading).cast(pa.list_(pa.int32()))
+        cells = np.zeros((len(units), 1 + LEADING), np.int32)
+        for at, rows in _by_length(units):
+            cells[at, 0] = rows.shape[1]
+            cells[at, 1:] = np.floor(rows @ directions[rows.shape[1]] / epsilon)
+        return pa.FixedSizeListArray.from_arrays(pa.array(cells.ravel()), 1 + LEADING).cast(pa.list_(pa.int32()))
 
     count = classes.count()
     parts = BLOCKS + count // BLOCK
@@ -115,16 +139,16 @@ def _grid_order(classes: DataFrame, usable: DataFrame, length: int, epsilon: flo
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK):
-                rows = batch.slice(start, BLOCK)
-                units = _matrix(rows.column("unit"))
-                place = units @ directions
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part]), pa.array([number]), pa.array([place.min(axis=0).tolist()]), pa.array([place.max(axis=0).tolist()]),
-                     pa.array([rows.column("vec_id").to_pylist()]), pa.array([rows.column("copies").to_pylist()]),
-                     pa.array([units.tobytes()], pa.binary())],
-                    names=["part", "number", "low", "high", "ids", "copies", "units"])
-                number += 1
+            for at, vectors in _by_length(batch.column("unit")):
+                for start in range(0, len(at), BLOCK):
+                    rows, units = batch.take(pa.array(at[start:start + BLOCK])), vectors[start:start + BLOCK]
+                    place = np.insert(units @ directions[units.shape[1]], 0, APART * units.shape[1], axis=1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part]), pa.array([number]), pa.array([place.min(axis=0).tolist()]), pa.array([place.max(axis=0).tolist()]),
+                         pa.array([rows.column("vec_id").to_pylist()]), pa.array([rows.column("copies").to_pylist()]),
+                         pa.array([units.tobytes()], pa.binary())],
+                        names=["part", "number", "low", "high", "ids", "copies", "units"])
+                    number += 1
 
     schema = "part long, number long, low array<double>, high array<double>, ids array<long>, copies array<long>, units binary"
     return ordered.select("vec_id", "copies", "unit").mapInArrow(pack, schema)
@@ -147,11 +171,10 @@ def _join_blocks(blocks: DataFrame, epsilon: float, cosine: float) -> DataFrame:
     count, depth = boxes.count(), 0
     while FAN ** depth < count:
         depth += 1
-    least, most = ([F.min(F.col("low")[i]) for i in range(LEADING)], [F.max(F.col("high")[i]) for i in range(LEADING)])
+    least, most = ([F.min(F.col("low")[i]) for i in range(1 + LEADING)], [F.max(F.col("high")[i]) for i in range(1 + LEADING)])
     pairs = None
     for level in range(depth, -1, -1):
-        box = boxes.groupBy(F.floor(F.col("at") / FAN ** level).alias("at")).agg(F.array_compact(F.array(*least)).alias("low"),
-                                                                              F.array_compact(F.array(*most)).alias("high"))
+        box = boxes.groupBy(F.floor(F.col("at") / FAN ** level).alias("at")).agg(F.array(*least).alias("low"), F.array(*most).alias("high"))
         one, two = (box.select(*(F.col(name).alias(f"{side}_{name}" if name != "at" else side) for name in box.columns)) for side in "ab")
         if pairs is None:
             pairs = one.select("a").withColumn("b", F.col("a"))

@@ -38,6 +38,14 @@ def test_near_vectors_match_all_pairs(spark, seed):
     assert sorted(tuple(r) for r in found.collect()) == want
 
 
+def test_vectors_link_within_their_length(spark):
+    # Made-up vectors of three lengths; the longest one is alone.
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.0, 0.1]), (6, [2.0, 0.0, 0.1]), (7, [1.0] + [0.0] * 8)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 2, 4, True), (5, 2, 4, False),
+                                                         (6, 2, 4, False), (7, 0, 7, True)]
+
+
 def test_top_matches_rank_ties_by_id(spark):
     rows = made_up(3)
     parts = whole_parts(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
