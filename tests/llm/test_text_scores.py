@@ -41,10 +41,10 @@ def test_disguised_words_count_like_plain_ones(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = fit(docs.drop("toxic"), docs.drop("text"))
     asked = ["the VILLAIN.", "a v1llain here", "v i l l a i n", "villlllain!", "v.i.l.l.a.i.n", "river garden", "", None, "1234 5678", "y e s n o",
-             # A made-up disguise longer than most words.
-             "v" + "i" * 80 + "llain"]
+             # Made-up disguises: longer than most words, after a one-letter word, and late in a spaced phrase.
+             "v" + "i" * 80 + "llain", "a v i l l a i n", "g a r d e n r i v e r v i l l a i n w i n d o w m a r k e t y e l l o w l e t t e r"]
     found = score_toxicity(spark.createDataFrame([(i, t, "x") for i, t in enumerate(asked)], "doc_id long, text string, score string"), model).orderBy("doc_id").collect()
-    assert [r.predicted for r in found] == [1] * 5 + [0] * 5 + [1] and all(0 <= r.score <= 1 for r in found)
+    assert [r.predicted for r in found] == [1] * 5 + [0] * 5 + [1] * 3 and all(0 <= r.score <= 1 for r in found)
     blank = fit(docs.drop("toxic").limit(0), docs.drop("text").limit(0))
     assert [r.score for r in score_toxicity(docs.limit(1).select("text"), blank).collect()] == [0.5]
 
