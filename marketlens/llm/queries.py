@@ -14,11 +14,13 @@ from marketlens.llm.jaccard_join import similar_documents
 from marketlens.llm.line_dedup import drop_repeated_lines
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.passage_dedup import drop_repeated_passages
+from marketlens.llm.secret_scan import find_secrets
 from marketlens.llm.source_mix import mix_sources
 from marketlens.llm.storage import stored
 from marketlens.llm.token_counts import count_tokens, ranked_pieces
 from marketlens.llm.toxicity import fit, score_toxicity
 from marketlens.llm.vector_search import top_matches, whole_parts
+from marketlens.llm.whitening import rounded_parts, whiten
 from marketlens.session import new_run_dir
 
 
@@ -88,3 +90,23 @@ def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of at least 0.95."""
     return near_vectors(_table(spark, root, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened principal components of every embedding."""
+    return whiten(rounded_parts(_table(spark, root, "embeddings")))
+
+
+def secret_spans(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each document holds passwords, keys and random strings; the vocabulary's folder is in TOKENIZER_DIR."""
+    found = find_secrets(_table(spark, root, "documents"), vocabulary or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    by_form = F.filter("secrets", lambda span: span["kind"] != "random")
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(joined(by_form).cast("binary"), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
