@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import count_if, first_match, pct, top_k, week_start
@@ -40,6 +40,26 @@ def stock_status(counts: DataFrame, products: DataFrame) -> DataFrame:
                     "warehouse_name", "warehouse_capacity"))
 
 
+def stock_reconciliation(counts: DataFrame, movements: DataFrame) -> DataFrame:
+    """Every stock count against the one before plus the movements in between.
+
+    What is neither counted before nor moved since is ``unexplained``. Movements are summed per day, and each pair of
+    counts looks up its days, so a busy product meets the join with one row a day.
+    """
+    stock = F.coalesce("physical_qty", "system_qty")
+    before = Window.partitionBy("product_id", "warehouse_id").orderBy("count_date", "count_id")
+    pairs = counts.select("count_id", "product_id", "warehouse_id", F.lag("count_date").over(before).alias("previous_date"), "count_date",
+                          F.lag(stock).over(before).alias("previous_stock"), stock.alias("stock"), "unit_value").where("previous_date is not null")
+    daily = movements.dropDuplicates(["movement_id"]).groupBy("product_id", "warehouse_id", F.to_date("moved_at").alias("day")).agg(F.sum("quantity").alias("moved"))
+    days = pairs.where("previous_date < count_date").select("count_id", "product_id", "warehouse_id", F.explode(F.sequence("previous_date", F.date_sub("count_date", 1))).alias("day"))
+    moved = days.join(daily, ["product_id", "warehouse_id", "day"]).groupBy("count_id").agg(F.sum("moved").alias("moved"))
+    expected = F.col("previous_stock") + F.col("moved")
+    return (pairs.join(moved, "count_id", "left").withColumn("moved", F.coalesce("moved", F.lit(0)).cast("bigint"))
+            .withColumns({"expected": expected, "unexplained": F.col("stock") - expected})
+            .select("count_id", "product_id", "warehouse_id", "previous_date", "count_date", "previous_stock", "moved", "expected", "stock",
+                    "unexplained", (F.col("unexplained") * F.col("unit_value")).cast("decimal(31,2)").alias("value_impact")))
+
+
 def inventory_kpis(stock: DataFrame) -> DataFrame:
     """Positions, mismatches, accuracy, net value impact, net variance and status counts."""
     mismatch = F.col("variance").isNotNull() & (F.col("variance") != 0)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import count_if, floor_units_between, month_start, pct
+from marketlens.functions.filters import PRESETS, Selection, apply_filters
 
 PAYMENT_STATUSES = ("pending", "completed", "failed", "refunded", "cancelled")
 
@@ -95,3 +98,9 @@ def retry_recovery(payments: DataFrame) -> DataFrame:
             .select("order_id", "failed_attempts", "first_failure",
                     F.col("_recovered_at").isNotNull().alias("recovered"),
                     floor_units_between("first_failure", "_recovered_at", 60).alias("recovery_minutes")))
+
+
+def filtered_payments(payments: DataFrame, as_of: datetime, pick: Selection) -> DataFrame:
+    """The payments page list: date preset, status and method facets and literal search."""
+    return apply_filters(payments, PRESETS["payments"], pick, as_of).select(
+        "payment_id", "transaction_id", "order_id", "customer_id", "amount", "payment_method", "payment_processor", "status", "payment_date", "risk_score")

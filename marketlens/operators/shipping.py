@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import count_if, first_match, month_start, pct, ratio
+from marketlens.functions.filters import PRESETS, Selection, apply_filters
 
 STATE_COLUMNS = ("order_id", "status", "carrier", "tracking_number", "shipped_date", "estimated_delivery_date",
                  "destination_state", "zone", "miles", "base_cost", "fuel_cost", "insurance_cost", "handling_cost",
@@ -149,3 +152,9 @@ def monthly_trend(current_with_flags: DataFrame) -> DataFrame:
     """Shipments and shipments with any delayed update per month shipped."""
     return current_with_flags.groupBy(month_start("shipped_date").alias("month")).agg(
         F.count(F.lit(1)).alias("shipments"), count_if(F.col("had_delay")).alias("delayed"))
+
+
+def filtered_shipments(shipments: DataFrame, as_of: datetime, pick: Selection) -> DataFrame:
+    """The shipping page list over current shipments: date preset, carrier and status facets and literal search."""
+    return apply_filters(shipments, PRESETS["shipping"], pick, as_of).select(
+        "shipment_id", "order_id", "carrier", "tracking_number", "status", "shipped_date", "delivered_date", "destination_state", "shipping_cost", "address_validated")

@@ -150,3 +150,9 @@ def product_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
     """Map products sharing a SKU to the lowest product_id (the old-to-new product id map)."""
     from marketlens.operators.customers import merge_duplicates
     return merge_duplicates(Tables(spark, root).products, "sku", "product_id")
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stock that vanished or appeared between two counts without a movement to explain it."""
+    t = Tables(spark, root)
+    return inventory.stock_reconciliation(t.inventory_counts, t.stock_movements)

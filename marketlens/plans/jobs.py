@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import customers as cust, inventory, orders, overview, products, shipping
+from marketlens.operators import customers as cust, demand, inventory, orders, overview, products, shipping
 from marketlens.plans import REPORT_AS_OF
 from marketlens.session import new_run_dir
 from marketlens.sources import ingest
@@ -312,10 +312,18 @@ def bulk_purchase_orders(spark: SparkSession, root: str, out_dir: str | None = N
     return inventory.purchase_orders(every, as_of)
 
 
+def _sales_fact(t: Tables) -> DataFrame:
+    lines = ingest.clean_order_lines(t.order_lines, t.orders, t.products).select("order_item_id", "order_id", "product_id", "quantity", "total_price")
+    return orders.sales_fact(lines, t.orders, t.customers, t.products, t.vendor_profiles, t.return_requests)
+
+
 def sales_fact(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish the sales fact table, partitioned by order month; lines without a known order have none."""
-    t, d = Tables(spark, root), _dir(spark, "sales_fact", out_dir)
-    lines = ingest.clean_order_lines(t.order_lines, t.orders, t.products).select("order_item_id", "order_id", "product_id", "quantity", "total_price")
-    fact = orders.sales_fact(lines, t.orders, t.customers, t.products, t.vendor_profiles, t.return_requests)
+    d, fact = _dir(spark, "sales_fact", out_dir), _sales_fact(Tables(spark, root))
     path = VersionedTable(spark, f"{d}/sales_fact").commit(fact.withColumn("order_month", F.date_format("order_ts", "yyyy-MM")), "order_month")
     return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
+
+
+def sales_cube(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish sales at every level of month, state and category as the next version of the summary table."""
+    return spark.read.parquet(ingest.land(demand.sales_cube(_sales_fact(Tables(spark, root))), f"{_dir(spark, 'sales_cube', out_dir)}/sales_cube"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.filters import Selection
-from marketlens.operators import alerts, campaigns, fraud, payments as pay, returns as ret, shipping
+from marketlens.operators import alerts, campaigns, fraud, payments as pay, returns as ret, shipping, sustained
 from marketlens.plans import REPORT_AS_OF, report_year
 from marketlens.sources.tables import Tables
 
@@ -251,3 +251,28 @@ def filtered_alerts(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_
                     pick: Selection = Selection(facets={"severity": ("critical", "high"), "status": ("acknowledged", "active")})) -> DataFrame:
     """The alerts page list after its severity, type and status facets."""
     return alerts.filtered_alerts(Tables(spark, root).payments, as_of, pick)
+
+
+def filtered_payments(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, pick: Selection = Selection(
+        "last_30_days", {"status": ("completed", "pending", "failed"), "payment_method": ("credit_card", "debit_card")}, search="txn-")) -> DataFrame:
+    """The payments page list after its date preset, facets and search."""
+    return pay.filtered_payments(Tables(spark, root).payments, as_of, pick)
+
+
+def filtered_shipments(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, pick: Selection = Selection(
+        "last_30_days", {"carrier": ("Northpost", "Parcelwing", "Rapidex"), "status": ("in_transit", "delayed", "exception", "delivered")}, search="7")) -> DataFrame:
+    """The shipping page list of current shipments after its date preset, facets and search."""
+    return shipping.filtered_shipments(shipping.current_shipments(Tables(spark, root).shipment_updates), as_of, pick)
+
+
+def filtered_returns(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, pick: Selection = Selection(
+        "last_90_days", {"status": ("pending", "approved", "processing"), "reason": ("defective", "size issue", "unknown")}, search="9")) -> DataFrame:
+    """The returns page list after its date preset, facets and search."""
+    return ret.filtered_returns(Tables(spark, root).return_requests, as_of, pick)
+
+
+def sustained_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stock below its reorder point for two weeks, and payments failing too often for three hours."""
+    t = Tables(spark, root)
+    low = sustained.sustained_alerts(sustained.stock_readings(t.inventory_counts), sustained.LOW_STOCK)
+    return low.unionByName(sustained.sustained_alerts(sustained.error_rate_readings(t.payments), sustained.ERROR_RATE))

@@ -1373,3 +1373,120 @@ SELECT c.tier, count(*) AS members, count_if(per.prev) AS active_before, count_i
        coalesce(sum(per.spend), 0)::DECIMAL(22,2) AS recent_spend
 FROM customers c LEFT JOIN per USING (customer_id) WHERE c.is_member GROUP BY c.tier"""),
 })
+
+CTES["category_sales"] = """
+category_of AS (SELECT DISTINCT ON (product_id) product_id, category FROM products),
+sales AS (
+  SELECT l.order_item_id, l.order_id, o.customer_id, o.order_ts, coalesce(p.category, 'Uncategorized') AS category, l.quantity, l.total_price
+  FROM lines l JOIN orders o USING (order_id) LEFT JOIN category_of p ON p.product_id = l.product_id)"""
+NEEDS["category_sales"] = ["clean_orders", "lines"]
+
+REFERENCE_SQL.update({
+    "filtered_payments": """
+SELECT payment_id, transaction_id, order_id, customer_id, amount, payment_method, payment_processor, status, payment_date, risk_score
+FROM payments
+WHERE payment_date >= TIMESTAMP '2025-12-02' AND status IN ('completed', 'pending', 'failed') AND payment_method IN ('credit_card', 'debit_card')
+  AND (contains(lower(coalesce(transaction_id, '')), 'txn-') OR contains(coalesce(order_id::VARCHAR, ''), 'txn-'))""",
+    "filtered_shipments": with_ctes(["current"], """
+SELECT shipment_id, order_id, carrier, tracking_number, status, shipped_date, delivered_date, destination_state, shipping_cost, address_validated
+FROM current
+WHERE shipped_date >= TIMESTAMP '2025-12-02' AND carrier IN ('Northpost', 'Parcelwing', 'Rapidex')
+  AND status IN ('in_transit', 'delayed', 'exception', 'delivered')
+  AND (contains(shipment_id::VARCHAR, '7') OR contains(coalesce(order_id::VARCHAR, ''), '7') OR contains(coalesce(tracking_number, ''), '7'))"""),
+    "filtered_returns": """
+WITH named AS (SELECT *, coalesce(nullif(lower(regexp_replace(reason, '^\\s+|\\s+$', '', 'g')), ''), 'unknown') AS plain FROM return_requests)
+SELECT return_id, order_id, customer_id, product_id, plain AS reason, status, refund_amount, return_date
+FROM named
+WHERE return_date >= DATE '2025-10-03' AND status IN ('pending', 'approved', 'processing') AND plain IN ('defective', 'size issue', 'unknown')
+  AND (contains(return_id::VARCHAR, '9') OR contains(coalesce(order_id::VARCHAR, ''), '9'))""",
+    "sustained_alerts": """
+WITH dated AS (
+  SELECT * FROM inventory_counts
+  QUALIFY row_number() OVER (PARTITION BY product_id, warehouse_id, count_date ORDER BY count_id DESC) = 1),
+grid AS (
+  SELECT unnest(generate_series(date_trunc('hour', min(payment_date)), date_trunc('hour', max(payment_date)), INTERVAL 1 HOUR)) AS seen FROM payments),
+rates AS (
+  SELECT date_trunc('hour', payment_date) AS seen, 100.0 * count_if(status = 'failed') / count(*) AS value FROM payments GROUP BY 1),
+readings AS (
+  SELECT 'low_stock' AS rule, product_id || '/' || warehouse_id AS subject, count_date::TIMESTAMP AS seen,
+         coalesce(physical_qty, system_qty)::DOUBLE AS value, coalesce(physical_qty, system_qty) < reorder_point AS bad
+  FROM dated WHERE reorder_point IS NOT NULL
+  UNION ALL
+  SELECT 'error_rate', 'all', seen, coalesce(value, 0), coalesce(value, 0) > 5 FROM grid LEFT JOIN rates USING (seen)),
+numbered AS (
+  SELECT *, lead(seen) OVER w AS next_at, count_if(NOT bad) OVER w AS run FROM readings WINDOW w AS (PARTITION BY rule, subject ORDER BY seen)),
+placed AS (
+  SELECT *, min(seen) OVER r AS started, row_number() OVER r AS place FROM numbered WHERE bad WINDOW r AS (PARTITION BY rule, subject, run ORDER BY seen))
+SELECT rule, subject, min(seen) AS started_at,
+       min(seen) FILTER (WHERE CASE WHEN rule = 'low_stock' THEN seen >= started + INTERVAL 14 DAY ELSE place >= 3 END) AS raised_at,
+       max(seen) AS last_at, arg_max_null(next_at, seen) AS resolved_at, count(*) AS readings,
+       CASE WHEN rule = 'low_stock' THEN min(value) ELSE max(value) END AS worst
+FROM placed GROUP BY rule, subject, run HAVING raised_at IS NOT NULL""",
+    "stock_reconciliation": """
+WITH pairs AS (
+  SELECT *, coalesce(physical_qty, system_qty) AS stock, lag(count_date) OVER w AS previous_date,
+         lag(coalesce(physical_qty, system_qty)) OVER w AS previous_stock
+  FROM inventory_counts WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY count_date, count_id)),
+moves AS (SELECT DISTINCT * FROM stock_movements),
+matched AS (
+  SELECT p.count_id, sum(m.quantity)::BIGINT AS moved
+  FROM pairs p JOIN moves m ON m.product_id = p.product_id AND m.warehouse_id = p.warehouse_id
+       AND m.moved_at >= p.previous_date::TIMESTAMP AND m.moved_at < p.count_date::TIMESTAMP
+  GROUP BY 1)
+SELECT count_id, product_id, warehouse_id, previous_date, count_date, previous_stock, coalesce(moved, 0) AS moved,
+       previous_stock + coalesce(moved, 0) AS expected, stock, stock - (previous_stock + coalesce(moved, 0)) AS unexplained,
+       (stock - (previous_stock + coalesce(moved, 0))) * unit_value AS value_impact
+FROM pairs LEFT JOIN matched USING (count_id) WHERE previous_date IS NOT NULL""",
+    "sales_cube": with_ctes(["category_sales", "customers"], """
+, cost_of AS (SELECT DISTINCT ON (product_id) product_id, cost FROM products),
+fact AS (
+  SELECT date_trunc('month', s.order_ts)::DATE AS month, coalesce(c.state, 'Unknown') AS state, s.category, s.order_id, s.customer_id,
+         s.total_price, s.total_price - s.quantity * k.cost AS margin
+  FROM sales s LEFT JOIN (SELECT DISTINCT ON (customer_id) customer_id, state FROM customers) c USING (customer_id)
+       LEFT JOIN lines l USING (order_item_id) LEFT JOIN cost_of k ON k.product_id = l.product_id)
+SELECT CASE grouping(month, state, category) WHEN 0 THEN 'month+state+category' WHEN 1 THEN 'month+state' WHEN 2 THEN 'month+category' WHEN 3 THEN 'month'
+         WHEN 4 THEN 'state+category' WHEN 5 THEN 'state' WHEN 6 THEN 'category' ELSE 'total' END AS level,
+       month, state, category, count(*) AS lines, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+       sum(total_price) AS revenue, sum(margin) AS margin
+FROM fact GROUP BY CUBE (month, state, category)"""),
+    "category_demand_forecast": with_ctes(["category_sales"], """
+, units AS (SELECT category, date_trunc('month', order_ts)::DATE AS month, sum(quantity)::DOUBLE AS y FROM sales GROUP BY 1, 2),
+grid AS (
+  SELECT category, unnest(generate_series(min(month), (SELECT max(month) FROM units), INTERVAL 1 MONTH))::DATE AS month FROM units GROUP BY 1),
+series AS (
+  SELECT category, month, coalesce(y, 0) AS y, row_number() OVER (PARTITION BY category ORDER BY month) AS t FROM grid LEFT JOIN units USING (category, month)),
+trend AS (
+  SELECT category, regr_intercept(y, t) AS a, regr_slope(y, t) AS b, avg(y) AS mean, count(*) AS n, max(month) AS last FROM series GROUP BY 1 HAVING count(*) >= 3),
+seasons AS (SELECT category, month(month) AS season, avg(y) AS season_mean FROM series GROUP BY 1, 2),
+errors AS (
+  SELECT category, sqrt(sum((y - (a + b * t) * coalesce(season_mean / nullif(mean, 0), 1)) ** 2) / (max(n) - 2)) AS s
+  FROM series JOIN trend USING (category) JOIN seasons ON seasons.category = series.category AND season = month(month) GROUP BY 1),
+ahead AS (
+  SELECT trend.*, (last + to_months(step))::DATE AS month, n + step AS t FROM trend, (SELECT unnest(range(1, 13))::INT AS step)),
+fitted AS (
+  SELECT ahead.category, month, (a + b * t) * coalesce(season_mean / nullif(mean, 0), 1) AS fit
+  FROM ahead LEFT JOIN seasons ON seasons.category = ahead.category AND season = month(month))
+SELECT category, month, fit AS forecast, fit - 1.96 * s AS lower, fit + 1.96 * s AS upper FROM fitted JOIN errors USING (category)"""),
+    "sales_anomalies": with_ctes(["category_sales"], """
+, daily AS (SELECT category, order_ts::DATE AS day, sum(total_price) AS revenue FROM sales GROUP BY 1, 2),
+grid AS (
+  SELECT category, unnest(generate_series(min(day), (SELECT max(day) FROM daily), INTERVAL 1 DAY))::DATE AS day FROM daily GROUP BY 1),
+judged AS (
+  SELECT category, day, coalesce(revenue, 0)::DECIMAL(22,2) AS revenue, avg(coalesce(revenue, 0)::DOUBLE) OVER w AS expected,
+         stddev_samp(coalesce(revenue, 0)::DOUBLE) OVER w AS spread, count(*) OVER w AS held
+  FROM grid LEFT JOIN daily USING (category, day)
+  WINDOW w AS (PARTITION BY category ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT category, day, revenue, expected, spread, CASE WHEN revenue > expected THEN 'high' ELSE 'low' END AS direction
+FROM judged WHERE held = 28 AND abs(revenue::DOUBLE - expected) > 3 * spread"""),
+    "price_elasticity": with_ctes(["clean_orders", "lines"], """
+, weekly AS (
+  SELECT product_id, date_trunc('week', order_ts) AS week, sum(quantity)::BIGINT AS units, sum(quantity * unit_price) AS paid,
+         min(unit_price) AS low, max(unit_price) AS high
+  FROM lines JOIN orders USING (order_id) WHERE product_id IS NOT NULL AND quantity > 0 AND unit_price > 0 GROUP BY 1, 2),
+steady AS (
+  SELECT product_id, count(DISTINCT (paid * 100)::HUGEINT // gcd((paid * 100)::HUGEINT, units) || '/' || units // gcd((paid * 100)::HUGEINT, units)) = 1 AS steady
+  FROM weekly GROUP BY 1)
+SELECT product_id, count(*) AS weeks, sum(units)::BIGINT AS units, min(low) AS min_price, max(high) AS max_price,
+       CASE WHEN count(*) >= 3 AND NOT any_value(steady) THEN regr_slope(ln(units), ln(paid::DOUBLE / units)) END AS elasticity
+FROM weekly JOIN steady USING (product_id) GROUP BY 1"""),
+})

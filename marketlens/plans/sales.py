@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import month_start
 from marketlens.functions.filters import Selection
-from marketlens.operators import geography, orders as ord_ops, overview, seasonality
+from marketlens.operators import demand, geography, orders as ord_ops, overview, seasonality
 from marketlens.plans import REPORT_AS_OF, report_year
 from marketlens.sources.ingest import clean_order_lines
 from marketlens.sources.tables import Tables
@@ -216,3 +217,32 @@ def product_affinity(spark: SparkSession, root: str) -> DataFrame:
 def seasonal_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Year-on-year comparison for every year, quarter and metric."""
     return seasonality.seasonal_comparison(monthly_series(spark, root))
+
+
+def _category_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return demand.category_sales(t.order_lines, t.orders, t.products)
+
+
+def category_demand_forecast(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
+    """Units each product category will sell in the next months, from trend and time of year."""
+    return demand.demand_forecast(_category_sales(spark, root), horizon=horizon)
+
+
+def state_revenue_forecast(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
+    """Revenue each customer state will bring in the next months, from trend and time of year."""
+    t = Tables(spark, root)
+    states = t.customers.select("customer_id", "state").where("state is not null").dropDuplicates(["customer_id"])
+    per_customer = overview.valid_orders(t.orders).groupBy("customer_id", month_start("order_ts").alias("order_ts")).agg(F.sum("total_amount").alias("revenue"))
+    return demand.demand_forecast(per_customer.join(states, "customer_id"), "state", "revenue", horizon)
+
+
+def sales_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a product category sold unusually much or little compared with four weeks before."""
+    return demand.sales_anomalies(_category_sales(spark, root))
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly weekly demand for each product reacts to its price."""
+    t = Tables(spark, root)
+    return demand.price_elasticity(t.order_lines, t.orders)
