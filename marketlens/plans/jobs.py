@@ -11,13 +11,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import customers as cust, demand, inventory, orders, overview, products, shipping
+from marketlens.operators import customer_models, customers as cust, demand, inventory, orders, overview, products, shipping
 from marketlens.plans import REPORT_AS_OF
 from marketlens.session import new_run_dir
 from marketlens.sources import ingest
@@ -327,3 +327,58 @@ def sales_fact(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 def sales_cube(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish sales at every level of month, state and category as the next version of the summary table."""
     return spark.read.parquet(ingest.land(demand.sales_cube(_sales_fact(Tables(spark, root))), f"{_dir(spark, 'sales_cube', out_dir)}/sales_cube"))
+
+
+def _customers_at(t: Tables, d: str, cutoff: datetime, until: datetime) -> DataFrame:
+    """Model inputs and outcomes of all customers at ``cutoff``, stored in order so that refits give the same model."""
+    placed = t.orders.select("order_id", "customer_id", "order_ts", "total_amount")
+    rows = customer_models.with_outcomes(customer_models.histories(placed, t.return_requests, cutoff), placed, cutoff, until)
+    return t.spark.read.parquet(ingest.land(rows.repartitionByRange("customer_id").sortWithinPartitions("customer_id"), f"{d}/customers"))
+
+
+def _report_metric(spark: SparkSession, run: str, name: str, value: float | None, held: int) -> None:
+    spark.createDataFrame([(value, held)], f"{name} double, holdout_rows bigint").coalesce(1).write.mode("errorifexists").json(f"{run}/metrics")
+
+
+def customer_churn_model(spark: SparkSession, root: str, out_dir: str | None = None, as_of: datetime = REPORT_AS_OF, days: int = 90) -> DataFrame:
+    """Learn who orders nothing in the ``days`` before ``as_of`` from what was known before them; score every past customer.
+
+    Saves the fitted model and its area under the ROC curve over held-out customers. Without both outcomes there
+    is nothing to learn and every customer gets the share that churned.
+    """
+    d = _dir(spark, "customer_churn_model", out_dir)
+    run = _run_folder(d, "model")
+    people = _customers_at(Tables(spark, root), d, as_of - timedelta(days=days), as_of)
+    seen = people.groupBy(customer_models.held_out().alias("held"), "churned").agg(F.count(F.lit(1)).alias("n")).collect()
+    trained = {row["churned"]: row["n"] for row in seen if not row["held"]}
+    held = {row["churned"]: row["n"] for row in seen if row["held"]}
+    if len(trained) == 2:
+        model = customer_models.fit_churn(people)
+        model.write().save(f"{run}/pipeline")
+        scored = customer_models.churn_probability(model, people)
+    else:
+        scored = people.withColumn("churn_probability", F.lit(float(True in trained)))
+    auc = customer_models.area_under_roc(scored.where(customer_models.held_out())) if len(held) == 2 else None
+    _report_metric(spark, run, "holdout_auc", auc, sum(held.values()))
+    return spark.read.parquet(ingest.land(scored.select("customer_id", "churned", "churn_probability"), f"{d}/scores"))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str, out_dir: str | None = None, as_of: datetime = REPORT_AS_OF, days: int = 180) -> DataFrame:
+    """Learn what customers spend in the ``days`` before ``as_of`` from what was known before them; predict it for every past customer.
+
+    Saves the fitted model and its rank correlation over held-out customers. With no customer to learn
+    from, all predictions are 0.
+    """
+    d = _dir(spark, "customer_lifetime_value", out_dir)
+    run = _run_folder(d, "model")
+    people = _customers_at(Tables(spark, root), d, as_of - timedelta(days=days), as_of)
+    held = people.where(customer_models.held_out()).count()
+    if people.where(~customer_models.held_out()).agg(F.countDistinct("actual_value")).first()[0] > 1:
+        model = customer_models.fit_value(people)
+        model.write().save(f"{run}/pipeline")
+        scored = customer_models.predicted_value(model, people)
+    else:
+        scored = people.withColumn("predicted_value", F.lit(0.0))
+    correlation = customer_models.rank_correlation(scored.where(customer_models.held_out())) if held > 1 else None
+    _report_metric(spark, run, "holdout_rank_correlation", correlation, held)
+    return spark.read.parquet(ingest.land(scored.select("customer_id", "actual_value", "predicted_value"), f"{d}/scores"))
