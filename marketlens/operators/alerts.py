@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import count_if, first_match, pct
@@ -36,18 +36,21 @@ def hourly_health(payments: DataFrame, ts: str = "payment_date") -> DataFrame:
     return per.withColumn("error_rate", pct("failed", "payments"))
 
 
+def breach_list(rules=DEFAULT_RULES) -> Column:
+    """An hour's breaches of the enabled rules as one array, empty if it has none."""
+    judged = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.col(r.measure).cast("double").alias("value"),
+                                F.lit(float(r.threshold)).alias("threshold"), F.lit(r.severity).alias("severity"))
+                       for r in rules if r.enabled])
+    return F.filter(judged, lambda r: r["value"] > r["threshold"])
+
+
 def breaches(health: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """One row per (bucket, enabled rule) whose measure exceeds the rule's threshold.
 
     Rules become literal columns of a stack expression over the hourly table, so applying
     them needs no join.
     """
-    active = [r for r in rules if r.enabled]
-    rows = health.select("bucket_start", F.explode(F.array(*[
-        F.struct(F.lit(r.name).alias("rule"), F.col(r.measure).cast("double").alias("value"),
-                 F.lit(float(r.threshold)).alias("threshold"), F.lit(r.severity).alias("severity"))
-        for r in active])).alias("r")).select("bucket_start", "r.*")
-    return rows.where(F.col("value") > F.col("threshold"))
+    return health.select("bucket_start", F.explode(breach_list(rules)).alias("r")).select("bucket_start", "r.*")
 
 
 def evaluate_alerts(payments: DataFrame, rules=DEFAULT_RULES) -> DataFrame:

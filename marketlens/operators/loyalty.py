@@ -44,7 +44,7 @@ def tier_points(customers: DataFrame) -> DataFrame:
     def rounded_mean(c: str) -> F.Column:
         total, n = F.sum(F.col(c).cast("decimal(20,0)")), F.count(c)
         # Half away from zero in whole numbers: (2 * |total| + n) div 2n.
-        return (F.signum(total) * F.floor((F.abs(total) * 2 + n) / F.greatest(F.lit(1), 2 * n))).cast("bigint")
+        return (F.signum(total).cast("int") * F.call_function("div", F.abs(total) * 2 + n, F.greatest(F.lit(1), 2 * n))).cast("bigint")
     return members(customers).groupBy("tier").agg(
         F.count(F.lit(1)).alias("members"), F.min("points_balance").alias("min_balance"),
         F.max("points_balance").alias("max_balance"), rounded_mean("points_balance").alias("avg_balance"),

@@ -12,6 +12,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,7 @@ from marketlens.operators import customer_models, customers as cust, demand, inv
 from marketlens.plans import REPORT_AS_OF
 from marketlens.session import new_run_dir
 from marketlens.sources import ingest
+from marketlens.sources.catalog import read_customer_export
 from marketlens.sources.schemas import schema
 from marketlens.sources.tables import Tables, table_path
 from marketlens.sources.versioned import VersionedTable
@@ -382,3 +384,10 @@ def customer_lifetime_value(spark: SparkSession, root: str, out_dir: str | None
     correlation = customer_models.rank_correlation(scored.where(customer_models.held_out())) if held > 1 else None
     _report_metric(spark, run, "holdout_rank_correlation", correlation, held)
     return spark.read.parquet(ingest.land(scored.select("customer_id", "actual_value", "predicted_value"), f"{d}/scores"))
+
+
+def import_customer_exports(spark: SparkSession, paths: Iterable[str], out_dir: str | None = None) -> DataFrame:
+    """Combine customer exports of several shop systems, whose headers differ, and publish them as one table."""
+    d = _dir(spark, "import_customer_exports", out_dir)
+    tables = [read_customer_export(spark, path) for path in paths]
+    return spark.read.parquet(ingest.land(reduce(DataFrame.unionByName, tables), f"{d}/customers"))

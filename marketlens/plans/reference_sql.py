@@ -1490,3 +1490,11 @@ SELECT product_id, count(*) AS weeks, sum(units)::BIGINT AS units, min(low) AS m
        CASE WHEN count(*) >= 3 AND NOT any_value(steady) THEN regr_slope(ln(units), ln(paid::DOUBLE / units)) END AS elasticity
 FROM weekly JOIN steady USING (product_id) GROUP BY 1"""),
 })
+
+REFERENCE_SQL["stream_overdue_payments"] = with_ctes(["clean_orders"], """
+, due AS (SELECT *, order_ts + INTERVAL 2 DAY AS due_at FROM orders WHERE coalesce(status, '') <> 'cancelled')
+SELECT d.order_id, any_value(d.customer_id) AS customer_id, any_value(order_ts) AS order_ts, any_value(due_at) AS due_at,
+       any_value(d.total_amount) AS total_amount, count(*) FILTER (WHERE p.status = 'failed' AND payment_date <= due_at) AS failed_attempts
+FROM due d LEFT JOIN payments p USING (order_id)
+WHERE due_at < TIMESTAMP '2026-01-01'
+GROUP BY d.order_id HAVING count(*) FILTER (WHERE p.status IN ('completed', 'refunded') AND payment_date <= due_at) = 0""")

@@ -3,42 +3,80 @@ and CSV sources with declared schemas."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from marketlens.functions.columns import trim_to_null
+from marketlens.functions.dates import parse_trimmed_order_date
 from marketlens.sources.schemas import TABLES, schema
 from marketlens.sources.tables import Tables, table_path
 from marketlens.sources.versioned import path_exists
 
-# Names that exports use for a declared column, per table, the preferred one first.
-OTHER_NAMES = {
-    "web_orders": {"total_amount": ("order_total", "total", "amount"), "order_date": ("date", "ordered_at")},
-    "return_requests": {"condition_received": ("condition",), "return_date": ("request_date",)},
-    "shoppers": {"registration_date": ("created_date", "signup_date"), "zip_code": ("zip", "postal_code")},
-    "products": {"stock_quantity": ("stock",), "image_url": ("image",)},
+# Headers that exports use for a column, the preferred one first. Case counts.
+CUSTOMER_HEADERS = {
+    "customer_id": ("customer_id", "CustomerID", "cust_id", "custid", "id", "ID", "customer id"),
+    "name": ("name", "customer_name", "full_name", "CustomerName", "fullname"),
+    "email": ("email", "email_address", "Email", "e-mail"),
+    "phone": ("phone", "phone_number", "contact", "Phone", "mobile"),
+    "address": ("address", "street_address", "Address", "addr"),
+    "created_date": ("created_date", "registration_date", "signup_date", "CreatedDate", "date_joined", "created"),
+    "country": ("country", "location", "region", "Country"),
 }
+ORDER_HEADERS = {
+    "order_id": ("order_id", "OrderID", "orderid", "id", "ID", "order_no", "order number"),
+    "customer_id": ("customer_id", "cust_id", "CustomerID", "user_id", "buyer_id", "custid"),
+    "order_date": ("order_date", "created_at", "date", "OrderDate", "purchase_date", "orderdate"),
+    "total_amount": ("total_amount", "amount", "order_total", "TotalAmount", "price", "total"),
+}
+HEADERS = {
+    "web_orders": ORDER_HEADERS,
+    "shoppers": {**CUSTOMER_HEADERS, "registration_date": CUSTOMER_HEADERS["created_date"], "zip_code": ("zip_code", "zip", "postal_code")},
+    "return_requests": {"condition_received": ("condition_received", "condition"), "return_date": ("return_date", "request_date")},
+    "products": {"stock_quantity": ("stock_quantity", "stock"), "image_url": ("image_url", "image")},
+}
+
+
+def held_header(columns: Sequence[str], headers: Sequence[str]) -> str | None:
+    """The first of ``headers`` that is among ``columns``, or None."""
+    return next((name for name in headers if name in columns), None)
+
+
+def read_customer_export(spark: SparkSession, path: str) -> DataFrame:
+    """A customer export under its canonical column names, whatever its headers.
+
+    Text is trimmed and null if empty, and may hold commas, quotes and line breaks. Dates may take any form of the order
+    feed. Columns without a known header are null, as are ids and dates that cannot be read.
+    """
+    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    def read(name: str, headers: Sequence[str]) -> Column:
+        held = held_header(text.columns, headers)
+        value = trim_to_null(F.col(f"`{held}`")) if held else F.lit(None).cast("string")
+        typed = {"customer_id": value.try_cast("bigint"), "created_date": parse_trimmed_order_date(value).cast("date")}
+        return typed.get(name, value).alias(name)
+
+    return text.select(*(read(name, headers) for name, headers in CUSTOMER_HEADERS.items()))
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A headed CSV export read with the table's declared schema.
 
-    Each declared column is read from the header of its name, else of its first other name; a missing file gives an empty table of the schema.
+    Each declared column is read from the first of its known headers, or of its own name; a missing file gives an empty table of the schema.
     Malformed values become NULL (permissive mode), as the audits expect to find them.
     """
     declared = schema(table)
     if not path_exists(spark, path):
         return spark.createDataFrame([], declared)
     text = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    others = OTHER_NAMES.get(table, {})
+    headers = HEADERS.get(table, {})
 
     def read(field: StructField) -> Column:
-        held = [name for name in (field.name, *others.get(field.name, ())) if name in text.columns]
-        if not held or isinstance(field.dataType, (ArrayType, StructType)):
+        held = held_header(text.columns, headers.get(field.name, (field.name,)))
+        if held is None or isinstance(field.dataType, (ArrayType, StructType)):
             return F.lit(None).cast(field.dataType).alias(field.name)
-        return F.col(held[0]).try_cast(field.dataType).alias(field.name)
+        return F.col(f"`{held}`").try_cast(field.dataType).alias(field.name)
 
     return text.select(*map(read, declared.fields))
 

@@ -10,11 +10,13 @@ Reading the sink takes each group's row from its latest complete batch.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.alerts import DEFAULT_RULES, breaches
+from marketlens.operators.alerts import DEFAULT_RULES, breach_list
+from marketlens.plans import REPORT_AS_OF
 from marketlens.session import new_run_dir
 from marketlens.sources import ingest
 from marketlens.sources.schemas import schema
@@ -138,30 +140,30 @@ VERDICTS = "bucket_start timestamp, alerts array<struct<rule:string,value:double
 
 def _judged(hours: DataFrame, rules) -> DataFrame:
     """All breaches of each hour as one list; an hour without any has an empty one."""
-    found = breaches(hours.withColumn("error_rate", pct("failed", "payments")), rules)
-    alert = F.struct("rule", F.col("value").cast("double").alias("value"), F.col("threshold").cast("double").alias("threshold"), "severity")
-    alerts = found.groupBy("bucket_start").agg(F.collect_list(alert).alias("alerts"))
-    return hours.select("bucket_start").join(alerts, "bucket_start", "left").select(
-        "bucket_start", F.coalesce("alerts", F.array().cast(alerts.schema["alerts"].dataType)).alias("alerts"))
+    return hours.withColumn("error_rate", pct("failed", "payments")).select("bucket_start", breach_list(rules).alias("alerts"))
 
 
 def _alert_writer(work_dir: str, rules):
-    """Keep each batch's hour totals, then emit the alerts of the hours that it closed or changed.
+    """Emit the alerts of every hour that a batch closes or changes.
 
-    The newest hour stays open until a payment of a later one arrives. A later batch that changes a closed
-    hour emits its alerts anew, which corrects or withdraws the earlier ones.
+    Only the newest hour is open: it closes when a payment of a later one arrives. Its totals are kept beside
+    the batch, so each batch reads one row of the batch before it, however many there were. A batch that changes a
+    closed hour emits its alerts anew, which corrects or withdraws the earlier ones.
     """
-    keep, emit = _sink_writer(f"{work_dir}/payment_hours_sink"), _sink_writer(f"{work_dir}/payment_alerts_sink")
+    keep, emit = _sink_writer(f"{work_dir}/open_hour_sink"), _sink_writer(f"{work_dir}/payment_alerts_sink")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keep(batch, batch_id)
-        changed = spark.read.parquet(_complete_attempt(spark, f"{work_dir}/payment_hours_sink/batch={batch_id}")).select("bucket_start")
-        hours = read_sink(spark, work_dir, "payment_hours", ["bucket_start"], HOURS)
-        judged = read_sink(spark, work_dir, "payment_alerts", ["bucket_start"], VERDICTS).select("bucket_start")
-        closed = hours.where(F.col("bucket_start") < F.lit(hours.agg(F.max("bucket_start")).first()[0]))
-        due = changed.unionByName(hours.select("bucket_start").join(judged, "bucket_start", "left_anti")).distinct()
-        emit(_judged(closed.join(due, "bucket_start", "left_semi"), rules), batch_id)
+        hours = changed = batch.persist()
+        try:
+            before = _complete_attempt(batch.sparkSession, f"{work_dir}/open_hour_sink/batch={batch_id - 1}")
+            if before:
+                open_hour = batch.sparkSession.read.schema(HOURS).parquet(before)
+                hours = changed.unionByName(open_hour.join(changed, "bucket_start", "left_anti"))
+            newest = F.lit(hours.agg(F.max("bucket_start")).first()[0])
+            emit(_judged(hours.where(F.col("bucket_start") < newest), rules), batch_id)
+            keep(hours.where(F.col("bucket_start") == newest), batch_id)
+        finally:
+            changed.unpersist()
     return write
 
 
@@ -176,14 +178,52 @@ def stream_payment_alerts(spark: SparkSession, root: str, out_dir: str | None =
     updates = hourly_health_updates(read_feed(spark, root, "payments", files_per_batch))
     (updates.writeStream.outputMode("update").foreachBatch(_alert_writer(d, rules)).trigger(availableNow=True)
      .option("checkpointLocation", f"{d}/payment_alerts_checkpoint").start().awaitTermination())
-    emitted = read_sink(spark, d, "payment_alerts", ["bucket_start"], VERDICTS)
-    hours = read_sink(spark, d, "payment_hours", ["bucket_start"], HOURS)
-    newest = hours.agg(F.max("bucket_start")).first()[0]
-    last = _judged(hours.where(F.col("bucket_start") == F.lit(newest)), rules)
-    standing = emitted.where(F.lit(newest).isNull() | (F.col("bucket_start") < F.lit(newest))).unionByName(last)
+    standing = read_sink(spark, d, "payment_alerts", ["bucket_start"], VERDICTS)
+    batches = [int(name.removeprefix("batch=")) for name in _list_dirs(spark, f"{d}/open_hour_sink")]
+    last = _complete_attempt(spark, f"{d}/open_hour_sink/batch={max(batches)}") if batches else None
+    if last:
+        standing = standing.unionByName(_judged(spark.read.schema(HOURS).parquet(last), rules))
     return standing.select("bucket_start", F.explode("alerts").alias("a")).select("bucket_start", "a.*")
 
 
+GRACE = "INTERVAL 2 DAYS"
+DUE_ORDERS = ("order_id bigint, order_ts timestamp, customer_id bigint, status string, total_amount decimal(12,2), due_at timestamp, "
+              "paid_in_time boolean, failed_attempts bigint")
+
+
+def overdue_updates(order_feed: DataFrame, payment_feed: DataFrame) -> DataFrame:
+    """Each order with its due time, whether it was paid by then and its failed attempts until then.
+
+    Both feeds meet in one state per order, so either may come first and replays of an order change nothing. The state keeps
+    the first successful payment and the times of the few failed ones, since the due time may not be known yet.
+    """
+    rows = ingest.normalize_web_orders(order_feed).where("order_id is not null and order_ts is not null")
+    placed = rows.select("order_id", F.struct("order_ts", "customer_id", "status", "total_amount").alias("placed"))
+    status, at = F.col("status"), F.col("payment_date")
+    tried = payment_feed.where(F.col("order_id").isNotNull() & status.isin("completed", "refunded", "failed")).select(
+        "order_id", F.when(status != "failed", at).alias("paid_at"), F.when(status == "failed", at).alias("failed_at"))
+    per = placed.unionByName(tried, allowMissingColumns=True).groupBy("order_id").agg(
+        F.max("placed").alias("placed"), F.min("paid_at").alias("paid_at"), F.collect_list("failed_at").alias("failed"))
+    known = per.where("placed is not null").select("order_id", "placed.*", (F.col("placed.order_ts") + F.expr(GRACE)).alias("due_at"), "paid_at", "failed")
+    return known.select("order_id", "order_ts", "customer_id", "status", "total_amount", "due_at",
+                        F.coalesce(F.col("paid_at") <= F.col("due_at"), F.lit(False)).alias("paid_in_time"),
+                        F.size(F.filter("failed", lambda time: time <= F.col("due_at"))).cast("bigint").alias("failed_attempts"))
+
+
+def stream_overdue_payments(spark: SparkSession, root: str, out_dir: str | None = None, as_of: datetime = REPORT_AS_OF,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Orders that were due before ``as_of`` and not paid by then, from the order and payment feeds read as streams.
+
+    An order listed too early is withdrawn once its payment is read.
+    """
+    d = out_dir or new_run_dir(spark, "stream_overdue_payments")
+    updates = overdue_updates(*(read_feed(spark, root, table, files_per_batch) for table in ("web_orders", "payments")))
+    run_to_sink(updates, d, "due_orders").awaitTermination()
+    due = read_sink(spark, d, "due_orders", ["order_id"], DUE_ORDERS)
+    unpaid = ~F.col("paid_in_time") & (F.col("due_at") < F.lit(as_of)) & F.coalesce(F.col("status") != "cancelled", F.lit(True))
+    return due.where(unpaid).select("order_id", "customer_id", "order_ts", "due_at", "total_amount", "failed_attempts")
+
+
 def velocity_updates(feed: DataFrame, limit: int = 3, limit_window: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """Sliding windows of ``limit_window`` every ``slide`` in which a customer has more than ``limit`` payments.
 

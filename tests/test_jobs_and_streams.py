@@ -229,3 +229,33 @@ def test_audits_and_defaults_leave_their_files(spark, data_dir, scratch):
     assert first == again
     bundle = jobs.export_audit_report(spark, root, f"{scratch}/report").where("format = 'json' and report <> 'summary'")
     assert all(spark.read.json(r["path"]).count() == r["records"] for r in bundle.collect() if r["records"])
+
+
+def test_a_batch_of_alerts_looks_at_the_batch_before_it_only(spark, data_dir, scratch, monkeypatch):
+    import pyarrow.parquet as pq
+    feed = f"{scratch}/feed/payments.parquet"
+    for i, chunk in enumerate(_split_feed(f"{data_dir}/sf0.001/payments.parquet", feed, "payment_id", 5)):
+        pq.write_table(chunk, f"{feed}/part-{i}.parquet")
+    seen, look = [], monitors._complete_attempt
+    monkeypatch.setattr(monitors, "_complete_attempt", lambda spark, folder: seen.append(folder) or look(spark, folder))
+    writer = monitors._alert_writer(f"{scratch}/out", alerts.DEFAULT_RULES)
+    monkeypatch.setattr(monitors, "_alert_writer", lambda *_: lambda batch, i: (seen.clear(), writer(batch, i), steps.append((i, {int(f.rpartition("=")[2]) for f in seen}))))
+    steps = []
+    found = monitors.stream_payment_alerts(spark, f"{scratch}/feed", f"{scratch}/out", files_per_batch=1)
+    assert _rows(found) == _rows(alerts.evaluate_alerts(Tables(spark, f"{data_dir}/sf0.001").payments))
+    assert steps == [(i, {i - 1, i}) for i in range(5)]
+
+
+def test_overdue_orders_do_not_depend_on_the_order_of_the_feeds(spark, data_dir, scratch):
+    import pyarrow.parquet as pq
+    feed = f"{scratch}/feed"
+    orders = _split_feed(f"{data_dir}/sf0.001/web_orders.parquet", f"{feed}/web_orders.parquet", "order_id", 3)
+    payments = _split_feed(f"{data_dir}/sf0.001/payments.parquet", f"{feed}/payments.parquet", "amount", 3)
+    listed = []
+    for i in (2, 0, 1):
+        pq.write_table(orders[i], f"{feed}/web_orders.parquet/part-{i}.parquet")
+        pq.write_table(payments[i], f"{feed}/payments.parquet/part-{i}.parquet")
+        listed.append(_rows(monitors.stream_overdue_payments(spark, feed, f"{scratch}/out")))
+    whole = monitors.stream_overdue_payments(spark, f"{data_dir}/sf0.001", f"{scratch}/whole")
+    assert listed[-1] == _rows(whole) != []
+    assert {r[0] for r in listed[0]} - {r[0] for r in listed[-1]}  # listed too early, then withdrawn

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from marketlens.operators import (campaigns, customers, fraud, inventory, orders, overview, products, returns,
+from marketlens.operators import (campaigns, customers, fraud, inventory, loyalty, orders, overview, products, returns,
                                   vendors)
 from marketlens.sources.ingest import clean_web_orders, quarantine_web_orders
 from marketlens.sources.schemas import schema
@@ -186,3 +186,11 @@ def test_order_feed_cleaning_keeps_garbage_in_quarantine(spark):
     assert clean[4]["order_ts"] == datetime(2025, 1, 31)
     reasons = {r["order_id"]: r["reason"] for r in quarantine_web_orders(raw).collect()}
     assert reasons == {2: "bad_order_date", 3: "bad_order_date"}
+
+
+def test_mean_points_are_rounded_on_the_exact_mean(spark):
+    # 2,000,001 made-up members whose mean is just under 10.5.
+    members = spark.range(2_000_001).selectExpr("true as is_member", "'Gold' as tier", "id as customer_id", "id as member_id",
+                                                "if(id < 1000000, 11L, 10L) as points_balance", "if(id < 1000001, -11L, -10L) as points_earned_lifetime")
+    found = loyalty.tier_points(members).first()
+    assert (found["avg_balance"], found["avg_lifetime"]) == (10, -11)

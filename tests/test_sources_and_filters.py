@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import clean_date_column, date_between
+from marketlens.functions.dates import clean_date_column, clean_date_columns, date_between
 from marketlens.functions.filters import PRESETS, Selection, apply_filters
-from marketlens.sources.catalog import read_csv, register_views, run_sql, table_info
+from marketlens.sources.catalog import read_csv, read_customer_export, register_views, run_sql, table_info
 from marketlens.sources.tables import Tables
 
 
@@ -77,3 +77,18 @@ def test_clean_date_column_can_keep_empty_dates(spark):
     df = spark.createDataFrame([("",), ("garbage",), ("2025-03-04",)], "order_date string")
     got = clean_date_column(df, "order_date", keep_nulls=True).collect()
     assert sorted(got, key=lambda r: r[0] is None) == [(datetime(2025, 3, 4),), (None,)]
+
+
+def test_customer_exports_are_read_by_their_headers(spark, scratch):
+    # Made-up customers; the export also has a column of zeros named id.
+    with open(f"{scratch}/customers.csv", "w") as f:
+        f.write('id,cust_id,fullname,Email,extra,date_joined\n0,7," Ann ""A"", Lee\nJr ",,x,2024-02-30\n0,x,Bo, b@c.de ,x,02/29/2024\n')
+    rows = sorted((tuple(r) for r in read_customer_export(spark, f"{scratch}/customers.csv").collect()), key=lambda r: r[1])
+    assert rows == [(7, 'Ann "A", Lee\nJr', None, None, None, None, None), (None, "Bo", "b@c.de", None, None, date(2024, 2, 29), None)]
+
+
+def test_several_date_columns_are_cleaned_together(spark):
+    rows = [("2025-01-02", "01/03/2025"), ("placed", "shipped"), ("2025-01-02", "soon"), (None, "2025-01-03")]
+    df = spark.createDataFrame(rows, "placed string, shipped string")
+    assert [tuple(r) for r in clean_date_columns(df, ("placed", "shipped", "returned")).collect()] == [(datetime(2025, 1, 2), datetime(2025, 1, 3))]
+    assert clean_date_columns(df, ("placed", "shipped"), drop_invalid=False, keep_nulls=True).count() == 3
