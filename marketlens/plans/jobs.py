@@ -15,7 +15,8 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import customer_models, customers as cust, demand, inventory, orders, overview, products, shipping
@@ -246,10 +247,11 @@ def export_audit_report(spark: SparkSession, root: str, out_dir: str | None = No
     manifest = []
     for name, df in lists.items():
         records = f"{d}/bundle_json/records/{name}"
-        written = Observation(name)
-        df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").json(records)
-        export_csv(spark.read.schema(df.schema).json(records), f"{d}/{name}_csv")
-        manifest += [(name, "csv", f"{d}/{name}_csv", written.get["n"]), (name, "json", records, written.get["n"])]
+        df.write.mode("errorifexists").json(records)
+        kept = spark.read.schema(df.schema).json(records)
+        export_csv(kept, f"{d}/{name}_csv")
+        held = kept.count()
+        manifest += [(name, "csv", f"{d}/{name}_csv", held), (name, "json", records, held)]
     summary = combine_rows(
         cust.quality_kpis(t.customers).select(F.struct("*").alias("customers")),
         prod.quality_kpis(t.products).select(F.struct("*").alias("products")),
@@ -264,6 +266,16 @@ def export_audit_report(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.createDataFrame(manifest, "report string, format string, path string, records bigint")
 
 
+def _saved(model: PipelineModel, path: str) -> PipelineModel:
+    """The model as read back from ``path``.
+
+    A freshly fitted model also holds its training summary and with it the session, which Spark cannot send to
+    executors once any query of the session has been observed.
+    """
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def fraud_risk_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Learn fraud probability from confirmed labels, save the fitted model and its held-out
     area under the ROC curve, and score every payment."""
@@ -277,8 +289,7 @@ def fraud_risk_model(spark: SparkSession, root: str, out_dir: str | None = None)
         labels = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("fraud")).first()
         run = _run_folder(d, "model")
         if labels["n"] and 0 < labels["fraud"] < labels["n"]:
-            model = fraud_model.fit(train)
-            model.write().save(f"{run}/pipeline")
+            model = _saved(fraud_model.fit(train), f"{run}/pipeline")
             auc = float(fraud_model.holdout_auc(model, held)) if held.select("label").distinct().count() == 2 else None
             scored = fraud_model.score(model, feats)
         else:
@@ -355,8 +366,7 @@ def customer_churn_model(spark: SparkSession, root: str, out_dir: str | None = N
     trained = {row["churned"]: row["n"] for row in seen if not row["held"]}
     held = {row["churned"]: row["n"] for row in seen if row["held"]}
     if len(trained) == 2:
-        model = customer_models.fit_churn(people)
-        model.write().save(f"{run}/pipeline")
+        model = _saved(customer_models.fit_churn(people), f"{run}/pipeline")
         scored = customer_models.churn_probability(model, people)
     else:
         scored = people.withColumn("churn_probability", F.lit(float(True in trained)))
@@ -376,8 +386,7 @@ def customer_lifetime_value(spark: SparkSession, root: str, out_dir: str | None
     people = _customers_at(Tables(spark, root), d, as_of - timedelta(days=days), as_of)
     held = people.where(customer_models.held_out()).count()
     if people.where(~customer_models.held_out()).agg(F.countDistinct("actual_value")).first()[0] > 1:
-        model = customer_models.fit_value(people)
-        model.write().save(f"{run}/pipeline")
+        model = _saved(customer_models.fit_value(people), f"{run}/pipeline")
         scored = customer_models.predicted_value(model, people)
     else:
         scored = people.withColumn("predicted_value", F.lit(0.0))

@@ -9,6 +9,8 @@ from decimal import Decimal
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from marketlens.operators import customer_models
 from marketlens.plans import jobs
@@ -52,3 +54,10 @@ def test_models_beat_chance_on_held_out_customers(spark, data_dir, scratch, job,
         assert 0.5 < float(ordinary[1]) / float(ordinary[0]) < 2
     again = {r["customer_id"]: r[value] for r in getattr(jobs, job)(spark, f"{data_dir}/sf0.1", f"{scratch}/again").collect()}
     assert all(again[r["customer_id"]] == pytest.approx(r[value], rel=1e-6) for r in scored.collect())
+
+
+def test_models_score_in_a_session_with_observed_queries(spark, data_dir, scratch):
+    observed = spark.newSession()
+    observed.range(3).observe(Observation("rows"), F.count("*")).collect()
+    for job in (jobs.customer_churn_model, jobs.fraud_risk_model):
+        assert job(observed, f"{data_dir}/sf0.01", f"{scratch}/{job.__name__}").count() > 0
