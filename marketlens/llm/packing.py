@@ -9,6 +9,7 @@ then find their places by their length and their number within it, in parallel.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,7 @@ from marketlens.llm.tables import rank_in_groups
 
 # Where byte-level BPE splits a text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_SPACE = re.compile(r"\s{65536}")
 
 
 @lru_cache(maxsize=2)
@@ -47,6 +49,22 @@ def byte_encoder(path: str):
     return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """Ids of ``text`` under the vocabulary file ``path``.
+
+    The fast encoder fails on very long white space, so texts with such a run go through the tokenizers library.
+    """
+    if LONG_SPACE.search(text):
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, dtype="<u4")
+    return byte_encoder(path).encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode texts, end each with ``end_id`` and cut those over ``length`` tokens.
 
@@ -54,11 +72,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     length and ids_crc32 per piece. A null text counts as empty, so each row gives a piece.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = byte_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = token_ids(tokenizer, text or "").tobytes() + end
                 total = len(ids) // 4
                 bounds = [0, *range((total - 1) % length + 1, total + 1, length)]
                 rows += [(doc_id, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for piece, (a, b) in enumerate(zip(bounds, bounds[1:]))]

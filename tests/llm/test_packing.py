@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from marketlens.llm.packing import byte_encoder, pack_documents, pack_lengths
+from marketlens.llm.packing import byte_encoder, pack_documents, pack_lengths, token_ids
 
 TOKENIZER = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 
@@ -23,6 +23,13 @@ def test_encoder_gives_the_tokenizers_ids():
         assert fast.encode_to_numpy(text, allowed_special="all").tolist() == known.encode(text, add_special_tokens=False).ids
 
 
+def test_long_white_space_has_the_tokenizers_ids():
+    known = Tokenizer.from_file(TOKENIZER)
+    for space in (" ", "\t", "\n", " \n\u3000"):
+        text = "one" + (space * 1_000_000)[:1_000_000] + "two"
+        assert token_ids(TOKENIZER, text).tolist() == known.encode(text, add_special_tokens=False).ids
+
+
 def test_patterns_place_every_piece_once():
     rng = random.Random(1)
     for _ in range(50):
