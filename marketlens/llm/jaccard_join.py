@@ -42,8 +42,8 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: Fraction = Fra
     """Link documents whose sets of ``width``-word shingles have a Jaccard index of at least ``threshold``.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. One row per input
-    row: doc_id, n_shingles (set size), n_links (other documents linked directly) and
-    component_id (smallest doc_id reachable by links, itself included). A null text counts as
+    row: doc_id, n_shingles (set size), component_id (smallest doc_id reachable by links, itself
+    included) and n_links (other documents linked directly). A null text counts as
     empty; texts without words have no shingles and link with nothing. Rows that repeat a doc_id
     count as documents of their own with that id. A row without doc_id links with nothing and has a
     null component_id.
@@ -68,8 +68,8 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: Fraction = Fra
     found = classes.join(smallest, "component").select("class", "n_links", "component_id")
     return (sets.select("doc_id", "class", "n").join(found, "class", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component_id", "doc_id").alias("component_id")))
+                    F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def least_overlap(n: int, threshold: Fraction) -> int:

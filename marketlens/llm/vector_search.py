@@ -55,14 +55,14 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the largest integer inner product per query, all if there are fewer.
 
-    Both tables come from ``whole_parts`` and have vectors of one length. A query's own vec_id is no
+    Both tables come from ``whole_parts``. Vectors match within their length only, and a query's own vec_id is no
     match. Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id.
     """
     total = vectors.count()
     chunks, turns = CHUNKS + total // CHUNK_ROWS, 1 + queries.count() // QUERY_ROWS
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     bucket = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    spread = vectors.withColumn("chunk", bucket(chunks)).withColumn("turn", numbers(turns)).groupBy("chunk", "turn")
+    spread = vectors.withColumn("chunk", bucket(chunks)).withColumn("turn", numbers(turns)).groupBy(F.length("parts"), "chunk", "turn")
 
     def scored(limits: DataFrame, report, schema: str) -> DataFrame:
         """Score all blocks and let ``report`` pick rows from (query rows, vec_ids, scores)."""
@@ -75,7 +75,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
             return report(asked, ids[by], scores, asked.column("vec_id").to_numpy()[:, None] != ids[by][None, :])
 
         asked = limits.withColumn("turn", bucket(turns)).withColumn("chunk", numbers(chunks))
-        return spread.cogroup(asked.groupBy("chunk", "turn")).applyInArrow(score, schema)
+        return spread.cogroup(asked.groupBy(F.length("parts"), "chunk", "turn")).applyInArrow(score, schema)
 
     # Per query: the k-th best score lies in bin ``bin``, and ``above`` scores lie in higher ones.
     limits = queries.withColumn("bin", F.lit(None).cast("long")).withColumn("above", F.lit(0).cast("long"))

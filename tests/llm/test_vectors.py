@@ -65,3 +65,10 @@ def test_few_and_no_vectors(spark):
     assert sorted((r.query_id, r.rank, r.vec_id) for r in top_matches(few, few.where("vec_id = 1")).collect()) == [(1, 1, 2), (1, 2, 3)]
     none = spark.createDataFrame([], kind)
     assert top_matches(whole_parts(none), whole_parts(none)).collect() == [] and near_vectors(none).collect() == []
+
+
+def test_top_matches_have_the_length_of_the_query(spark):
+    rows = [(1, [1.0, 2.0]), (2, [3.0, 0.0]), (3, [9.0]), (4, [5.0]), (5, [9.0, 9.0, 9.0]), (6, [0.0, -1.0])]
+    parts = whole_parts(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=1)
+    assert sorted(map(tuple, top_matches(parts, parts, 2).collect())) == [
+        (1, 1, 2, 3), (1, 2, 6, -2), (2, 1, 1, 3), (2, 2, 6, 0), (3, 1, 4, 45), (4, 1, 3, 45), (6, 1, 2, 0), (6, 2, 1, -2)]
