@@ -82,9 +82,13 @@ def top_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without passages of 400 bytes that occur elsewhere too, as counts and a digest."""
+    """Documents without passages of 400 bytes that occur elsewhere too: counts, a digest and the remaining text.
+
+    A cut may fall inside a letter of several bytes; what is left of it reads as the replacement character in the text.
+    """
     kept = drop_repeated_passages(_table(spark, root, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
