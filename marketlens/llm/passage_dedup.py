@@ -9,6 +9,10 @@ occur more than once matter.
 These suffixes are dealt out by their first bytes and sorted. A scan with a stack then walks the tree of
 common-prefix intervals, all occurrences of one continuation at a time. Where the text before them
 differs, the repeat is maximal to the left too, and every occurrence of it is reported with its extent.
+
+A passage that a good part of all texts share would bring all its suffixes to one task. Anchors with
+that many occurrences take another way to the same spans: Spark counts the passages of the wanted length
+around them, which adds up equal ones before they move.
 """
 
 from __future__ import annotations
@@ -39,6 +43,13 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - (width - span)], values[width - span:]) if span < width else values
 
 
+def passage_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` neighbouring bytes."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_CODES[data] * powers(_STEP, len(data)), out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * powers(_STEP_BACK, len(data))[:len(sums) - width])
+
+
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Anchor positions of a text and the hashes of the ANCHOR bytes there.
 
@@ -46,9 +57,7 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * powers(_STEP, len(data)), out=sums[1:])
-    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * powers(_STEP_BACK, len(data))[:len(sums) - ANCHOR])
+    hashes = passage_hashes(data, ANCHOR)
     place = np.arange(len(hashes), dtype=np.uint64) & np.uint64((1 << 28) - 1)
     keys = (hashes >> _PLACE_BITS << _PLACE_BITS) | (np.uint64((1 << 28) - 1) - place)
     width = length - ANCHOR + 1
@@ -165,11 +174,38 @@ def repeat_extents(before: list[bytes], after: list[bytes], length: int) -> tupl
     return left, right
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+def crowded_spans(around: DataFrame, length: int) -> DataFrame:
+    """Repeats around anchors that occur too often for one task: key, start and stop.
+
+    ``around`` has key, at, before (reversed) and after of each occurrence, as ``repeat_extents`` takes them.
+    A passage counts as repeated if it holds the anchor at the same place for two occurrences.
+    """
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, at, before, after in zip(*(batch.column(name).to_pylist() for name in ("key", "at", "before", "after"))):
+                data = np.frombuffer(before[::-1] + after, dtype=np.uint8)
+                if len(data) < length:
+                    continue
+                mark = passage_hashes(data[len(before):len(before) + ANCHOR], ANCHOR)
+                starts = np.arange(len(data) - length + 1) - len(before)
+                found = mix(passage_hashes(data, length) + starts.astype(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(mark, len(found)).view(np.int64)), pa.array(found.view(np.int64)), pa.array([key] * len(found), pa.binary()),
+                                                  pa.array(np.full(len(found), at)), pa.array(starts + at)], names=["mark", "passage", "key", "at", "start"])
+
+    found = stored(around, "crowded").mapInArrow(passages, "mark long, passage long, key binary, at long, start long")
+    place = F.xxhash64("key", "at")
+    repeated = found.groupBy("mark", "passage").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one != other")
+    repeated = stored(repeated.select("mark", "passage"), "crowded_passages")
+    return (found.join(repeated, ["mark", "passage"], "left_semi").groupBy("key", "at")
+            .agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop")).drop("at"))
+
+
+def repeated_spans(docs: DataFrame, length: int = 400, crowd: int = 100_000) -> DataFrame:
     """Where texts hold bytes of passages of ``length`` or more bytes that also start elsewhere.
 
     One row per distinct text with such bytes: key (MD5 of the text) and spans, a list of (start,
-    stop) byte offsets that may overlap. A text that occurs twice repeats as a whole.
+    stop) byte offsets that may overlap. A text that occurs twice repeats as a whole. Anchors with more than
+    ``crowd`` occurrences, each about 750 bytes, are spread over many tasks; the spans do not depend on it.
     """
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where(F.octet_length("text") >= length)
     texts = texts.select(F.unhex(F.md5(F.col("text").cast("binary"))).alias("key"), "text")
@@ -199,8 +235,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     found = stored(texts.mapInArrow(mark, "key binary, at long, mark long, stop long").distinct(), "passages")
     marked = found.where("mark is not null").select("key", "at", "mark")
-    repeated = marked.groupBy("mark").count().where("count > 1").select("mark")
-    wanted = marked.join(repeated, "mark").groupBy("key").agg(F.collect_list("at").alias("places"))
+    repeated = stored(marked.groupBy("mark").count().where("count > 1"), "repeated_anchors")
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -226,20 +261,26 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("key").combine_chunks().take(pa.array(found)), pa.array((at - left)[found]), pa.array((at + right)[found])],
                                              names=["key", "start", "stop"])
 
-    around = texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(surround, "key binary, at long, before binary, after binary")
-    around = around.repartition(F.substring("after", 1, ANCHOR))
+    def surroundings(marks: DataFrame) -> DataFrame:
+        wanted = marked.join(marks.select("mark"), "mark").groupBy("key").agg(F.collect_list("at").alias("places"))
+        return texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(surround, "key binary, at long, before binary, after binary")
+
+    around = surroundings(repeated.where(F.col("count") <= crowd)).repartition(F.substring("after", 1, ANCHOR))
     spans = around.mapInArrow(extend, "key binary, start long, stop long")
+    crowded = repeated.where(F.col("count") > crowd)
+    if not crowded.isEmpty():
+        spans = spans.unionByName(crowded_spans(surroundings(crowded), length))
     whole = copied.select("key", F.lit(0).cast("long").alias("start"), F.col("stop").cast("long").alias("stop"))
     periodic = found.where("mark is null").select("key", F.col("at").alias("start"), "stop")
     return spans.unionByName(whole).unionByName(periodic).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = 100_000) -> DataFrame:
     """Remove every byte covered by a passage of ``length`` bytes that also starts anywhere else.
 
     Passages lie within one text but may repeat within it; all are judged on the input, so no copy
     stays. Keeps all columns and rows; adds or replaces kept (remaining bytes), n_bytes, n_removed and
-    n_spans (maximal removed runs). A null text counts as empty.
+    n_spans (maximal removed runs). A null text counts as empty. ``crowd`` is that of ``repeated_spans``.
     """
     @F.arrow_udf("struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -261,7 +302,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(text.cast("binary"))).alias("key"))
-    rows = rows.join(repeated_spans(docs, length).hint("shuffle_hash"), "key", "left")
+    rows = rows.join(repeated_spans(docs, length, crowd).hint("shuffle_hash"), "key", "left")
     names = ["kept", "n_bytes", "n_removed", "n_spans"]
     made = rows.select("row", cut(F.col("row.text").cast("string"), F.col("spans")).alias("made"))
     return made.select(*(F.col(f"row.`{name}`") for name in docs.columns if name not in names), *(F.col(f"made.{name}") for name in names))

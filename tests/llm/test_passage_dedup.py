@@ -43,11 +43,11 @@ def collection(seed):
     return texts + [texts[0], None, "", "x" * 99, "x" * 100, "x" * 101, "a" * 700, "ab" * 300, make(50) + run, run[:130] + make(40), make(9) + run[2:111], texts[5] + texts[5]]
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_matches_every_window(spark, seed):
+@pytest.mark.parametrize("seed, crowd", [(0, 100_000), (1, 100_000), (2, 100_000), (0, 1), (1, 4), (2, 1)])
+def test_matches_every_window(spark, seed, crowd):
     texts = collection(seed)
     docs = spark.createDataFrame([(i, text, "k") for i, text in enumerate(texts)], "doc_id long, text string, key string")
-    found = drop_repeated_passages(docs, 100).orderBy("doc_id").collect()
+    found = drop_repeated_passages(docs, 100, crowd).orderBy("doc_id").collect()
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == brute_force(texts, 100)
 
 
