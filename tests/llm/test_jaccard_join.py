@@ -6,6 +6,7 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from marketlens.llm import jaccard_join
@@ -74,3 +75,30 @@ def test_matches_all_pairs(spark, monkeypatch, width, threshold, small_group):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+@pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(4, 5)])
+def test_linked_sets_show_equal_fragments(threshold):
+    rng = np.random.default_rng(3)
+    for n in [*range(2, 80), 127, 128, 129, 400, 1000]:
+        whole = np.unique(rng.integers(0, 2 ** 64, n, dtype=np.uint64))
+        apart = jaccard_join.most_different(n, threshold)
+        for less in range(apart + 1):
+            # A set that lacks some shingles and has others instead, as many as a link allows.
+            extra = max(k for k in range(apart + 1) if k == 0 or n - less >= threshold * (n + k)) if n - less >= threshold * n else None
+            if extra is None or less + extra == 0:
+                continue
+            other = np.unique(np.concatenate((whole[rng.permutation(n)[less:]], rng.integers(0, 2 ** 64, extra, dtype=np.uint64))))
+            shown = [np.concatenate(jaccard_join.shown_fragments(s, s % np.uint64(3) == 0, threshold)) for s in (whole, other)]
+            assert len(np.intersect1d(*shown)) >= (jaccard_join.SHARED if min(n, len(other)) >= jaccard_join.FEW else 1)
+
+
+def test_common_passages_do_not_tie_unlike_documents(spark, monkeypatch):
+    compared = []
+    links = jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda docs, groups, *rest: compared.append(groups.count()) or links(docs, groups, *rest))
+    rng = random.Random(1)
+    passages = [" ".join(f"p{i}w{j}" for j in range(60)) for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(rng.sample(passages, 20))) for i in range(300)], "doc_id long, text string")
+    assert {row["n_links"] for row in similar_documents(docs, 3, Fraction(9, 10)).collect()} == {0}
+    assert compared[0] < 30
