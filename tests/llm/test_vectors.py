@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from marketlens.llm import embedding_dedup
 from marketlens.llm.embedding_dedup import near_vectors
 from marketlens.llm.vector_search import top_matches, whole_parts
 
@@ -72,3 +73,19 @@ def test_top_matches_have_the_length_of_the_query(spark):
     parts = whole_parts(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=1)
     assert sorted(map(tuple, top_matches(parts, parts, 2).collect())) == [
         (1, 1, 2, 3), (1, 2, 6, -2), (2, 1, 1, 3), (2, 2, 6, 0), (3, 1, 4, 45), (4, 1, 3, 45), (6, 1, 2, 0), (6, 2, 1, -2)]
+
+
+def test_blocks_are_not_copied_for_every_partner(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
+    joined, join = [], embedding_dedup._join_blocks
+    monkeypatch.setattr(embedding_dedup, "_join_blocks", lambda *given: joined.append(join(*given)) or joined[-1])
+    # As for blocks that are too large to be sent to every task.
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        test_near_vectors_match_all_pairs(spark, 5)
+        plan = joined[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    # Grouping the pairs would write both blocks of each.
+    assert "CartesianProduct" in plan and "FlatMapGroups" not in plan
