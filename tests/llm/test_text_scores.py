@@ -56,3 +56,11 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     toxic, scores, said = (np.array([r[c] for r in rows]) for c in ("toxic", "score", "predicted"))
     above = (scores[toxic == 1][:, None] > scores[toxic == 0]).mean() + (scores[toxic == 1][:, None] == scores[toxic == 0]).mean() / 2
     assert above > 0.93 and said[toxic == 0].mean() < 0.01 and said[toxic == 1].mean() > 0.85
+
+
+def test_every_labelled_document_counts(spark):
+    # Made-up texts of one word each, with a made-up mark in the toxic ones.
+    docs = spark.range(30_000).selectExpr("id as doc_id", "id % 300 = 0 as bad", "translate(id, '0123456789', 'abcdefghij') as word")
+    docs = docs.selectExpr("doc_id", "int(bad) as toxic", "if(bad, concat(word, ' villain'), word) as text")
+    model = fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert model.weights["villain"] == pytest.approx(np.log(100.5 / 101) - np.log(0.5 / 29_901))
