@@ -108,4 +108,5 @@ def price_elasticity(lines: DataFrame, orders: DataFrame) -> DataFrame:
     per = weekly.join(some, "product_id").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("weeks"), F.sum("units").alias("units"), F.min("low").alias("min_price"), F.max("high").alias("max_price"),
         F.regr_slope(y, x).alias("_slope"), F.max(differs).alias("_differs"))
-    return per.select("product_id", "weeks", "units", "min_price", "max_price", F.when((F.col("weeks") >= 3) & F.col("_differs"), F.col("_slope")).alias("elasticity"))
+    # The last digits depend on the order in which Spark adds up the weeks.
+    return per.select("product_id", "weeks", "units", "min_price", "max_price", F.when((F.col("weeks") >= 3) & F.col("_differs"), F.round("_slope", 12)).alias("elasticity"))
