@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from zlib import crc32
 
 import corpus_pipeline
 
@@ -49,3 +50,12 @@ def test_empty_documents_table(spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_toxicity_is_learned_from_every_label(spark, scratch):
+    # Made-up texts. The mark "villain" stands only in one third of the documents, picked by their ids.
+    rows = [(i, f"plain text number {i}" + " villain" * (crc32(str(i).encode()) % 3 == 1)) for i in range(300)]
+    marked = {i for i, text in rows if "villain" in text}
+    spark.createDataFrame([(i, int(i in marked)) for i, _ in rows], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert {r.doc_id for r in kept.collect()} == {i for i, _ in rows} - marked

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
+from marketlens.llm import toxicity
 from marketlens.llm.queries import toxicity_scores
 from marketlens.llm.token_counts import PieceCounter, count_tokens, ranked_pieces
 from marketlens.llm.toxicity import fit, score_toxicity
@@ -64,3 +65,19 @@ def test_every_labelled_document_counts(spark):
     docs = docs.selectExpr("doc_id", "int(bad) as toxic", "if(bad, concat(word, ' villain'), word) as text")
     model = fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
     assert model.weights["villain"] == pytest.approx(np.log(100.5 / 101) - np.log(0.5 / 29_901))
+
+
+def test_words_of_documents_without_labels_have_costs(spark):
+    # Made-up texts, of which only the first has a label.
+    docs = spark.createDataFrame([(1, "river garden"), (2, "river, meadow"), (3, "Meadow meadow"), (4, None)], "doc_id long, text string")
+    model = fit(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
+    assert model.known == pytest.approx({"": np.log(6), "river": np.log(6 / 2), "meadow": np.log(6 / 3)})
+
+
+def test_many_labels_give_the_same_model_as_few(spark, monkeypatch):
+    # Made-up labelled texts: "villain" marks the toxic ones.
+    docs = spark.range(200).selectExpr("id as doc_id", "int(id % 4 = 0) as toxic", "concat('text ', id, if(id % 4 = 0, ' villain', '')) as text")
+    few = fit(docs.drop("toxic"), docs.drop("text"))
+    monkeypatch.setattr(toxicity, "FEW_LABELS", 10)
+    many = fit(docs.drop("toxic"), docs.drop("text"))
+    assert "villain" in few.weights and (few.known, few.weights, few.base) == (many.known, many.weights, many.base)
